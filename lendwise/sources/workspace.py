@@ -19,9 +19,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating one only for local runs."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -29,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="lendwise-checkpoints-")
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else root
+    return sc.getCheckpointDir() or root
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
