@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.functions.clock import DEFAULT_AS_OF, date_before
-from lendwise.functions.money import DEFAULT_RATE, money, recalculated_fee, sum_money
+from lendwise.functions.clock import DEFAULT_AS_OF, as_of_date, date_before
+from lendwise.functions.money import DEFAULT_RATE, money, rate_literal, recalculated_fee, sum_money
 from lendwise.operators.dedup import distinct_loans
 from lendwise.operators.ranking import top_k
 from lendwise.sources.tables import Tables
@@ -236,6 +236,93 @@ def member_account_statement(members, loans, payment, as_of=DEFAULT_AS_OF, rate=
     return stmt.withColumn("balance", money(F.col("total_fine") - F.col("amount_paid")))
 
 
+# Age buckets of overdue loans: (order, first day overdue, last day overdue or None, label).
+AGING_BUCKETS = [
+    (1, 1, 7, "1-7 days"),
+    (2, 8, 30, "8-30 days"),
+    (3, 31, 90, "31-90 days"),
+    (4, 91, 365, "91-365 days"),
+    (5, 366, None, "over 365 days"),
+]
+
+
+def _aging_bucket(days: F.Column) -> F.Column:
+    """The order of the age bucket a days-overdue value falls in."""
+    out = None
+    for order, low, high, _ in AGING_BUCKETS:
+        hit = days >= low if high is None else days.between(low, high)
+        out = F.when(hit, F.lit(order)) if out is None else out.when(hit, F.lit(order))
+    return out
+
+
+def overdue_aging(loans, items, item_types, as_of=DEFAULT_AS_OF, rate=DEFAULT_RATE) -> DataFrame:
+    """Open loans past due at ``as_of``'s date, per item type and age bucket, with the
+    oldest due date and the fees accrued so far (``rate`` per day overdue).
+
+    Loans are first counted per item and bucket (partial on the map side), so the
+    join with the catalogue takes one row per item and bucket however many overdue
+    loans a popular item has. Loans of unknown items or types are kept under a null
+    item type, so the buckets add up to every overdue loan.
+    """
+    day = as_of_date(as_of)
+    late = distinct_loans(
+        loans.filter(
+            F.col("loan_end").isNull() & (F.col("loan_start") <= F.lit(day)) & (F.col("loan_due") < F.lit(day))
+        ).select("loan_id", "item_id", "loan_due")
+    )
+    days = F.datediff(F.lit(day), F.col("loan_due"))
+    per_item = late.groupBy("item_id", _aging_bucket(days).alias("bucket_order")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(days.cast("long")).alias("days_overdue"),
+        F.min("loan_due").alias("oldest_due"),
+    )
+    typed = per_item.join(items.select("item_id", "type_id"), "item_id", "left").join(
+        item_types.select("type_id", "item_type"), "type_id", "left"
+    )
+    labels = F.create_map(*[F.lit(x) for b in AGING_BUCKETS for x in (b[0], b[3])])
+    return (
+        typed.groupBy("item_type", "bucket_order")
+        .agg(
+            F.sum("loans").cast("long").alias("loans"),
+            F.sum("days_overdue").alias("days_overdue"),
+            F.min("oldest_due").alias("oldest_due"),
+        )
+        .select(
+            "item_type",
+            "bucket_order",
+            labels[F.col("bucket_order")].alias("aging_bucket"),
+            "loans",
+            "oldest_due",
+            money(F.col("days_overdue").cast("decimal(20,0)") * rate_literal(rate)).alias("accrued_fee"),
+        )
+    )
+
+
+def never_borrowed_items(items, loans, item_types, authors) -> DataFrame:
+    """Catalogue items no loan has ever named, with type and author, for stock review.
+
+    The loans are reduced to their distinct item ids before the anti-join (partial
+    on the map side), so a heavily borrowed item costs one row per task, not all
+    its loans. Items with an unknown type or author are still listed.
+    """
+    lent = loans.select("item_id").filter(F.col("item_id").isNotNull()).distinct()
+    return (
+        items.select("item_id", "title", "type_id", "author_id", "date_added", "current_status")
+        .join(lent, "item_id", "left_anti")
+        .join(item_types.select("type_id", "item_type"), "type_id", "left")
+        .join(authors.select("author_id", "author_first_name", "author_last_name"), "author_id", "left")
+        .select(
+            "item_id",
+            "title",
+            "item_type",
+            "author_first_name",
+            "author_last_name",
+            "date_added",
+            "current_status",
+        )
+    )
+
+
 def run_monthly_circulation_by_type(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return monthly_circulation_by_type(t.loans, t.catalogue_item, t.item_type)
@@ -291,3 +378,13 @@ def run_shared_address_members(spark: SparkSession, folder: str) -> DataFrame:
 def run_member_account_statement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rate=DEFAULT_RATE) -> DataFrame:
     t = Tables(spark, folder)
     return member_account_statement(t.members, t.loans, t.payment, as_of, rate)
+
+
+def run_overdue_aging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rate=DEFAULT_RATE) -> DataFrame:
+    t = Tables(spark, folder)
+    return overdue_aging(t.loans, t.catalogue_item, t.item_type, as_of, rate)
+
+
+def run_never_borrowed_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return never_borrowed_items(t.catalogue_item, t.loans, t.item_type, t.author)

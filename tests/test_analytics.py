@@ -20,6 +20,8 @@ CASES = {
     "late_return_rate": a.run_late_return_rate,
     "shared_address_members": a.run_shared_address_members,
     "member_account_statement": a.run_member_account_statement,
+    "overdue_aging": a.run_overdue_aging,
+    "never_borrowed_items": a.run_never_borrowed_items,
 }
 
 
@@ -73,3 +75,48 @@ def test_popular_items_cover_heavy_hitters(spark, request, folder):
     for item, estimate in got.items():
         assert exact[item] >= 0.005 * total
         assert abs(estimate - exact[item]) <= 0.001 * total
+
+
+def test_overdue_aging_bucket_edges(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from lendwise.schema import SCHEMAS
+
+    day = dt.date(2024, 1, 31)
+
+    def due(days_overdue):
+        return day - dt.timedelta(days=days_overdue)
+
+    start = dt.date(2020, 1, 1)
+    loans = spark.createDataFrame(
+        [
+            (1, 1, 10, start, due(1), None, Decimal(0)),
+            (2, 1, 10, start, due(7), None, Decimal(0)),
+            (2, 1, 10, start, due(7), None, Decimal(0)),  # an exact repeat counts once
+            (3, 2, 10, start, due(8), None, Decimal(0)),
+            (4, 2, 11, start, due(365), None, Decimal(0)),
+            (5, 3, 11, start, due(366), None, Decimal(0)),
+            (6, 3, 99, start, due(30), None, Decimal(0)),  # unknown item
+            (7, 3, 10, start, due(0), None, Decimal(0)),  # due today: not overdue yet
+            (8, 3, 10, start, due(40), due(1), Decimal(0)),  # returned
+            (9, 3, 10, day, due(-5), None, Decimal(0)),  # not due yet
+        ],
+        SCHEMAS["loans"],
+    )
+    items = spark.createDataFrame(
+        [(10, "A", 1, 1, 2000, None, start, "Loan", None), (11, "B", 1, 2, 2001, None, start, "Loan", None)],
+        SCHEMAS["catalogue_item"],
+    )
+    types = spark.createDataFrame([(1, "Book"), (2, "DVD")], SCHEMAS["item_type"])
+    got = {
+        (r.item_type, r.aging_bucket): (r.loans, r.oldest_due, r.accrued_fee)
+        for r in a.overdue_aging(loans, items, types, day, Decimal(2)).collect()
+    }
+    assert got == {
+        ("Book", "1-7 days"): (2, due(7), Decimal(16)),
+        ("Book", "8-30 days"): (1, due(8), Decimal(16)),
+        ("DVD", "91-365 days"): (1, due(365), Decimal(730)),
+        ("DVD", "over 365 days"): (1, due(366), Decimal(732)),
+        (None, "8-30 days"): (1, due(30), Decimal(60)),
+    }
