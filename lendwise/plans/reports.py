@@ -56,13 +56,18 @@ def item_details(items: DataFrame, authors: DataFrame, item_types: DataFrame) ->
 
 
 def _loan_history(loans, members, items, authors, item_types) -> DataFrame:
-    details = item_details(
-        items.select("item_id", "title", "author_id", "type_id", "published_year", "isbn", "date_added", "member_id"),
-        authors,
-        item_types,
-    )
+    # The loans are joined to each lookup table directly, never to a pre-joined
+    # catalogue: a join's estimated size is the product of its inputs, so a
+    # pre-joined lookup side would look larger than the loans and the loans would
+    # be broadcast. This way each lookup table is broadcast only when its own
+    # size is under the threshold, and the loans stream through.
     return (
-        loans.join(details, "item_id")
+        loans.join(
+            items.select("item_id", "title", "author_id", "type_id", "published_year", "isbn", "date_added"),
+            "item_id",
+        )
+        .join(item_types.select("type_id", "item_type"), "type_id")
+        .join(authors.select("author_id", "author_first_name", "author_last_name"), "author_id")
         .join(members.select("member_id", "first_name", "last_name"), "member_id")
         .select(*LOAN_HISTORY_COLUMNS)
     )

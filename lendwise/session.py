@@ -6,6 +6,12 @@ is under ``spark.sql.autoBroadcastJoinThreshold``, and splits skewed partitions
 sort-merge joins (the hot institutional member holds a large share of loans and
 payments). The session time zone is UTC so dates and feed timestamps compare the
 same on every executor.
+
+Before a job runs, a join side is broadcast only when its estimated size is under
+the threshold. The estimate starts from the Parquet bytes on disk, which are
+compressed, so the file compression factor scales it up to an in-memory bound that
+covers usual Parquet compression ratios. At run time, adaptive execution turns a
+join into a broadcast only from the measured size of the shuffled side.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.sources.fileCompressionFactor": "4.0",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
