@@ -171,13 +171,14 @@ def approx_popular_items(loans, share: float = 0.01) -> DataFrame:
 
     Counts come from a map-side-combined aggregation, so every reported count is
     exact (well within the tolerance of a heavy-hitter report) and no item above
-    the threshold can be missed.
+    the threshold can be missed. The total is a scalar subquery over the same
+    counts, so one plan computes both and the counting shuffle is reused.
     """
     counts = distinct_loans(loans.select("loan_id", "item_id")).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("loans_estimate")
     )
-    total = counts.agg(F.sum("loans_estimate")).first()[0] or 0
-    return counts.filter(F.col("loans_estimate") >= F.lit(share * total)).select(
+    total = counts.agg(F.coalesce(F.sum("loans_estimate"), F.lit(0)))
+    return counts.filter(F.col("loans_estimate") >= F.lit(share) * total.scalar()).select(
         "item_id", F.col("loans_estimate").cast("long").alias("loans_estimate")
     )
 
