@@ -107,3 +107,42 @@ def test_risk_scores_every_open_loan(spark, tiny):
     rows = out.collect()
     assert len(rows) == open_loans
     assert all(0.0 <= r.late_probability <= 1.0 for r in rows)
+
+
+def test_components_of_long_chain_and_random_graphs(spark, tmp_path):
+    import random
+
+    from lendwise.operators.components import connected_labels
+
+    rng = random.Random(7)
+    # A 60-node path with shuffled node numbers, plus random sparse graphs and isolated nodes.
+    path_nodes = rng.sample(range(1000, 2000), 60)
+    edges = [(n, f"p{i}") for i, n in enumerate(path_nodes)] + [(n, f"p{i + 1}") for i, n in enumerate(path_nodes[:-1])]
+    for n in range(300):
+        for _ in range(rng.randint(0, 2)):
+            edges.append((n, f"r{rng.randint(0, 250)}"))
+    edges.append((5000, "alone"))
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for node, key in edges:
+        find(node)
+        if key in owner:
+            a, b = find(node), find(owner[key])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            owner[key] = node
+    groups = {}
+    for node, _ in edges:
+        groups.setdefault(find(node), set()).add(node)
+    expected = {n: min(g) for g in groups.values() for n in g}
+    df = spark.createDataFrame(edges + edges[:5], "node bigint, key string")
+    got = {r.node: r.label for r in connected_labels(df, str(tmp_path / "cc")).collect()}
+    assert got == expected
