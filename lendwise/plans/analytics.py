@@ -324,6 +324,63 @@ def never_borrowed_items(items, loans, item_types, authors) -> DataFrame:
     )
 
 
+def author_late_return_rate(authors, items, loans) -> DataFrame:
+    """Per author with returned loans: returned loans of their items, how many came
+    back after the due date, and that share.
+
+    Loans are counted per item first (partial on the map side), so the join with
+    the catalogue takes one row per item however often it was borrowed.
+    """
+    returned = distinct_loans(
+        loans.filter(F.col("loan_end").isNotNull()).select("loan_id", "item_id", "loan_due", "loan_end")
+    )
+    per_item = returned.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("returned"), F.sum((F.col("loan_end") > F.col("loan_due")).cast("long")).alias("late")
+    )
+    per_author = (
+        per_item.join(items.select("item_id", "author_id"), "item_id")
+        .groupBy("author_id")
+        .agg(F.sum("returned").cast("long").alias("returned"), F.sum("late").cast("long").alias("late"))
+    )
+    return per_author.join(authors.select("author_id", "author_first_name", "author_last_name"), "author_id").select(
+        "author_id",
+        "author_first_name",
+        "author_last_name",
+        "returned",
+        "late",
+        (F.col("late") / F.col("returned")).cast("double").alias("late_rate"),
+    )
+
+
+def item_turnover(items, loans, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per catalogue item on the shelf at ``as_of``'s date: loans started by then and
+    loans per year since the item was added (a day on the shelf counts at least once).
+
+    Items never borrowed are included with zero loans, so the slowest movers show.
+    Loans are counted per item before the join, so a popular item is one row.
+    """
+    day = as_of_date(as_of)
+    lent = (
+        distinct_loans(loans.filter(F.col("loan_start") <= F.lit(day)).select("loan_id", "item_id"))
+        .groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("loans"))
+    )
+    shelf_days = F.greatest(F.datediff(F.lit(day), F.col("date_added")), F.lit(1))
+    return (
+        items.filter(F.col("date_added") <= F.lit(day))
+        .select("item_id", "title", "date_added")
+        .join(lent, "item_id", "left")
+        .select(
+            "item_id",
+            "title",
+            "date_added",
+            shelf_days.cast("int").alias("days_on_shelf"),
+            F.coalesce(F.col("loans"), F.lit(0)).cast("long").alias("loans"),
+        )
+        .withColumn("loans_per_year", (F.col("loans") * F.lit(365.0) / F.col("days_on_shelf")).cast("double"))
+    )
+
+
 def run_monthly_circulation_by_type(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return monthly_circulation_by_type(t.loans, t.catalogue_item, t.item_type)
@@ -389,3 +446,13 @@ def run_overdue_aging(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rat
 def run_never_borrowed_items(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return never_borrowed_items(t.catalogue_item, t.loans, t.item_type, t.author)
+
+
+def run_author_late_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return author_late_return_rate(t.author, t.catalogue_item, t.loans)
+
+
+def run_item_turnover(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return item_turnover(t.catalogue_item, t.loans, as_of)

@@ -22,6 +22,8 @@ CASES = {
     "member_account_statement": a.run_member_account_statement,
     "overdue_aging": a.run_overdue_aging,
     "never_borrowed_items": a.run_never_borrowed_items,
+    "author_late_return_rate": a.run_author_late_return_rate,
+    "item_turnover": a.run_item_turnover,
 }
 
 
