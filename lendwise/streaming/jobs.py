@@ -156,11 +156,10 @@ def stream_payments(
     return account_values(fine, None, payment_totals(log.merged(payment)), stored_total=True)
 
 
-def _loan_days(entries: DataFrame) -> DataFrame:
-    """Per loan id: the start day of its highest-seq row and whether any row inserted it."""
-    return entries.groupBy("loan_id").agg(
-        F.max(F.struct("seq", "loan_start")).alias("w"), F.max("is_insert").alias("is_insert")
-    ).select("loan_id", F.col("w.loan_start").alias("loan_start"), "is_insert")
+# Per loan id, the state kept between micro-batches: the highest seq seen, the
+# loan_start of that row, and whether any row inserted the loan.
+DAY_STATE = "seq long, loan_start date, is_insert boolean"
+DAY_DELTAS = "loan_start date, delta long"
 
 
 def stream_daily_checkouts(
@@ -169,43 +168,81 @@ def stream_daily_checkouts(
     """Running count of new loans per start day from the loan feed.
 
     New loans are loan ids with at least one insert; a loan's day is the start of
-    its highest-seq row. Per batch the days whose count can change (each touched
-    loan's day before and after) are recounted and written (``daily/``). Returns the
-    current count of every day with new loans.
+    its highest-seq row. Each loan's winning row lives in the streaming state store
+    (keyed by loan id, checkpointed with the query), and a micro-batch emits only
+    +1/-1 changes for the days whose count moves. Each batch then adds its changes
+    to the previous batch's per-day table and writes the result as ``daily/`` for
+    its batch id. A replayed batch recomputes the same table from the same state,
+    so nothing is counted twice. Per-batch work grows with the batch and the
+    number of days, not with the whole feed. Returns the current count of every
+    day with new loans.
     """
-    log_root = f"{out}/log"
-    schema = "loan_id bigint, seq bigint, loan_start date, is_insert boolean, batch bigint"
-
-    def entries(before_batch: int | None = None) -> DataFrame:
-        try:
-            logged = spark.read.schema(schema).parquet(log_root)
-        except AnalysisException:
-            logged = spark.createDataFrame([], schema)
-        return logged if before_batch is None else logged.filter(F.col("batch") < before_batch)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        reduced = distinct_changes(batch).groupBy("loan_id").agg(
-            F.max(F.struct("seq", "loan_start")).alias("w"), F.max(F.col("op") == "insert").alias("is_insert")
-        ).select("loan_id", F.col("w.seq").alias("seq"), F.col("w.loan_start").alias("loan_start"), "is_insert")
-        _write(reduced, log_root, batch_id)
-        touched = reduced.select("loan_id")
-        before = _loan_days(entries(batch_id).join(touched, "loan_id", "left_semi"))
-        after = _loan_days(entries().join(touched, "loan_id", "left_semi"))
-        days = _ids(before, after, column="loan_start")
-        current = _loan_days(entries()).filter(F.col("is_insert")).join(days, "loan_start", "left_semi")
-        counts = current.groupBy("loan_start").agg(F.count(F.lit(1)).alias("new_loans"))
-        refreshed = days.join(counts, "loan_start", "left").select(
-            "loan_start", F.coalesce("new_loans", F.lit(0)).cast("long").alias("new_loans")
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Defined inside the job so it is shipped to the Python workers by value and
+    # needs nothing from this package on the executors, only pandas.
+    def day_deltas(key, batches, state):
+        """Fold one loan's new rows into its state; yield the change of its day count.
+
+        A loan counts once, on the start day of its highest-seq row, as soon as any of
+        its rows is an insert. When the counted day (or whether it counts) changes, the
+        old day loses one and the new day gains one. Replays (equal seq) change nothing.
+        """
+        import pandas as pd
+
+        seq, day, inserted = state.get if state.exists else (None, None, False)
+        old_day, old_counted = day, bool(inserted)
+        for rows in batches:
+            seqs = rows["seq"].to_numpy()
+            if len(seqs) == 0:
+                continue
+            top = int(seqs.argmax())
+            if seq is None or int(seqs[top]) > seq:
+                seq, day = int(seqs[top]), rows["loan_start"].iat[top]
+            inserted = bool(inserted) or bool((rows["op"].to_numpy() == "insert").any())
+        state.update((seq, day, inserted))
+        out = []
+        if old_counted and (not inserted or day != old_day):
+            out.append((old_day, -1))
+        if inserted and (not old_counted or day != old_day):
+            out.append((day, 1))
+        if out:
+            yield pd.DataFrame(out, columns=["loan_start", "delta"])
+
+    daily_root = f"{out}/daily"
+    daily_schema = "loan_start date, new_loans bigint"
+
+    def previous_daily(batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return spark.createDataFrame([], daily_schema)
+        return spark.read.schema(daily_schema).parquet(batch_folder(daily_root, batch_id - 1))
+
+    def handle(deltas: DataFrame, batch_id: int) -> None:
+        before = previous_daily(batch_id).select(F.col("loan_start").alias("day_before"), "new_loans")
+        moved = deltas.groupBy(F.col("loan_start").alias("day_moved")).agg(F.sum("delta").alias("delta"))
+        current = (
+            before.join(moved, F.col("day_before").eqNullSafe(F.col("day_moved")), "full")
+            .select(
+                F.coalesce("day_before", "day_moved").alias("loan_start"),
+                (F.coalesce("new_loans", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("long").alias("new_loans"),
+            )
+            .filter(F.col("new_loans") > 0)
         )
-        _write(refreshed, f"{out}/daily", batch_id)
+        current.write.mode("overwrite").parquet(batch_folder(daily_root, batch_id))
 
-    run_to_end(feed_stream(spark, feed, "loan_changes", max_files_per_trigger), handle, checkpoint or f"{out}/checkpoint")
+    deltas = (
+        feed_stream(spark, feed, "loan_changes", max_files_per_trigger)
+        .select("loan_id", "seq", "op", "loan_start")
+        .groupBy("loan_id")
+        .applyInPandasWithState(day_deltas, DAY_DELTAS, DAY_STATE, "append", GroupStateTimeout.NoTimeout)
+    )
+    run_to_end(deltas, handle, checkpoint or f"{out}/checkpoint")
     try:
-        daily = spark.read.schema("loan_start date, new_loans bigint, batch bigint").parquet(f"{out}/daily")
+        daily = spark.read.schema(f"{daily_schema}, batch long").parquet(daily_root)
     except AnalysisException:
-        return spark.createDataFrame([], "loan_start date, new_loans bigint")
-    latest = daily.groupBy("loan_start").agg(F.max(F.struct("batch", "new_loans")).alias("w"))
-    return latest.select("loan_start", F.col("w.new_loans").alias("new_loans")).filter(F.col("new_loans") > 0)
+        return spark.createDataFrame([], daily_schema)
+    latest = daily.filter(F.col("batch") == daily.agg(F.max("batch")).scalar())
+    return latest.select("loan_start", "new_loans")
 
 
 def _open_counts(loans: DataFrame) -> DataFrame:

@@ -90,6 +90,20 @@ def test_daily_checkouts_split_matches_sql(spark, tiny):
     assert_same(result, duck(tiny), reference_sql("stream_daily_checkouts"))
 
 
+def test_daily_checkouts_resume_after_stop_with_replays(spark, tiny):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    parts = _split_feed(spark, tiny, "loan_changes", 4, f"{scratch}/parts", replay=True, shuffle=True)
+    feed_dir = f"{scratch}/feed"
+    os.makedirs(feed_dir)
+    out, ck = f"{scratch}/out", f"{scratch}/checkpoint"
+    _copy_into(parts[:2], feed_dir)
+    jobs.stream_daily_checkouts(spark, feed_dir, out, ck, max_files_per_trigger=1)
+    _copy_into(parts[2:], feed_dir)
+    result = jobs.stream_daily_checkouts(spark, feed_dir, out, ck, max_files_per_trigger=1)
+    assert_same(result, duck(tiny), reference_sql("stream_daily_checkouts"))
+    assert len([b for b in os.listdir(f"{out}/daily") if b.startswith("batch=")]) == 4
+
+
 def test_item_availability_running_table_agrees(spark, tiny):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     parts = _split_feed(spark, tiny, "loan_changes", 3, f"{scratch}/parts", shuffle=True)
