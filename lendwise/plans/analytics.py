@@ -381,6 +381,44 @@ def item_turnover(items, loans, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def _quarter_number(c) -> F.Column:
+    return F.year(c) * 4 + F.quarter(c)
+
+
+def member_first_loan_cohorts(loans) -> DataFrame:
+    """Borrowers grouped by the month of their first loan, with how many of them
+    borrowed again in each later calendar quarter (offset 0 is the first quarter).
+
+    A minimum and a set of quarters do not change when a loan row repeats, so no
+    deduplication is needed. Both per-member aggregations are partial on the map
+    side, and the join of the two per-member results is keyed by member id, so a
+    very active member contributes one row per quarter, never all of their loans.
+    """
+    dated = loans.filter(F.col("member_id").isNotNull() & F.col("loan_start").isNotNull()).select(
+        "member_id", "loan_start"
+    )
+    first = dated.groupBy("member_id").agg(F.min("loan_start").alias("first_loan"))
+    active = dated.select("member_id", F.trunc("loan_start", "quarter").alias("quarter")).distinct()
+    cohort = F.trunc("first_loan", "month")
+    sizes = first.groupBy(cohort.alias("cohort_month")).agg(F.count(F.lit(1)).alias("members"))
+    offsets = (
+        active.join(first, "member_id")
+        .select(
+            cohort.alias("cohort_month"),
+            (_quarter_number("quarter") - _quarter_number("first_loan")).alias("quarter_offset"),
+        )
+        .groupBy("cohort_month", "quarter_offset")
+        .agg(F.count(F.lit(1)).alias("active_members"))
+    )
+    return offsets.join(sizes, "cohort_month").select(
+        "cohort_month",
+        F.col("quarter_offset").cast("int").alias("quarter_offset"),
+        F.col("members").cast("long").alias("members"),
+        F.col("active_members").cast("long").alias("active_members"),
+        (F.col("active_members") / F.col("members")).cast("double").alias("retention"),
+    )
+
+
 def run_monthly_circulation_by_type(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return monthly_circulation_by_type(t.loans, t.catalogue_item, t.item_type)
@@ -456,3 +494,7 @@ def run_author_late_return_rate(spark: SparkSession, folder: str) -> DataFrame:
 def run_item_turnover(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, folder)
     return item_turnover(t.catalogue_item, t.loans, as_of)
+
+
+def run_member_first_loan_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return member_first_loan_cohorts(Tables(spark, folder).loans)

@@ -24,6 +24,7 @@ CASES = {
     "never_borrowed_items": a.run_never_borrowed_items,
     "author_late_return_rate": a.run_author_late_return_rate,
     "item_turnover": a.run_item_turnover,
+    "member_first_loan_cohorts": a.run_member_first_loan_cohorts,
 }
 
 
