@@ -9,9 +9,12 @@ Column rules (required values, widths, email shape, type names) look at one row
 a time: all of a table's column rules run in a single scan, each row producing an
 array of the rules it breaks, which is exploded. Key rules group by the compared
 value (partial aggregation, so a value held by a huge number of rows costs one
-partial count per task). Reference rules anti-join the child's non-null values
-against the parent keys; adaptive execution splits the partitions of a hot
-reference value.
+partial count per task). Reference rules first reduce the child to its distinct
+non-null reference values (partial on the map side, so a hot value costs one row
+per task) and anti-join those with the parent keys. Only when some values are
+missing are the child rows holding them fetched, by a semi-join in which the
+checkpointed missing set is broadcast when its counted size allows. A clean
+reference never shuffles the child table.
 """
 
 from __future__ import annotations
@@ -34,9 +37,11 @@ from lendwise.schema import (
     text_columns,
 )
 from lendwise.sources.tables import Tables
-from lendwise.sources.workspace import materialize, run_folder
+from lendwise.sources.workspace import checkpoint_root, materialize, run_folder
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
+# Largest number of missing reference values broadcast to the child rows.
+BROADCAST_MISSING_ROWS = 1_000_000
 COLUMN_RULES = ("not_null", "length", "pattern", "domain")
 EMAIL_TABLES = ("members", "member_exit")
 
@@ -145,26 +150,47 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _missing_references(tables: dict[str, DataFrame], refs: list[tuple[str, str, str, str]]) -> DataFrame:
+    """``(ref, missing_id)``: for each reference (its position in ``refs``), the distinct
+    non-null child values with no parent row. All references run as one checkpointed job."""
+    frames = []
+    for i, (child, column, parent, parent_column) in enumerate(refs):
+        used = tables[child].select(F.col(column).alias("missing_id")).filter(F.col("missing_id").isNotNull()).distinct()
+        keys = tables[parent].select(F.col(parent_column).alias("missing_id"))
+        frames.append(used.join(keys, "missing_id", "left_anti").select(F.lit(i).alias("ref"), "missing_id"))
+    checkpoint_root(frames[0].sparkSession)
+    return _union(frames).checkpoint()
+
+
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-null reference has no parent row."""
+    spark = next(iter(tables.values())).sparkSession
+    refs = [fk for fk in FOREIGN_KEYS if fk[0] in tables and fk[2] in tables]
     frames = []
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        refs = tables[child].select(
-            id_text(key_column(child)).alias("row_key"), F.col(column).alias("missing_id")
-        ).filter(F.col("missing_id").isNotNull())
-        keys = tables[parent].select(F.col(parent_column).alias("missing_id"))
-        frames.append(
-            refs.join(keys, "missing_id", "left_anti")
-            .select(
-                F.lit(child).alias("table_name"),
-                F.lit("foreign_key").alias("rule"),
-                F.lit(column).alias("column_name"),
-                "row_key",
-                "missing_id",
+    if refs:
+        missing = _missing_references(tables, refs)
+        # One row per reference with a missing value: a bound fixed by the schema.
+        counts = {r["ref"]: r["n"] for r in missing.groupBy("ref").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for i, (child, column, _, _) in enumerate(refs):
+            if i not in counts:
+                continue
+            side = missing.filter(F.col("ref") == i).select("missing_id")
+            side = F.broadcast(side) if counts[i] <= BROADCAST_MISSING_ROWS else side
+            rows = tables[child].select(id_text(key_column(child)).alias("row_key"), F.col(column).alias("missing_id"))
+            frames.append(
+                rows.join(side, "missing_id", "left_semi")
+                .select(
+                    F.lit(child).alias("table_name"),
+                    F.lit("foreign_key").alias("rule"),
+                    F.lit(column).alias("column_name"),
+                    "row_key",
+                    "missing_id",
+                )
+                .distinct()
             )
-            .distinct()
+    if not frames:
+        return spark.createDataFrame(
+            [], "table_name string, rule string, column_name string, row_key string, missing_id bigint"
         )
     return _union(frames)
 
