@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.functions.clock import DEFAULT_AS_OF, as_of_date, date_before
-from lendwise.functions.money import DEFAULT_RATE, money, rate_literal, recalculated_fee, sum_money
+from lendwise.functions.money import DEFAULT_RATE, days_late, fee_applies, money, rate_literal, recalculated_fee, sum_money
 from lendwise.operators.dedup import distinct_loans
 from lendwise.operators.ranking import top_k
 from lendwise.sources.tables import Tables
@@ -419,6 +419,45 @@ def member_first_loan_cohorts(loans) -> DataFrame:
     )
 
 
+def fee_waiver_candidates(loans, payment, as_of=DEFAULT_AS_OF, rate=DEFAULT_RATE, grace_days: int = 3) -> DataFrame:
+    """Members who owe money only for loans returned at most ``grace_days`` late.
+
+    Fees follow the fee rule and count for loans that ended before ``as_of``; a fee
+    is "within grace" when its loan came back 1 to ``grace_days`` days late. A member
+    is listed when their debt (fees minus everything paid) is above zero and none of
+    their fees comes from a loan returned later than that. Both per-member sums are
+    partial on the map side.
+    """
+    ended = distinct_loans(
+        loans.filter(date_before("loan_end", as_of)).select(
+            "loan_id", "member_id", "loan_start", "loan_due", "loan_end", "overdue_fee"
+        )
+    )
+    fee = recalculated_fee(rate)
+    beyond = fee_applies() & (days_late() > grace_days)
+    fees = ended.groupBy("member_id").agg(
+        sum_money(fee).alias("total_fine"),
+        F.count(F.when((fee > 0) & ~beyond, F.lit(1))).alias("late_within_grace"),
+        F.count(F.when((fee > 0) & beyond, F.lit(1))).alias("late_beyond_grace"),
+    )
+    paid = payment.groupBy("member_id").agg(sum_money("amount_paid").alias("amount_paid"))
+    owed = fees.join(paid, "member_id", "left").select(
+        "member_id",
+        "late_within_grace",
+        "late_beyond_grace",
+        "total_fine",
+        money(F.coalesce("amount_paid", F.lit(0))).alias("amount_paid"),
+    )
+    owed = owed.withColumn("outstanding_debt", money(F.col("total_fine") - F.col("amount_paid")))
+    return owed.filter((F.col("outstanding_debt") > 0) & (F.col("late_beyond_grace") == 0)).select(
+        "member_id",
+        F.col("late_within_grace").cast("long").alias("late_within_grace"),
+        "total_fine",
+        "amount_paid",
+        "outstanding_debt",
+    )
+
+
 def run_monthly_circulation_by_type(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return monthly_circulation_by_type(t.loans, t.catalogue_item, t.item_type)
@@ -498,3 +537,8 @@ def run_item_turnover(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 
 def run_member_first_loan_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return member_first_loan_cohorts(Tables(spark, folder).loans)
+
+
+def run_fee_waiver_candidates(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rate=DEFAULT_RATE) -> DataFrame:
+    t = Tables(spark, folder)
+    return fee_waiver_candidates(t.loans, t.payment, as_of, rate)

@@ -25,6 +25,7 @@ CASES = {
     "author_late_return_rate": a.run_author_late_return_rate,
     "item_turnover": a.run_item_turnover,
     "member_first_loan_cohorts": a.run_member_first_loan_cohorts,
+    "fee_waiver_candidates": a.run_fee_waiver_candidates,
 }
 
 
