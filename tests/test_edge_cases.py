@@ -131,3 +131,25 @@ def test_publication_years_from_integers_and_dates(spark):
     for df in (ints, dates):
         got = {row.item_id: row.published_year for row in r.normalize_published_year(df).collect()}
         assert got == {1: 1937, 2: None}
+
+
+def test_fee_waiver_grace_boundary(spark):
+    from lendwise.plans import analytics
+
+    start, due = D(2024, 1, 1), D(2024, 1, 10)
+    loans = _loans(
+        spark,
+        [
+            (1, 1, start, due, D(2024, 1, 13), "0"),  # member 101: 3 days late, within grace
+            (2, 1, start, due, D(2024, 1, 14), "0"),  # member 102: 4 days late, beyond grace
+            (3, 1, start, due, D(2024, 1, 12), "0"),  # member 103: 2 days late, but paid in full
+            (3, 1, start, due, D(2024, 1, 12), "0"),  # the same loan repeated
+        ],
+    )
+    payment = spark.createDataFrame(
+        [(1, 103, D(2024, 2, 1), None, Decimal(20), "Card")], SCHEMAS["payment"]
+    )
+    rows = analytics.fee_waiver_candidates(loans, payment, "2024-06-01", Decimal(10), grace_days=3).collect()
+    assert [(r.member_id, r.late_within_grace, r.total_fine, r.outstanding_debt) for r in rows] == [
+        (101, 1, Decimal(30), Decimal(30))
+    ]
