@@ -12,11 +12,13 @@ The vocabulary is read once by the driver and sent to the tasks. Null texts enco
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lendwise.llm.corpus import read_corpus, text_sha256
+from lendwise.llm.corpus import read_corpus
 
 VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 300_000
@@ -147,14 +149,11 @@ class BpeCodec:
 
     def _encode_plain(self, texts: list[str]) -> list[list[int]]:
         """Blanks and line ends always separate words, so each text between them is encoded once."""
-        found = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [t.replace("\n", " ").split(" ") for t in texts[start : start + TEXTS_AT_ONCE]]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            self._learn(set().union(*split).difference(self.known))
-            found += [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in split]
-        return found
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        self._learn(set().union(*split).difference(self.known))
+        return [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in split]
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         parts = [self.at_special.split(t or "") if self.at_special else [t or ""] for t in texts]
@@ -164,6 +163,11 @@ class BpeCodec:
             for row in parts
         ]
 
+    def encode_each(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+        """As ``encode``, a few texts at a time."""
+        for some in batched(texts, TEXTS_AT_ONCE):
+            yield from self.encode(list(some))
+
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.strings.__getitem__, ids))
 
@@ -185,8 +189,7 @@ def encode(spark: SparkSession, text: str | Column, definition: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def run(texts: pd.Series) -> pd.Series:
-        codec = _codec(sent.value)
-        return pd.Series([np.array(ids, np.int32) for ids in codec.encode(texts.tolist())])
+        return pd.Series([np.array(ids, np.int32) for ids in _codec(sent.value).encode_each(texts)])
 
     return run(text)
 
@@ -211,10 +214,15 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 def bpe_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of the token ids and of the text they decode to."""
-    coded = encode_documents(read_corpus(spark, folder).select("doc_id", "text"), path)
-    return coded.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        text_sha256(decode(spark, "ids", read_definition(path))).alias("decoded_sha256"),
-    )
+    sent = spark.sparkContext.broadcast(read_definition(path))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def summarize(texts: pd.Series) -> pd.DataFrame:
+        codec = _codec(sent.value)
+        rows = []
+        for ids in codec.encode_each(texts):
+            written = " ".join(map(str, ids)), codec.decode(ids)
+            rows.append((len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in written)))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return read_corpus(spark, folder).select("doc_id", summarize("text").alias("r")).select("doc_id", "r.*")

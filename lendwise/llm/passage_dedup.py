@@ -38,8 +38,7 @@ ANCHOR = 24
 MAX_CONTEXTS = 20_000
 SHARD_BYTES = 4_000_000
 
-CONTEXT_TYPE = "array<struct<anchor long, context long, first int, count int>>"
-WINDOW_TYPE = "array<struct<window long, start int>>"
+CONTEXT_TYPE = "anchor array<long>, context array<long>, first array<int>, count array<int>"
 CLEANED_TYPE = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 _CODES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
@@ -96,16 +95,15 @@ def contexts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     first = np.append(0, np.flatnonzero(np.diff(anchors)) + 1)
     count = np.diff(np.append(first, len(anchors)))
     whole = digests.of(first, first + count + WINDOW - 1)
-    return pieces[anchors[first]].view(np.int64), whole.view(np.int64), first, count
+    return pieces[anchors[first]].view(np.int64), whole.view(np.int64), first.astype(np.int32), count.astype(np.int32)
 
 
 def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _contexts_of(texts: pd.Series) -> pd.Series:
-    names = ("anchor", "context", "first", "count")
-    return pd.Series([[dict(zip(names, row)) for row in zip(*(x.tolist() for x in contexts(_bytes(t))))] for t in texts])
+def _contexts_of(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([contexts(_bytes(t)) for t in texts], columns=["anchor", "context", "first", "count"])
 
 
 def _shard_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,20 +136,20 @@ def _shard_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield repeats(held)
 
 
-def _window_digests(data: pd.Series, first: pd.Series) -> pd.Series:
-    rows = []
-    for piece, offset in zip(data, first):
-        piece = np.frombuffer(piece, np.uint8)
+def _window_digests(pieces: pd.Series) -> pd.Series:
+    found = []
+    for piece in pieces:
         starts = np.arange(len(piece) - WINDOW + 1)
-        digests = RollingDigests(piece).of(starts, starts + WINDOW).view(np.int64)
-        rows.append([{"window": d, "start": s} for d, s in zip(digests.tolist(), (starts + offset).tolist())])
-    return pd.Series(rows)
+        found.append(RollingDigests(np.frombuffer(piece, np.uint8)).of(starts, starts + WINDOW).view(np.int64))
+    return pd.Series(found)
 
 
 def repeated_spans(docs: DataFrame, scratch: str) -> DataFrame:
     """``doc_id, start, end``: stretches of bytes to remove; they may overlap. Ids must be unique."""
     at = F.struct("doc_id", "first")
-    found = docs.select("doc_id", F.explode(F.pandas_udf(_contexts_of, CONTEXT_TYPE)("text")).alias("c")).select("doc_id", "c.*")
+    found = docs.select("doc_id", F.pandas_udf(_contexts_of, CONTEXT_TYPE)("text").alias("c"))
+    zipped = F.arrays_zip("c.anchor", "c.context", "c.first", "c.count")
+    found = found.select("doc_id", F.explode(zipped).alias("c")).select("doc_id", "c.*")
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     found = materialize(found.join(shared.select("anchor"), "anchor"), f"{scratch}/contexts")
 
@@ -183,24 +181,27 @@ def repeated_spans(docs: DataFrame, scratch: str) -> DataFrame:
         .mapInPandas(_shard_repeats, "doc_id long, start int, end int")
     )
 
-    windows = pieces.filter(F.col("n") > MAX_CONTEXTS).select("doc_id", F.explode(F.pandas_udf(_window_digests, WINDOW_TYPE)("data", "first")).alias("w"))
-    windows = windows.select("doc_id", "w.*")
+    windows = (
+        pieces.filter(F.col("n") > MAX_CONTEXTS)
+        .select("doc_id", "first", F.posexplode(F.pandas_udf(_window_digests, "array<long>")("data")).alias("at", "window"))
+        .select("doc_id", "window", (F.col("first") + F.col("at")).alias("start"))
+    )
     place = F.struct("doc_id", "start")
     earliest = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     counted = windows.join(earliest, "window").filter(place != F.col("earliest")).select("doc_id", "start", (F.col("start") + WINDOW).alias("end"))
     return again.unionByName(sharded).unionByName(counted)
 
 
-def _without_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def _without_spans(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, cut in zip(texts, spans):
+    for text, begin, end in zip(texts, starts, ends):
         data = _bytes(text)
-        if cut is None:
+        if begin is None:
             rows.append((len(data), 0, 0, data.tobytes()))
             continue
         edges = np.zeros(len(data) + 1, np.int64)
-        np.add.at(edges, [s["start"] for s in cut], 1)
-        np.add.at(edges, [s["end"] for s in cut], -1)
+        np.add.at(edges, begin, 1)
+        np.add.at(edges, end, -1)
         gone = np.cumsum(edges[:-1]) > 0
         begins = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
         rows.append((len(data), int(gone.sum()), begins, data[~gone].tobytes()))
@@ -216,7 +217,7 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
         own = own.join(unclear, "doc_id", "left_anti")
     spans = repeated_spans(own, run_folder(docs.sparkSession, "passages"))
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cleaned = texts.join(spans, "doc_id", "left").select("doc_id", F.pandas_udf(_without_spans, CLEANED_TYPE)("text", "spans").alias("r"))
+    cleaned = texts.join(spans, "doc_id", "left").select("doc_id", F.pandas_udf(_without_spans, CLEANED_TYPE)("text", "spans.start", "spans.end").alias("r"))
     return cleaned.select("doc_id", "r.*")
 
 
