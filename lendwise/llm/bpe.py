@@ -139,8 +139,12 @@ class BpeCodec:
         """Remember the tokens of texts without blanks."""
         words: dict[str, int] = {}
         parts = []
-        for chunk in chunks:
-            clean = self.clean(chunk)
+        # Texts without rarer blanks are cleaned in one call; cleaning neither adds nor removes a blank between them.
+        listed = [c for c in chunks if c.split() == [c]]
+        cleaned = self.clean(" ".join(listed)).split(" ") if listed else []
+        rest = chunks.difference(listed)
+        listed, cleaned = [*listed, *rest], [*cleaned, *map(self.clean, rest)]
+        for chunk, clean in zip(listed, cleaned, strict=True):
             split = [clean] if clean.isascii() and clean.isalpha() else [w for w, _ in self.split(clean)]
             parts.append((chunk, [words.setdefault(w, len(words)) for w in split]))
         merged = self.merge_words(list(words))
