@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.functions.clock import DEFAULT_AS_OF, as_of_date, date_before
-from lendwise.functions.money import DEFAULT_RATE, days_late, fee_applies, money, rate_literal, recalculated_fee, sum_money
+from lendwise.functions.money import DEFAULT_RATE, days_late, money, rate_literal, recalculated_fee, sum_money
 from lendwise.operators.dedup import distinct_loans
 from lendwise.operators.ranking import top_k
 from lendwise.sources.tables import Tables
@@ -38,29 +38,17 @@ def monthly_circulation_by_type(loans, items, item_types) -> DataFrame:
     )
 
 
-def approx_distinct_borrowers(loans, items, item_types, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_borrowers(loans, items, item_types, log_entries: int = 14) -> DataFrame:
     """Estimated distinct borrowers per month and item type.
 
-    Every group gets a HyperLogLog++ sketch (relative standard deviation ``rsd``),
-    merged across tasks in fixed memory. A sketch cannot promise a small relative
-    error on a group of a few dozen borrowers, so groups estimated below
-    ``exact_below`` are counted exactly in a second pass restricted to those groups;
-    above it the sketch's error is a small fraction of the tolerance. Repeated loan
-    rows need no collapsing: a copy names the same borrower.
+    Every group gets a theta sketch of up to 2^``log_entries`` entries, merged across
+    tasks in fixed memory. It counts exactly until it is full, and within about one
+    percent beyond. A repeated loan row names the same borrower, so copies need no
+    collapsing.
     """
-    typed = _typed_loans(loans.select("member_id", "item_id", "loan_start"), items, item_types).select(
-        F.trunc("loan_start", "month").alias("month"), "item_type", "member_id"
-    )
-    keys = ["month", "item_type"]
-    estimates = typed.groupBy(*keys).agg(F.approx_count_distinct("member_id", rsd).alias("estimate"))
-    small = estimates.filter(F.col("estimate") < exact_below).select(*keys)
-    exact = (
-        typed.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("member_id").alias("exact"))
-    )
-    return estimates.join(exact, keys, "left").select(
-        *keys, F.coalesce("exact", "estimate").cast("long").alias("borrowers_estimate")
+    typed = _typed_loans(loans.select("member_id", "item_id", "loan_start"), items, item_types)
+    return typed.groupBy(F.trunc("loan_start", "month").alias("month"), "item_type").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("member_id", log_entries)).cast("long").alias("borrowers_estimate")
     )
 
 
@@ -434,10 +422,11 @@ def fee_waiver_candidates(loans, payment, as_of=DEFAULT_AS_OF, rate=DEFAULT_RATE
         )
     )
     fee = recalculated_fee(rate)
-    beyond = fee_applies() & (days_late() > grace_days)
+    beyond = days_late() > grace_days
+    within = days_late().between(1, grace_days)
     fees = ended.groupBy("member_id").agg(
         sum_money(fee).alias("total_fine"),
-        F.count(F.when((fee > 0) & ~beyond, F.lit(1))).alias("late_within_grace"),
+        F.count(F.when((fee > 0) & within, F.lit(1))).alias("late_within_grace"),
         F.count(F.when((fee > 0) & beyond, F.lit(1))).alias("late_beyond_grace"),
     )
     paid = payment.groupBy("member_id").agg(sum_money("amount_paid").alias("amount_paid"))

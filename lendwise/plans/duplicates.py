@@ -38,8 +38,8 @@ def duplicate_member_groups(members: DataFrame, member_exit: DataFrame, scratch:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
     return labels.join(sizes, "label").select(
         F.when(F.col("node") % 2 == 0, F.lit("members")).otherwise(F.lit("member_exit")).alias("source"),
-        F.floor(F.col("node") / 2).cast("long").alias("member_id"),
-        F.floor(F.col("label") / 2).cast("long").alias("group_id"),
+        F.shiftright("node", 1).alias("member_id"),
+        F.shiftright("label", 1).alias("group_id"),
         "group_size",
     )
 

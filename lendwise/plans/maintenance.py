@@ -213,7 +213,7 @@ def register_members(desk_requests, members, member_exit, addresses, scratch: st
     per request: request_id, accepted, member_id, address_id, salt, password_hash.
     """
     spark = desk_requests.sparkSession
-    reqs = requests_of(desk_requests, "register").withColumn("salt", F.coalesce(F.upper(F.col("salt")), new_salt()))
+    reqs = requests_of(desk_requests, "register").withColumn("salt", F.coalesce(F.col("salt"), new_salt()))
     # Salts may be random: write them once so every later stage reads the same value.
     reqs = materialize(reqs, f"{scratch}/requests")
     taken_users = members.select(folded("user_name").alias("_user_key")).unionByName(
@@ -234,11 +234,12 @@ def register_members(desk_requests, members, member_exit, addresses, scratch: st
     )
     decisions = accept_in_order(valid.select("request_id", "_keys"), f"{scratch}/order")
     accepted = valid.join(decisions.filter("accepted"), "request_id", "left_semi")
-    member_start = max_id((members, "member_id"), (member_exit, "member_id"))
-    address_start = max_id((addresses, "address_id"), (members, "address_id"), (member_exit, "address_id"))
+    start_after = max_id(
+        (members, "member_id"), (member_exit, "member_id"), (addresses, "address_id"), (members, "address_id"), (member_exit, "address_id")
+    )
     numbered = assign_ids(accepted, "request_id", "_position", 0, f"{scratch}/ids")
-    numbered = numbered.withColumn("member_id", F.col("_position") + F.lit(member_start)).withColumn(
-        "address_id", F.col("_position") + F.lit(address_start)
+    numbered = numbered.withColumn("member_id", F.col("_position") + F.lit(start_after)).withColumn(
+        "address_id", F.col("_position") + F.lit(start_after)
     ).withColumn("password_hash", password_hash("password", "salt"))
     numbered = materialize(numbered, f"{scratch}/accepted")
     new_addresses = numbered.select(*ADDRESS_COLUMNS)
@@ -269,12 +270,14 @@ def update_members(desk_requests, members, addresses):
     """
     fields = ["first_name", "last_name", "date_of_birth", "email", "telephone"]
     address_fields = ["address1", "address2", "state", "postcode"]
-    reqs = requests_of(desk_requests, "update").filter(F.col("member_id").isNotNull())
-    latest = reqs.groupBy("member_id").agg(F.max("request_id").alias("request_id"))
+    reqs = requests_of(desk_requests, "update")
+    latest = reqs.filter(F.col("member_id").isNotNull()).groupBy("member_id").agg(F.max("request_id").alias("request_id"))
     winners = reqs.join(latest, ["member_id", "request_id"])
     applied = winners.join(members.select("member_id"), "member_id", "left_semi")
     rejects = reqs.join(members.select("member_id"), "member_id", "left_anti").select(
-        "request_id", "member_id", F.lit("unknown member").alias("reason")
+        "request_id",
+        "member_id",
+        F.when(F.col("member_id").isNull(), F.lit("no member id")).otherwise(F.lit("unknown member")).alias("reason"),
     )
     changes = applied.select("member_id", *[F.col(c).alias(f"_new_{c}") for c in fields], F.lit(True).alias("_hit"))
     members_after = members.join(changes, "member_id", "left").select(
@@ -416,7 +419,7 @@ def process_desk_requests(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     removal_req = kinds.filter(F.col("request_kind") == "remove_item").join(removals.select("item_id", "outcome"), "item_id", "left")
     removal_rows = removal_req.select(
         "request_id", "request_kind", F.coalesce("outcome", F.lit("ignored")).alias("outcome"),
-        F.when(F.col("outcome").isNull(), F.lit("not a catalogue item")).when(F.col("outcome") == "blocked", F.lit("still on loan")).otherwise(none).alias("reason"),
+        F.when(F.col("outcome").isNull(), F.lit("not a catalogue item")).when(F.col("outcome") == "blocked", F.lit("still referred to")).otherwise(none).alias("reason"),
         "member_id", "item_id",
     )
     return materialize(_union([updates, regs, exit_rows, removal_rows]), f"{out}/outcomes")

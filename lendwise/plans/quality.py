@@ -37,11 +37,9 @@ from lendwise.schema import (
     text_columns,
 )
 from lendwise.sources.tables import Tables
-from lendwise.sources.workspace import checkpoint_root, materialize, run_folder
+from lendwise.sources.workspace import materialize, run_folder
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_key"]
-# Largest number of missing reference values broadcast to the child rows.
-BROADCAST_MISSING_ROWS = 1_000_000
 COLUMN_RULES = ("not_null", "length", "pattern", "domain")
 EMAIL_TABLES = ("members", "member_exit")
 
@@ -152,14 +150,13 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _missing_references(tables: dict[str, DataFrame], refs: list[tuple[str, str, str, str]]) -> DataFrame:
     """``(ref, missing_id)``: for each reference (its position in ``refs``), the distinct
-    non-null child values with no parent row. All references run as one checkpointed job."""
+    non-null child values with no parent row. All references run as one job, whose result is written."""
     frames = []
     for i, (child, column, parent, parent_column) in enumerate(refs):
         used = tables[child].select(F.col(column).alias("missing_id")).filter(F.col("missing_id").isNotNull()).distinct()
         keys = tables[parent].select(F.col(parent_column).alias("missing_id"))
         frames.append(used.join(keys, "missing_id", "left_anti").select(F.lit(i).alias("ref"), "missing_id"))
-    checkpoint_root(frames[0].sparkSession)
-    return _union(frames).checkpoint()
+    return materialize(_union(frames), run_folder(frames[0].sparkSession, "missing_references"))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -175,7 +172,6 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
             if i not in counts:
                 continue
             side = missing.filter(F.col("ref") == i).select("missing_id")
-            side = F.broadcast(side) if counts[i] <= BROADCAST_MISSING_ROWS else side
             rows = tables[child].select(id_text(key_column(child)).alias("row_key"), F.col(column).alias("missing_id"))
             frames.append(
                 rows.join(side, "missing_id", "left_semi")

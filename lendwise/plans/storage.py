@@ -102,8 +102,9 @@ def table_roundtrip(spark: SparkSession, folder: str, tables=ALL_TABLES) -> Data
     results = []
     for table in tables:
         source = read_table(spark, folder, table)
-        source.write.mode("overwrite").saveAsTable(catalog_name(table))
-        back = spark.table(catalog_name(table))
+        copy = f"{catalog_name(table)}_roundtrip"  # the loaded table of this name stays as it is
+        source.write.mode("overwrite").saveAsTable(copy)
+        back = spark.table(copy)
         written, written_sum = _checksums(source)
         read, read_sum = _checksums(back)
         same_schema = [(f.name, f.dataType) for f in source.schema] == [(f.name, f.dataType) for f in back.schema]
@@ -149,6 +150,8 @@ def verify_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     return spark.createDataFrame(results, "table_name string, row_count bigint, ok boolean")
 
 
+# Year, month and day; a cast alone would also take a bare year or ignore what follows the day.
+DATE_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}$"
 LOAN_TEXT_COLUMNS = ["loan_id", "member_id", "item_id", "loan_start", "loan_due", "loan_end", "overdue_fee"]
 
 
@@ -158,7 +161,7 @@ def _coerce(c: str, dtype: T.DataType):
     text = F.col(c)
     blank = F.trim(text) == ""
     if isinstance(dtype, T.DateType):
-        value = F.when(blank, F.lit(None).cast("date")).otherwise(F.trim(text).try_cast("date"))
+        value = F.when(blank, F.lit(None).cast("date")).when(F.trim(text).rlike(DATE_TEXT), F.trim(text).try_cast("date"))
     elif isinstance(dtype, T.DecimalType):
         value = F.when(blank, F.lit(0).cast(MONEY)).otherwise(F.trim(text).try_cast(MONEY))
     else:

@@ -72,7 +72,9 @@ class ChangeLog:
         """All logged winners (optionally only of earlier batches)."""
         try:
             logged = self.spark.read.schema(self.schema).parquet(self.root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             logged = self.spark.createDataFrame([], self.schema)
         if before_batch is not None:
             logged = logged.filter(F.col("batch") < before_batch)

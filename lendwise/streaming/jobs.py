@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.clock import DEFAULT_AS_OF
 from lendwise.functions.money import DEFAULT_RATE, money, recalculated_fee
-from lendwise.operators.dedup import distinct_changes, distinct_loans
+from lendwise.operators.dedup import distinct_changes
 from lendwise.operators.merge import merge_changes
 from lendwise.plans.ledger import account_values, fee_totals, payment_totals
 from lendwise.schema import LOAN_VALUE_COLUMNS, PAYMENT_VALUE_COLUMNS, SCHEMAS
@@ -81,6 +81,17 @@ def _write(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
+def _item_status(items: DataFrame, log: ChangeLog, touched: DataFrame) -> DataFrame:
+    """Current status of the ``touched`` items: available if a loan of theirs was returned
+    and not reopened since, else as stored. All logged changes count, however they were batched."""
+    loans = log.entries().join(touched, "item_id", "left_semi").select("loan_id").distinct()
+    returned = log.winners(loans).filter((F.col("op") == "update") & F.col("loan_end").isNotNull())
+    released = returned.select("item_id", F.lit("Available").alias("released")).distinct()
+    return items.join(touched, "item_id", "left_semi").join(released, "item_id", "left").select(
+        "item_id", F.coalesce("released", "current_status").alias("current_status")
+    )
+
+
 def stream_loan_changes(
     spark: SparkSession,
     loans: DataFrame,
@@ -97,11 +108,11 @@ def stream_loan_changes(
     refreshing the fine totals of touched members, batch by batch.
 
     Per batch it writes, under ``out``: the touched loans with their fees
-    (``loans/``), items released by returns (``item_status/``) and the refreshed
+    (``loans/``), the status of their items (``item_status/``) and the refreshed
     totals of touched members' accounts (``fine_totals/``). Returns the merged loans
     with fees once the available feed is consumed.
     """
-    base = distinct_loans(loans)
+    base = loans
     log = loan_log(spark, f"{out}/log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -109,11 +120,7 @@ def stream_loan_changes(
         before = state_of(base, log, touched, before_batch=batch_id)
         after = state_of(base, log, touched)
         _write(_with_fee(after, rate).select(*LOAN_COLUMNS), f"{out}/loans", batch_id)
-        returned = log.winners(touched).filter((F.col("op") == "update") & F.col("loan_end").isNotNull())
-        released = items.join(returned.select("item_id"), "item_id", "left_semi").select(
-            "item_id", F.lit("Available").alias("current_status")
-        )
-        _write(released, f"{out}/item_status", batch_id)
+        _write(_item_status(items, log, _ids(before, after, column="item_id")), f"{out}/item_status", batch_id)
         members = _ids(before, after, column="member_id")
         totals = fee_totals(_with_fee(rows_with(base, log, "member_id", members), rate), as_of)
         refreshed = fine.join(members, "member_id", "left_semi").select("fine_id", "member_id").join(
@@ -239,7 +246,9 @@ def stream_daily_checkouts(
     run_to_end(deltas, handle, checkpoint or f"{out}/checkpoint")
     try:
         daily = spark.read.schema(f"{daily_schema}, batch long").parquet(daily_root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], daily_schema)
     latest = daily.filter(F.col("batch") == daily.agg(F.max("batch")).scalar())
     return latest.select("loan_start", "new_loans")
@@ -261,7 +270,7 @@ def stream_item_availability(
     """Keep item availability current: an item is out while any of its merged loans
     is open. Per batch the items of touched loans (before and after) are recounted
     and written (``item_open/``). Returns every catalogue item."""
-    base = distinct_loans(loans)
+    base = loans
     log = loan_log(spark, f"{out}/log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -311,7 +320,7 @@ def stream_member_balances(
     """Keep every member's fees, payments and balance current from both feeds in one
     streaming query (the two file sources are unioned, so one checkpoint covers both).
     Per batch the balances of touched members are written (``balances/``)."""
-    base_loans = distinct_loans(loans)
+    base_loans = loans
     loans_log = loan_log(spark, f"{out}/loan_log")
     pay_log = payment_log(spark, f"{out}/payment_log")
     loan_cols = SCHEMAS["loan_changes"].fieldNames()

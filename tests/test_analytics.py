@@ -124,3 +124,14 @@ def test_overdue_aging_bucket_edges(spark):
         ("DVD", "over 365 days"): (1, due(366), Decimal(732)),
         (None, "8-30 days"): (1, due(30), Decimal(60)),
     }
+
+
+def test_borrower_estimates_hold_for_groups_of_any_size(spark):
+    sizes = {1: 10, 2: 900, 3: 1100, 4: 100_000}
+    loans = spark.range(100_000).selectExpr("id AS member_id", "explode(sequence(1, 4)) AS item_id", "DATE'2024-05-02' AS loan_start")
+    loans = loans.filter("member_id < element_at(array(10, 900, 1100, 100000), item_id)")
+    items = spark.createDataFrame([(i, i) for i in sizes], "item_id int, type_id int")
+    types = spark.createDataFrame([(i, str(i)) for i in sizes], "type_id int, item_type string")
+    for row in a.approx_distinct_borrowers(loans, items, types).collect():
+        size = sizes[int(row.item_type)]
+        assert abs(row.borrowers_estimate - size) <= (0.05 * size if size > 10_000 else 0)

@@ -153,3 +153,19 @@ def test_fee_waiver_grace_boundary(spark):
     assert [(r.member_id, r.late_within_grace, r.total_fine, r.outstanding_debt) for r in rows] == [
         (101, 1, Decimal(30), Decimal(30))
     ]
+
+
+def test_fee_waiver_judges_lateness_by_the_return_date(spark):
+    from lendwise.plans import analytics
+
+    start = D(2024, 1, 20)
+    loans = _loans(
+        spark,
+        [
+            (1, 1, start, D(2024, 1, 10), start, "5"),  # member 101: ended on its start date, ten days late
+            (2, 1, start, D(2024, 1, 30), start, "5"),  # member 102: a stored fee, but not late
+        ],
+    )
+    none = spark.createDataFrame([], SCHEMAS["payment"])
+    rows = analytics.fee_waiver_candidates(loans, none, "2024-06-01", Decimal(10), grace_days=3).collect()
+    assert [(r.member_id, r.late_within_grace, r.total_fine) for r in rows] == [(102, 0, Decimal(5))]

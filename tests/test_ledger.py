@@ -36,51 +36,39 @@ def _d(s):
 
 
 def _example(spark):
-    """A small made-up library: nine loans of five members, three accounts, three payments."""
+    """A made-up library: seven loans of four members, one of them stored twice, three accounts, three payments."""
     loans = [
-        (1, 4, 6, "2023-04-05", "2023-04-14", "2023-04-18", "0"),
-        (2, 4, 7, "2023-02-10", "2023-02-20", "2023-02-20", "0"),
-        (3, 5, 9, "2022-11-04", "2022-11-14", "2022-11-11", "0"),
-        (4, 1, 6, "2023-01-01", "2023-01-11", "2023-01-10", "0"),
-        (5, 6, 2, "2023-02-01", "2023-02-10", "2023-02-20", "1"),
-        (6, 3, 8, "2022-11-04", "2022-11-14", "2022-11-19", "0.5"),
-        (7, 1, 3, "2023-01-01", "2023-01-11", "2023-01-18", "0.7"),
-        (8, 3, 6, "2023-04-10", "2024-04-20", None, "0"),
-        (9, 5, 7, "2023-04-09", "2023-02-19", None, "0"),
+        (21, 11, 5, "2024-03-01", "2024-03-15", "2024-03-19", "0"),  # four days late
+        (22, 11, 6, "2024-03-02", "2024-03-16", "2024-03-10", "0"),  # early
+        (23, 12, 7, "2024-01-05", "2024-01-19", "2024-01-26", "3"),  # seven days late, stale fee
+        (23, 12, 7, "2024-01-05", "2024-01-19", "2024-01-26", "3"),
+        (24, 12, 8, "2024-02-01", "2024-01-20", "2024-02-01", "2.5"),  # ended on its start date: the stored fee stands
+        (25, 13, 5, "2024-06-20", "2024-07-04", None, "0"),  # still out
+        (26, 13, 9, "2024-05-01", "2024-05-15", "2024-08-20", "1"),  # returned after the ledger's day
+        (27, 14, 9, "2024-04-01", "2024-04-15", "2024-04-20", "0"),  # no account
     ]
-    loans_df = spark.createDataFrame(
-        [(a, b, c, _d(s), _d(d), _d(e) if e else None, Decimal(f)) for a, b, c, s, d, e, f in loans]
-        + [(7, 1, 3, _d("2023-01-01"), _d("2023-01-11"), _d("2023-01-18"), Decimal("0.7"))],
-        SCHEMAS["loans"],
-    )
-    fine = spark.createDataFrame(
-        [(1, 6, Decimal(0), Decimal(0), Decimal(0)), (2, 1, Decimal(0), Decimal(0), Decimal(0)), (3, 3, Decimal(5), Decimal(0), Decimal(1))],
-        SCHEMAS["fine_account"],
-    )
-    pay = spark.createDataFrame(
-        [
-            (1, 6, _d("2023-03-01"), "10:00:00", Decimal("0.5"), "Card"),
-            (2, 1, _d("2023-03-02"), None, Decimal("27"), "Cash"),
-            (3, 3, _d("2023-03-03"), "9:05:00", Decimal("48"), "Card"),
-        ],
-        SCHEMAS["payment"],
-    )
-    return loans_df, pay, fine
-
-
-def test_worked_example_rate_ten(spark):
-    loans, pay, fine = _example(spark)
-    rows = {r.member_id: r for r in lg.fine_ledger(loans, pay, fine, "2023-05-01", 10).collect()}
-    assert (rows[6].total_fine, rows[6].amount_paid, rows[6].outstanding_debt) == (Decimal("100"), Decimal("0.5"), Decimal("99.5"))
-    assert (rows[1].total_fine, rows[1].amount_paid, rows[1].outstanding_debt) == (Decimal("70"), Decimal("27"), Decimal("43"))
-    assert (rows[3].total_fine, rows[3].amount_paid, rows[3].outstanding_debt) == (Decimal("50"), Decimal("48"), Decimal("2"))
-
-
-def test_worked_example_small_rate(spark):
-    loans, pay, fine = _example(spark)
-    rows = {r.member_id: r for r in lg.fine_ledger(loans, pay, fine, "2023-05-01", "0.10").collect()}
-    assert rows[1].outstanding_debt == Decimal("-26.3")
-    assert rows[3].outstanding_debt == Decimal("-47.5")
+    rows = [(a, b, c, _d(s), _d(d), _d(e) if e else None, Decimal(f)) for a, b, c, s, d, e, f in loans]
+    nothing = (Decimal(0),) * 3
+    fine = spark.createDataFrame([(1, 11, *nothing), (2, 12, *nothing), (3, 13, *nothing)], SCHEMAS["fine_account"])
+    payments = [
+        (1, 11, _d("2024-04-01"), "10:00:00", Decimal(15), "Card"),
+        (2, 12, _d("2024-04-02"), None, Decimal("72.5"), "Cash"),
+        (3, 13, _d("2024-04-03"), "9:05:00", Decimal(1), "Card"),
+    ]
+    return spark.createDataFrame(rows, SCHEMAS["loans"]), spark.createDataFrame(payments, SCHEMAS["payment"]), fine
+
+
+@pytest.mark.parametrize(
+    "rate,expected",
+    [
+        (10, {11: ("40", "15", "25"), 12: ("72.5", "72.5", "0"), 13: ("0", "1", "-1")}),
+        ("0.10", {11: ("0.4", "15", "-14.6"), 12: ("3.2", "72.5", "-69.3"), 13: ("0", "1", "-1")}),
+    ],
+)
+def test_worked_example(spark, rate, expected):
+    rows = lg.fine_ledger(*_example(spark), "2024-07-01", rate).collect()
+    found = {r.member_id: (r.total_fine, r.amount_paid, r.outstanding_debt) for r in rows}
+    assert found == {m: tuple(map(Decimal, amounts)) for m, amounts in expected.items()}
 
 
 def test_ledger_laws(spark, tiny):

@@ -125,3 +125,32 @@ def test_update_rules(spark):
     assert rows[2].first_name == "Bo"
     assert addr.first().address1 == "3 Road"
     assert [r.request_id for r in rejects.collect()] == [3]
+
+
+def test_updates_without_a_member_id_are_rejected(spark, odd):
+    t = Tables(spark, odd)
+    asked = t.desk_requests.filter("request_kind = 'update' AND member_id IS NULL").select("request_id").distinct()
+    rejects = mt.update_members(t.desk_requests, t.members, t.member_address)[3].filter("member_id IS NULL")
+    assert asked.count() > 0
+    assert {(r.request_id, r.reason) for r in rejects.collect()} == {(r.request_id, "no member id") for r in asked.collect()}
+
+
+def test_desk_run_answers_every_request_and_writes_its_tables(spark, odd, tmp_path):
+    t, out = Tables(spark, odd), str(tmp_path / "run")
+    outcomes = {r.request_id: r for r in mt.process_desk_requests(spark, odd, out=out).collect()}
+    requests = {r.request_id: r for r in t.desk_requests.collect()}
+    assert set(outcomes) == set(requests)
+    for i, r in requests.items():
+        if r.request_kind == "update" and r.member_id is None:
+            assert (outcomes[i].outcome, outcomes[i].reason) == ("rejected", "no member id")
+
+    written = {name: spark.read.parquet(f"{out}/{name}") for name in ("members", "member_address", "member_exit", "catalogue_item")}
+    members = {r.member_id: r for r in written["members"].collect()}
+    for i, r in outcomes.items():
+        if r.request_kind == "register" and r.outcome == "accepted":
+            assert members[r.member_id].user_name == requests[i].user_name
+            assert requests[i].salt is None or members[r.member_id].salt == requests[i].salt
+        if r.outcome == "archived":
+            assert r.member_id not in members or r.request_kind != "exit"
+    added = sum(r.request_kind == "register" and r.outcome == "accepted" for r in outcomes.values())
+    assert written["member_address"].count() == t.member_address.count() + added

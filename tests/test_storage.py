@@ -75,3 +75,21 @@ def test_load_rows_blank_rules_and_rejects(spark):
     assert rows[0] == (1, 2, 3, dt.date(2023, 4, 5), dt.date(2023, 4, 19), None, Decimal("0.0000"))
     assert rows[1].loan_end == dt.date(2023, 4, 20) and rows[1].overdue_fee == Decimal("10.5000")
     assert sorted(r.reason for r in rejects.collect()) == ["cannot coerce loan_id", "cannot coerce loan_start"]
+
+
+def test_load_rows_takes_whole_dates_only(spark):
+    starts = ["2023-04-05", " 2023-4-5 ", "2023-04-05 rubbish", "2023", "2023-04"]
+    text = spark.createDataFrame(
+        [(str(i), "2", "3", s, "2023-04-19", "", "") for i, s in enumerate(starts)],
+        ", ".join(f"{c} string" for c in st.LOAN_TEXT_COLUMNS),
+    )
+    loaded, rejects = st.load_rows(text)
+    assert {r.loan_id: r.loan_start for r in loaded.collect()} == {0: dt.date(2023, 4, 5), 1: dt.date(2023, 4, 5)}
+    assert rejects.count() == 3
+
+
+def test_roundtrip_leaves_loaded_tables_alone(spark, tiny):
+    st.load_lending_tables(spark, tiny).collect()
+    loaded = spark.table(st.catalog_name("loans")).count()
+    st.table_roundtrip(spark, tiny, ["loans"])
+    assert spark.table(st.catalog_name("loans")).count() == loaded

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwise.plans import reference_sql
+from lendwise.schema import SCHEMAS
 from lendwise.sources.tables import Tables, table_path
 from lendwise.streaming import jobs
 from tests.oracle import assert_same, duck, spark_rows
@@ -129,3 +130,24 @@ def test_member_balances_two_feeds_split(spark, tiny):
     t = Tables(spark, tiny)
     result = jobs.stream_member_balances(spark, t.loans, t.payment, loan_dir, pay_dir, f"{scratch}/out", max_files_per_trigger=1)
     assert_same(result, duck(tiny), reference_sql("stream_member_balances"))
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_item_status_does_not_depend_on_the_batches(spark, tiny, tmp_path, batches):
+    """A made-up loan is returned and then reopened; its item keeps the stored status."""
+    t = Tables(spark, tiny)
+    loan = t.loans.filter("loan_end IS NOT NULL").join(t.catalogue_item.filter("current_status = 'Loan'"), "item_id", "left_semi").limit(1)
+    change = loan.withColumns({"op": F.lit("update"), "changed_at": F.current_timestamp(), "ingested_at": F.current_timestamp()})
+    returned = change.withColumn("seq", F.lit(1).cast("long"))
+    reopened = change.withColumns({"seq": F.lit(2).cast("long"), "loan_end": F.lit(None).cast("date")})
+    columns, feed = SCHEMAS["loan_changes"].fieldNames(), str(tmp_path / "feed")
+    if batches == 1:
+        returned.unionByName(reopened).select(*columns).coalesce(1).write.parquet(feed)
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for part in [returned, reopened][: 2 if batches == 2 else 0]:
+        part.select(*columns).coalesce(1).write.mode("append").parquet(feed)
+        jobs.stream_loan_changes(spark, t.loans, t.catalogue_item, t.fine_account, feed, out, checkpoint)
+    if batches == 1:
+        jobs.stream_loan_changes(spark, t.loans, t.catalogue_item, t.fine_account, feed, out, checkpoint)
+    statuses = spark.read.parquet(f"{out}/item_status").orderBy(F.col("batch").desc()).collect()
+    assert len(statuses) == batches and statuses[0].current_status == "Loan"
