@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from lendwise.llm.corpus import read_corpus
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
 TEXTS_AT_ONCE = 500
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -70,7 +70,10 @@ class BpeCodec:
         vocabulary, ending = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.strings = {i: t for t, i in (vocabulary | self.special).items()}
+        self.strings = [""] * (1 + max((vocabulary | self.special).values()))
+        for token, i in (vocabulary | self.special).items():
+            self.strings[i] = token
+        self.numbers = [str(i) for i in range(len(self.strings))]
         library = Tokenizer.from_str(definition)
         self.clean, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -225,7 +228,7 @@ def bpe_report(spark: SparkSession, folder: str, path: str | None = None) -> Dat
         codec = _codec(sent.value)
         rows = []
         for ids in codec.encode_each(texts):
-            written = " ".join(map(str, ids)), codec.decode(ids)
+            written = " ".join(map(codec.numbers.__getitem__, ids)), codec.decode(ids)
             rows.append((len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in written)))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
