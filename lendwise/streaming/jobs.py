@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.clock import DEFAULT_AS_OF
 from lendwise.functions.money import DEFAULT_RATE, money, recalculated_fee
-from lendwise.operators.dedup import distinct_changes
 from lendwise.operators.merge import merge_changes
 from lendwise.plans.ledger import account_values, fee_totals, payment_totals
 from lendwise.schema import LOAN_VALUE_COLUMNS, PAYMENT_VALUE_COLUMNS, SCHEMAS
