@@ -63,8 +63,3 @@ def date_within(c: str | Column, as_of, days: int) -> Column:
     upper = (ts + dt.timedelta(days=days)).date()
     c = F.col(c) if isinstance(c, str) else c
     return c.between(F.lit(lower), F.lit(upper))
-
-
-def as_of_literal(as_of) -> Column:
-    """``as_of`` as a timestamp-without-time-zone literal."""
-    return F.lit(parse_as_of(as_of).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

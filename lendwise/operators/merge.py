@@ -1,11 +1,10 @@
 """Upserting a change feed into a table: for each key, the change with the highest
 ``seq`` wins and replaces every value column, nulls included.
 
-The merge is one aggregation: stored rows and changes are unioned, stored rows
-ranked below any change, and ``max(struct(rank, seq, values...))`` picks the winner
-per key. That needs a single shuffle on the key, is partial on the map side, does not
-depend on row order or on replays (a replay is an equal struct), and merging the
-same feed twice changes nothing.
+The feed, which is small next to the table, is reduced to its winners by one aggregation
+that is partial on the map side and ignores row order and replays (a replay is an equal
+struct). Stored rows with a change are dropped by an anti-join on the key alone, the rest
+pass through, so merging the same feed twice changes nothing.
 """
 
 from __future__ import annotations
@@ -13,63 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BASE_RANK = 0
-CHANGE_RANK = 1
-
-
-def _ranked(df: DataFrame, key: str, values: list[str]) -> DataFrame:
-    op = F.col("op") if "op" in df.columns else F.lit(None).cast("string")
-    return df.select(
-        F.col(key),
-        F.struct(
-            F.lit(CHANGE_RANK).alias("rank"),
-            F.col("seq").cast("long").alias("seq"),
-            *[F.col(v) for v in values],
-            op.alias("op"),
-        ).alias("w"),
-    )
+from lendwise.operators.dedup import one_per_key
 
 
 def latest_changes(changes: DataFrame, key: str, values: list[str]) -> DataFrame:
     """Per key, the winning change: ``key, seq, op, values...``."""
-    ranked = _ranked(changes, key, values)
     return (
-        ranked.groupBy(key)
-        .agg(F.max("w").alias("w"))
-        .select(key, F.col("w.seq").alias("seq"), F.col("w.op").alias("op"), *[F.col(f"w.{v}").alias(v) for v in values])
+        changes.groupBy(key)
+        .agg(F.max(F.struct("seq", "op", *values)).alias("w"))
+        .select(key, *[F.col(f"w.{c}").alias(c) for c in ["seq", "op", *values]])
     )
 
 
-def merge_changes(
-    base: DataFrame, changes: DataFrame, key: str, values: list[str], keep_seq: bool = False
-) -> DataFrame:
+def merge_changes(base: DataFrame, changes: DataFrame, key: str, values: list[str]) -> DataFrame:
     """The table after applying every change of the feed.
 
     Keys without a change keep their stored row (repeats collapse to one); changes
-    for unknown keys add a row. With ``keep_seq`` the result carries ``seq`` of the
-    applied change (null for untouched rows), which lets a later merge of more
-    changes run on the result.
+    for unknown keys add a row.
     """
-    if "seq" in base.columns:
-        stored_seq = F.col("seq").cast("long")
-        stored_rank = F.when(stored_seq.isNotNull(), F.lit(CHANGE_RANK)).otherwise(F.lit(BASE_RANK))
-    else:
-        stored_seq = F.lit(None).cast("long")
-        stored_rank = F.lit(BASE_RANK)
-    stored = base.select(
-        F.col(key),
-        F.struct(
-            stored_rank.alias("rank"),
-            stored_seq.alias("seq"),
-            *[F.col(v) for v in values],
-            F.lit(None).cast("string").alias("op"),
-        ).alias("w"),
-    )
-    changed = _ranked(changes, key, values)
-    merged = (
-        stored.unionByName(changed)
-        .groupBy(key)
-        .agg(F.max("w").alias("w"))
-        .select(key, *[F.col(f"w.{v}").alias(v) for v in values], F.col("w.seq").alias("seq"))
-    )
-    return merged if keep_seq else merged.drop("seq")
+    untouched = base.select(key, *values).join(changes.select(key), key, "left_anti")
+    return one_per_key(untouched, key).unionByName(latest_changes(changes, key, values).select(key, *values))

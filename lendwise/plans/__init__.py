@@ -13,7 +13,3 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """The SQL text stored beside the plans as ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -2,9 +2,7 @@
 of returned loans.
 
 Per key the change with the highest ``seq`` wins, whatever its op or how late it
-arrived; replays (same ``seq``) are exact copies. Everything here is one
-aggregation per key over the union of stored rows and changes, so it costs one
-shuffle on the key and is independent of row order.
+arrived; replays (same ``seq``) are exact copies. Nothing here depends on row order.
 """
 
 from __future__ import annotations
@@ -12,22 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.operators.dedup import distinct_changes
 from lendwise.operators.merge import latest_changes, merge_changes
 from lendwise.schema import LOAN_VALUE_COLUMNS, PAYMENT_VALUE_COLUMNS, SCHEMAS
-from lendwise.sources.tables import Tables
-from lendwise.sources.workspace import materialize, run_folder
+from lendwise.sources.tables import Tables, write_table
+from lendwise.sources.workspace import run_folder
 
 
 def merge_loan_changes(loans: DataFrame, loan_changes: DataFrame) -> DataFrame:
     """Loans after upserting the whole feed: one row per loan id in either table."""
-    merged = merge_changes(loans, distinct_changes(loan_changes), "loan_id", LOAN_VALUE_COLUMNS)
+    merged = merge_changes(loans, loan_changes, "loan_id", LOAN_VALUE_COLUMNS)
     return merged.select(*SCHEMAS["loans"].fieldNames())
 
 
 def merge_payment_changes(payment: DataFrame, payment_changes: DataFrame) -> DataFrame:
     """Payments after upserting the whole feed: one row per payment id in either table."""
-    merged = merge_changes(payment, distinct_changes(payment_changes), "payment_id", PAYMENT_VALUE_COLUMNS)
+    merged = merge_changes(payment, payment_changes, "payment_id", PAYMENT_VALUE_COLUMNS)
     return merged.select(*SCHEMAS["payment"].fieldNames())
 
 
@@ -36,7 +33,8 @@ def change_set(loans: DataFrame, loan_changes: DataFrame) -> DataFrame:
     values after, and the names of the value columns whose value actually changed
     (null-safe, in table column order)."""
     values = LOAN_VALUE_COLUMNS
-    stored = loans.select("loan_id", F.struct(*values).alias("before"), F.lit(None).alias("after"))
+    touched = loans.join(loan_changes.select("loan_id"), "loan_id", "left_semi")
+    stored = touched.select("loan_id", F.struct(*values).alias("before"), F.lit(None).alias("after"))
     changed = loan_changes.select(
         "loan_id",
         F.lit(None).alias("before"),
@@ -44,7 +42,6 @@ def change_set(loans: DataFrame, loan_changes: DataFrame) -> DataFrame:
     )
     both = stored.unionByName(changed, allowMissingColumns=False)
     per_loan = both.groupBy("loan_id").agg(F.max("before").alias("before"), F.max("after").alias("win"))
-    per_loan = per_loan.filter(F.col("win").isNotNull())
     after = F.struct(*[F.col(f"win.{v}").alias(v) for v in values])
     diff = F.array_compact(
         F.array(*[F.when(~F.col(f"before.{v}").eqNullSafe(F.col(f"win.{v}")), F.lit(v)) for v in values])
@@ -83,14 +80,14 @@ def run_merge_loan_changes(spark: SparkSession, folder: str, out: str | None = N
     """Writes the merged loans table and returns it."""
     t = Tables(spark, folder)
     out = out or run_folder(spark, "merge_loan_changes")
-    return materialize(merge_loan_changes(t.loans, t.loan_changes), f"{out}/loans")
+    return write_table(merge_loan_changes(t.loans, t.loan_changes), out, "loans")
 
 
 def run_merge_payment_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Writes the merged payment table and returns it."""
     t = Tables(spark, folder)
     out = out or run_folder(spark, "merge_payment_changes")
-    return materialize(merge_payment_changes(t.payment, t.payment_changes), f"{out}/payment")
+    return write_table(merge_payment_changes(t.payment, t.payment_changes), out, "payment")
 
 
 def run_change_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,5 +99,5 @@ def run_release_returned_items(spark: SparkSession, folder: str, out: str | None
     """Writes the updated catalogue and returns item id, title and status."""
     t = Tables(spark, folder)
     out = out or run_folder(spark, "release_returned_items")
-    updated = materialize(release_returned_items(t.catalogue_item, t.loan_changes), f"{out}/catalogue_item")
+    updated = write_table(release_returned_items(t.catalogue_item, t.loan_changes), out, "catalogue_item")
     return updated.select("item_id", "title", "current_status")

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.clock import DEFAULT_AS_OF, date_before
 from lendwise.functions.money import DEFAULT_RATE, money, recalculated_fee, sum_money
-from lendwise.operators.dedup import distinct_changes, distinct_loans
+from lendwise.operators.dedup import distinct_loans
 from lendwise.operators.ids import assign_ids, max_id
-from lendwise.operators.merge import latest_changes, merge_changes
+from lendwise.operators.merge import latest_changes
 from lendwise.operators.ranking import top_k
-from lendwise.schema import LOAN_VALUE_COLUMNS, PAYMENT_VALUE_COLUMNS
-from lendwise.sources.tables import Tables
+from lendwise.plans.changes import merge_loan_changes, merge_payment_changes
+from lendwise.sources.tables import Tables, write_table
 from lendwise.sources.workspace import materialize, run_folder
 
 ACCOUNT_COLUMNS = ["fine_id", "member_id", "total_fine", "amount_paid", "outstanding_debt"]
@@ -144,11 +144,13 @@ def touched_members(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def refresh_accounts(fine, merged_loans, merged_payment, touched, as_of=DEFAULT_AS_OF, rate=DEFAULT_RATE) -> DataFrame:
-    """Accounts of ``touched`` members get fresh ledger values; others keep theirs."""
+    """Accounts of ``touched`` members get fresh ledger values; others keep theirs.
+    ``merged_loans`` must hold one row per loan id."""
     loans_t = merged_loans.join(touched, "member_id", "left_semi")
     pay_t = merged_payment.join(touched, "member_id", "left_semi")
     fine_t = fine.join(touched, "member_id", "left_semi")
-    fresh = fine_ledger(loans_t, pay_t, fine_t, as_of, rate).select(
+    priced = loans_t.withColumn("overdue_fee", recalculated_fee(rate))
+    fresh = ledger_from_priced(priced, pay_t, fine_t, as_of).select(
         "fine_id",
         F.col("total_fine").alias("new_total"),
         F.col("amount_paid").alias("new_paid"),
@@ -165,14 +167,6 @@ def refresh_accounts(fine, merged_loans, merged_payment, touched, as_of=DEFAULT_
     )
 
 
-def merged_loans(loans, loan_changes) -> DataFrame:
-    return merge_changes(loans, distinct_changes(loan_changes), "loan_id", LOAN_VALUE_COLUMNS)
-
-
-def merged_payments(payment, payment_changes) -> DataFrame:
-    return merge_changes(payment, distinct_changes(payment_changes), "payment_id", PAYMENT_VALUE_COLUMNS)
-
-
 def run_fine_ledger(
     spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, rate=DEFAULT_RATE, out: str | None = None
 ) -> DataFrame:
@@ -180,9 +174,9 @@ def run_fine_ledger(
     computed from the written loans, and returns the accounts."""
     t = Tables(spark, folder)
     out = out or run_folder(spark, "fine_ledger")
-    loans = materialize(priced_loans(t.loans, rate), f"{out}/loans")
+    loans = write_table(priced_loans(t.loans, rate), out, "loans")
     accounts = ledger_from_priced(loans, t.payment, t.fine_account, as_of)
-    return materialize(accounts, f"{out}/fine_account")
+    return write_table(accounts, out, "fine_account")
 
 
 def run_total_fines(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -212,7 +206,7 @@ def run_open_missing_accounts(
     start = max_id((fine, "fine_id"))
     new = assign_ids(missing_accounts(t.members, fine, t.loans, t.payment, as_of, rate), "member_id", "fine_id", start, out)
     new = materialize(new.select(*ACCOUNT_COLUMNS), f"{out}/new_accounts")
-    fine.select(*ACCOUNT_COLUMNS).unionByName(new).write.mode("overwrite").parquet(f"{out}/fine_account")
+    write_table(fine.select(*ACCOUNT_COLUMNS).unionByName(new), out, "fine_account")
     return new
 
 
@@ -228,10 +222,10 @@ def run_incremental_fine_refresh(
     refresh only the accounts of members the winning changes touch (before and after)."""
     t = Tables(spark, folder)
     out = out or run_folder(spark, "incremental_fine_refresh")
-    loans_m = materialize(merged_loans(t.loans, t.loan_changes), f"{out}/loans")
-    pay_m = materialize(merged_payments(t.payment, t.payment_changes), f"{out}/payment")
-    touched = touched_members(distinct_loans(t.loans), t.loan_changes, "loan_id").unionByName(
+    loans_m = write_table(merge_loan_changes(t.loans, t.loan_changes), out, "loans")
+    pay_m = write_table(merge_payment_changes(t.payment, t.payment_changes), out, "payment")
+    touched = touched_members(t.loans, t.loan_changes, "loan_id").unionByName(
         touched_members(t.payment, t.payment_changes, "payment_id")
     ).distinct()
     accounts = refresh_accounts(t.fine_account, loans_m, pay_m, touched, as_of, rate)
-    return materialize(accounts, f"{out}/fine_account")
+    return write_table(accounts, out, "fine_account")

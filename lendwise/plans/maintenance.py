@@ -6,9 +6,8 @@ tables to a fresh run folder and never overwrite a path they read.
 
 Deletion is restricted: a member still referred to by a loan, an item, a fine
 account or a payment, and an item still referred to by a loan, stays and is
-reported as blocked. Reference tables are reduced to their distinct referring ids
-before they are joined with the requests, so a hot member costs one partial row
-per task rather than all its loans.
+reported as blocked. Reference tables are first filtered by the requested ids, so only
+the rows of a few members or items are shuffled.
 
 Registrations are accepted in request order: a request is rejected when its user
 name or email collides with a current or archived member, or with an earlier
@@ -33,7 +32,7 @@ from lendwise.functions.text import email_shape_ok, folded, too_long
 from lendwise.operators.dedup import one_per_key
 from lendwise.operators.ids import assign_ids, max_id
 from lendwise.schema import SCHEMAS
-from lendwise.sources.tables import Tables
+from lendwise.sources.tables import Tables, read_table_if_any, write_table
 from lendwise.sources.workspace import materialize, run_folder
 
 MEMBER_COLUMNS = SCHEMAS["members"].fieldNames()
@@ -56,9 +55,13 @@ def requested_ids(desk_requests: DataFrame, kind: str, key: str) -> DataFrame:
     return desk_requests.filter((F.col("request_kind") == kind) & F.col(key).isNotNull()).select(key).distinct()
 
 
-def referring_ids(tables: list[tuple[DataFrame, str]], key: str) -> DataFrame:
-    """Distinct non-null ids referred to by any of the (table, column) pairs."""
-    frames = [df.select(F.col(c).alias(key)).filter(F.col(key).isNotNull()).distinct() for df, c in tables]
+def referred_ids(requested: DataFrame, tables: list[tuple[DataFrame, str]]) -> DataFrame:
+    """The ``requested`` ids (one column) that any of the (table, column) pairs refers to.
+
+    The tables meet the few requested ids first, so only matching rows are shuffled.
+    """
+    key = requested.columns[0]
+    frames = [df.select(F.col(c).alias(key)).join(requested, key, "left_semi").distinct() for df, c in tables]
     return _union(frames).distinct()
 
 
@@ -66,51 +69,45 @@ def member_references(loans, items, fine, payment) -> list[tuple[str, DataFrame,
     return [("loans", loans, "member_id"), ("catalogue_item", items, "member_id"), ("fine_account", fine, "member_id"), ("payment", payment, "member_id")]
 
 
-def archive_members(members, member_exit, requested, referring, as_of=DEFAULT_AS_OF):
-    """Split requested current members into archived and blocked.
+def removal_outcomes(requested: DataFrame, tables: list[tuple[DataFrame, str]], day_column: str, as_of) -> DataFrame:
+    """Per requested id: 'blocked' if a table refers to it, else 'archived' with the day."""
+    key = requested.columns[0]
+    blocked = referred_ids(requested, tables).withColumn("blocked", F.lit(True))
+    free = F.col("blocked").isNull()
+    return requested.join(blocked, key, "left").select(
+        key,
+        F.when(free, F.lit("archived")).otherwise(F.lit("blocked")).alias("outcome"),
+        F.when(free, F.lit(as_of_date(as_of))).alias(day_column),
+    )
 
-    Returns ``(outcomes, members_after, member_exit_after)``; outcomes has one row per
-    requested current member: member_id, outcome, end_date (null when blocked).
-    """
-    day = F.lit(as_of_date(as_of))
-    current = members.join(requested, "member_id", "left_semi")
-    blocked = current.join(referring, "member_id", "left_semi")
-    archived = current.join(referring, "member_id", "left_anti")
-    outcomes = archived.select("member_id", F.lit("archived").alias("outcome"), day.alias("end_date")).unionByName(
-        blocked.select("member_id", F.lit("blocked").alias("outcome"), F.lit(None).cast("date").alias("end_date"))
-    ).distinct()
-    members_after = members.join(archived.select("member_id"), "member_id", "left_anti")
-    exit_rows = archived.withColumn("end_date", day).select(*EXIT_COLUMNS)
-    return outcomes, members_after, member_exit.select(*EXIT_COLUMNS).unionByName(exit_rows)
 
+def archive_exited_members(desk_requests, members, member_exit, loans, items, fine, payment, scratch: str, as_of=DEFAULT_AS_OF):
+    """Split the current members who asked to leave into archived and blocked.
 
-def archive_exited_members(desk_requests, members, member_exit, loans, items, fine, payment, as_of=DEFAULT_AS_OF):
-    requested = requested_ids(desk_requests, "exit", "member_id")
-    refs = referring_ids([(df, c) for _, df, c in member_references(loans, items, fine, payment)], "member_id")
-    return archive_members(members, member_exit, requested, refs, as_of)
+    Returns ``(outcomes, members_after, member_exit_after)``; outcomes has one row per
+    requested current member: member_id, outcome, end_date (null when blocked). It is
+    written to ``scratch``, so the large tables are read once.
+    """
+    requested = requested_ids(desk_requests, "exit", "member_id").join(members, "member_id", "left_semi")
+    requested = materialize(requested, f"{scratch}/requested_exits")
+    references = [(df, c) for _, df, c in member_references(loans, items, fine, payment)]
+    outcomes = materialize(removal_outcomes(requested, references, "end_date", as_of), f"{scratch}/exits")
+    leaving = outcomes.filter(F.col("outcome") == "archived").select("member_id", "end_date")
+    exit_rows = members.join(leaving, "member_id").select(*EXIT_COLUMNS)
+    return outcomes, members.join(leaving, "member_id", "left_anti"), member_exit.select(*EXIT_COLUMNS).unionByName(exit_rows)
 
 
-def archive_items(items, requested, referring, as_of=DEFAULT_AS_OF):
-    """Split requested catalogue items into archived and blocked.
+def archive_removed_items(desk_requests, items, loans, scratch: str, as_of=DEFAULT_AS_OF):
+    """Split the catalogue items to be removed into archived and blocked.
 
-    Returns ``(outcomes, items_after, archived_rows)``.
+    Returns ``(outcomes, items_after, archived_rows)``, outcomes written to ``scratch``.
     """
-    day = F.lit(as_of_date(as_of))
-    existing = items.join(requested, "item_id", "left_semi")
-    blocked = existing.join(referring, "item_id", "left_semi")
-    archived = existing.join(referring, "item_id", "left_anti")
-    outcomes = archived.select("item_id", F.lit("archived").alias("outcome"), day.alias("date_identified")).unionByName(
-        blocked.select("item_id", F.lit("blocked").alias("outcome"), F.lit(None).cast("date").alias("date_identified"))
-    ).distinct()
-    items_after = items.join(archived.select("item_id"), "item_id", "left_anti")
-    archive_rows = archived.withColumn("date_identified", day).select(*ARCHIVE_ITEM_COLUMNS)
-    return outcomes, items_after, archive_rows
-
-
-def archive_removed_items(desk_requests, items, loans, as_of=DEFAULT_AS_OF):
-    requested = requested_ids(desk_requests, "remove_item", "item_id")
-    refs = referring_ids([(loans, "item_id")], "item_id")
-    return archive_items(items, requested, refs, as_of)
+    requested = requested_ids(desk_requests, "remove_item", "item_id").join(items, "item_id", "left_semi")
+    requested = materialize(requested, f"{scratch}/requested_removals")
+    outcomes = materialize(removal_outcomes(requested, [(loans, "item_id")], "date_identified", as_of), f"{scratch}/removals")
+    removed = outcomes.filter(F.col("outcome") == "archived").select("item_id", "date_identified")
+    archived_rows = items.join(removed, "item_id").select(*ARCHIVE_ITEM_COLUMNS)
+    return outcomes, items.join(removed, "item_id", "left_anti"), archived_rows
 
 
 def check_delete_restrict(desk_requests, members, items, loans, fine, payment) -> DataFrame:
@@ -120,15 +117,15 @@ def check_delete_restrict(desk_requests, members, items, loans, fine, payment) -
     req_items = items.select("item_id").join(requested_ids(desk_requests, "remove_item", "item_id"), "item_id", "left_semi").distinct()
     frames = []
     for name, df, c in member_references(loans, items, fine, payment):
-        counts = df.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias("member_id")).agg(F.count(F.lit(1)).alias("references"))
+        asked = df.select(F.col(c).alias("member_id")).join(req_members, "member_id", "left_semi")
         frames.append(
-            counts.join(req_members, "member_id").select(
+            asked.groupBy("member_id").agg(F.count(F.lit(1)).alias("references")).select(
                 F.lit("member").alias("entity"), F.col("member_id").alias("key_id"), F.lit(name).alias("referenced_by"), "references"
             )
         )
-    counts = loans.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.count(F.lit(1)).alias("references"))
+    asked = loans.select("item_id").join(req_items, "item_id", "left_semi")
     frames.append(
-        counts.join(req_items, "item_id").select(
+        asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("references")).select(
             F.lit("item").alias("entity"), F.col("item_id").alias("key_id"), F.lit("loans").alias("referenced_by"), "references"
         )
     )
@@ -178,10 +175,11 @@ def _static_reason(taken_users: DataFrame, taken_emails: DataFrame, reqs: DataFr
     return flagged.withColumn("reason", F.coalesce(*checks))
 
 
-def accept_in_order(candidates: DataFrame, scratch: str) -> DataFrame:
+def accept_in_order(keys: DataFrame, scratch: str) -> DataFrame:
     """Greedy acceptance along ``request_id``: a request is accepted unless an earlier
-    accepted request shares one of its keys (``_keys``). Returns request_id, accepted."""
-    edges = materialize(candidates.select("request_id", F.explode("_keys").alias("key")), f"{scratch}/edges")
+    accepted request shares one of its keys (one row per request_id and key). Returns
+    request_id, accepted."""
+    edges = materialize(keys.select("request_id", "key"), f"{scratch}/edges")
     undecided = edges.select("request_id").distinct()
     decided: list[DataFrame] = []
     round_no = 0
@@ -202,7 +200,7 @@ def accept_in_order(candidates: DataFrame, scratch: str) -> DataFrame:
         undecided = materialize(undecided.join(outcome, "request_id", "left_anti"), f"{scratch}/round-{round_no}/undecided")
         round_no += 1
     if not decided:
-        return candidates.sparkSession.createDataFrame([], "request_id bigint, accepted boolean")
+        return keys.sparkSession.createDataFrame([], "request_id bigint, accepted boolean")
     return _union(decided)
 
 
@@ -232,7 +230,7 @@ def register_members(desk_requests, members, member_exit, addresses, scratch: st
             )
         ),
     )
-    decisions = accept_in_order(valid.select("request_id", "_keys"), f"{scratch}/order")
+    decisions = accept_in_order(valid.select("request_id", F.explode("_keys").alias("key")), f"{scratch}/order")
     accepted = valid.join(decisions.filter("accepted"), "request_id", "left_semi")
     start_after = max_id(
         (members, "member_id"), (member_exit, "member_id"), (addresses, "address_id"), (members, "address_id"), (member_exit, "address_id")
@@ -305,22 +303,21 @@ def run_archive_exited_members(spark: SparkSession, folder: str, as_of=DEFAULT_A
     t = Tables(spark, folder)
     out = out or run_folder(spark, "archive_exited_members")
     outcomes, members_after, exit_after = archive_exited_members(
-        t.desk_requests, t.members, t.member_exit, t.loans, t.catalogue_item, t.fine_account, t.payment, as_of
+        t.desk_requests, t.members, t.member_exit, t.loans, t.catalogue_item, t.fine_account, t.payment, out, as_of
     )
-    outcomes = materialize(outcomes, f"{out}/outcomes")
-    exit_after.write.mode("overwrite").parquet(f"{out}/member_exit")
-    members_after.write.mode("overwrite").parquet(f"{out}/members")
+    write_table(exit_after, out, "member_exit")
+    write_table(members_after, out, "members")
     return outcomes
 
 
 def run_archive_removed_items(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    """Writes the item archive and the remaining catalogue; returns the outcomes."""
+    """Writes the remaining catalogue and the item archive, which extends the one in
+    ``folder`` if there is one; returns the outcomes."""
     t = Tables(spark, folder)
     out = out or run_folder(spark, "archive_removed_items")
-    outcomes, items_after, archive_rows = archive_removed_items(t.desk_requests, t.catalogue_item, t.loans, as_of)
-    outcomes = materialize(outcomes, f"{out}/outcomes")
-    archive_rows.write.mode("overwrite").parquet(f"{out}/lost_removed")
-    items_after.write.mode("overwrite").parquet(f"{out}/catalogue_item")
+    outcomes, items_after, archived_rows = archive_removed_items(t.desk_requests, t.catalogue_item, t.loans, out, as_of)
+    write_table(read_table_if_any(spark, folder, "lost_removed").unionByName(archived_rows), out, "lost_removed")
+    write_table(items_after, out, "catalogue_item")
     return outcomes
 
 
@@ -331,7 +328,8 @@ def run_check_delete_restrict(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_removed_items_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, folder)
-    _, _, archived = archive_removed_items(t.desk_requests, t.catalogue_item, t.loans, as_of)
+    scratch = run_folder(spark, "removed_items_report")
+    _, _, archived = archive_removed_items(t.desk_requests, t.catalogue_item, t.loans, scratch, as_of)
     return removed_items_report(archived, t.item_type, t.author)
 
 
@@ -342,8 +340,8 @@ def run_register_members(spark: SparkSession, folder: str, out: str | None = Non
     outcomes, new_addresses, new_members, rejects = register_members(
         t.desk_requests, t.members, t.member_exit, t.member_address, f"{out}/work"
     )
-    t.member_address.unionByName(new_addresses).write.mode("overwrite").parquet(f"{out}/member_address")
-    t.members.unionByName(new_members).write.mode("overwrite").parquet(f"{out}/members")
+    write_table(t.member_address.unionByName(new_addresses), out, "member_address")
+    write_table(t.members.unionByName(new_members), out, "members")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     return materialize(outcomes, f"{out}/outcomes")
 
@@ -353,12 +351,54 @@ def run_update_members(spark: SparkSession, folder: str, out: str | None = None)
     t = Tables(spark, folder)
     out = out or run_folder(spark, "update_members")
     members_after, addresses_after, _applied, rejects = update_members(t.desk_requests, t.members, t.member_address)
-    members_after = materialize(members_after, f"{out}/members")
-    addresses_after.write.mode("overwrite").parquet(f"{out}/member_address")
+    members_after = write_table(members_after, out, "members")
+    write_table(addresses_after, out, "member_address")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     return members_after.select(*MEMBER_PUBLIC_COLUMNS)
 
 
+ANSWER_COLUMNS = ["request_id", "request_kind", "outcome", "reason", "member_id", "item_id"]
+
+
+def _answers(requests: DataFrame, outcome, reason) -> DataFrame:
+    return requests.withColumn("outcome", outcome).withColumn("reason", reason).select(*ANSWER_COLUMNS)
+
+
+def update_answers(desk: DataFrame, applied: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What became of each update request: applied, rejected, or superseded by a later one."""
+    asked = (
+        requests_of(desk, "update")
+        .join(applied.select("request_id", F.lit("applied").alias("done")), "request_id", "left")
+        .join(rejects.select("request_id", "reason"), "request_id", "left")
+    )
+    rejected = F.when(F.col("reason").isNotNull(), F.lit("rejected"))
+    return _answers(asked, F.coalesce("done", rejected, F.lit("superseded")), F.col("reason"))
+
+
+def registration_answers(outcomes: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What became of each registration, with the new member's id."""
+    asked = outcomes.join(rejects, "request_id", "left").select(
+        "request_id", F.lit("register").alias("request_kind"), "accepted", "reason", "member_id", F.lit(None).cast("long").alias("item_id")
+    )
+    return _answers(asked, F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")), F.col("reason"))
+
+
+def removal_answers(desk: DataFrame, kind: str, outcomes: DataFrame, unknown: str) -> DataFrame:
+    """What became of each exit or item removal; ``unknown`` is the reason given when the
+    id is not in the table."""
+    key = outcomes.columns[0]
+    asked = requests_of(desk, kind).join(outcomes.select(key, "outcome"), key, "left")
+    reason = F.when(F.col("outcome").isNull(), F.lit(unknown)).when(F.col("outcome") == "blocked", F.lit("still referred to"))
+    return asked.withColumn("reason", reason).withColumn("outcome", F.coalesce("outcome", F.lit("ignored"))).select(*ANSWER_COLUMNS)
+
+
+def known_exits(desk: DataFrame, members: DataFrame) -> DataFrame:
+    """``desk`` without exits of ids that are not among ``members``: a registration may give
+    a new member the id that an exit request got wrong."""
+    strangers = requests_of(desk, "exit").join(members, "member_id", "left_anti").select("request_id")
+    return desk.join(strangers, "request_id", "left_anti")
+
+
 def process_desk_requests(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """Apply a day's requests in a fixed order: member updates, registrations (checked
     against the updated members and the archive), exits, then item removals.
@@ -373,53 +413,24 @@ def process_desk_requests(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     members_u, addresses_u, applied, update_rejects = update_members(desk, t.members, t.member_address)
     members_u = materialize(members_u, f"{out}/stage/members_updated")
     addresses_u = materialize(addresses_u, f"{out}/stage/addresses_updated")
-
-    reg, new_addresses, new_members, reg_rejects = register_members(desk, members_u, t.member_exit, addresses_u, f"{out}/stage/register")
-    members_r = members_u.unionByName(new_members)
-    addresses_r = addresses_u.unionByName(new_addresses)
-
-    exits, members_after, exit_after = archive_exited_members(
-        desk, members_r, t.member_exit, t.loans, t.catalogue_item, t.fine_account, t.payment, as_of
+    registered, new_addresses, new_members, reg_rejects = register_members(
+        desk, members_u, t.member_exit, addresses_u, f"{out}/stage/register"
     )
-    removals, items_after, archive_rows = archive_removed_items(desk, t.catalogue_item, t.loans, as_of)
-
-    members_after.write.mode("overwrite").parquet(f"{out}/members")
-    addresses_r.write.mode("overwrite").parquet(f"{out}/member_address")
-    exit_after.write.mode("overwrite").parquet(f"{out}/member_exit")
-    items_after.write.mode("overwrite").parquet(f"{out}/catalogue_item")
-    archive_rows.write.mode("overwrite").parquet(f"{out}/lost_removed")
-
-    none = F.lit(None).cast("string")
-    kinds = desk.select("request_id", "request_kind", "member_id", "item_id")
-    update_outcome = kinds.filter(F.col("request_kind") == "update").join(
-        applied.select("request_id", F.lit("applied").alias("o1")), "request_id", "left"
-    ).join(update_rejects.select("request_id", F.col("reason").alias("r1")), "request_id", "left")
-    updates = update_outcome.select(
-        "request_id", "request_kind",
-        F.coalesce("o1", F.when(F.col("r1").isNotNull(), F.lit("rejected")), F.lit("superseded")).alias("outcome"),
-        F.col("r1").alias("reason"), "member_id", "item_id",
-    )
-    regs = (
-        reg.join(reg_rejects, "request_id", "left")
-        .select(
-            "request_id",
-            F.lit("register").alias("request_kind"),
-            F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
-            "reason",
-            "member_id",
-            F.lit(None).cast("long").alias("item_id"),
-        )
-    )
-    exit_req = kinds.filter(F.col("request_kind") == "exit").join(exits.select("member_id", "outcome"), "member_id", "left")
-    exit_rows = exit_req.select(
-        "request_id", "request_kind", F.coalesce("outcome", F.lit("ignored")).alias("outcome"),
-        F.when(F.col("outcome").isNull(), F.lit("not a current member")).when(F.col("outcome") == "blocked", F.lit("still referred to")).otherwise(none).alias("reason"),
-        "member_id", "item_id",
-    )
-    removal_req = kinds.filter(F.col("request_kind") == "remove_item").join(removals.select("item_id", "outcome"), "item_id", "left")
-    removal_rows = removal_req.select(
-        "request_id", "request_kind", F.coalesce("outcome", F.lit("ignored")).alias("outcome"),
-        F.when(F.col("outcome").isNull(), F.lit("not a catalogue item")).when(F.col("outcome") == "blocked", F.lit("still referred to")).otherwise(none).alias("reason"),
-        "member_id", "item_id",
+    exits, members_after, exit_after = archive_exited_members(
+        known_exits(desk, t.members), members_u.unionByName(new_members), t.member_exit,
+        t.loans, t.catalogue_item, t.fine_account, t.payment, f"{out}/stage", as_of,
     )
-    return materialize(_union([updates, regs, exit_rows, removal_rows]), f"{out}/outcomes")
+    removals, items_after, archived_rows = archive_removed_items(desk, t.catalogue_item, t.loans, f"{out}/stage", as_of)
+
+    write_table(members_after, out, "members")
+    write_table(addresses_u.unionByName(new_addresses), out, "member_address")
+    write_table(exit_after, out, "member_exit")
+    write_table(items_after, out, "catalogue_item")
+    write_table(read_table_if_any(spark, folder, "lost_removed").unionByName(archived_rows), out, "lost_removed")
+    answers = _union([
+        update_answers(desk, applied, update_rejects),
+        registration_answers(registered, reg_rejects),
+        removal_answers(desk, "exit", exits, "not a current member"),
+        removal_answers(desk, "remove_item", removals, "not a catalogue item"),
+    ])
+    return materialize(answers, f"{out}/outcomes")

@@ -239,7 +239,3 @@ def run_integrity_report(spark: SparkSession, folder: str, out: str | None = Non
     out = out or run_folder(spark, "integrity_report")
     violations = materialize(all_violations(base_tables(spark, folder)), f"{out}/violations")
     return integrity_report(violations)
-
-
-def required_columns(table: str) -> list[str]:
-    return [c for c in SCHEMAS[table].fieldNames() if c in REQUIRED.get(table, [])]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,6 +133,10 @@ def write_snapshot(spark: SparkSession, folder: str, snapshot: str, tables=ALL_T
     return materialize(_union(manifest), f"{snapshot}/manifest")
 
 
+# Spark's error conditions for a missing or damaged file; other errors say nothing about the copy.
+UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
+
+
 def verify_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """Re-read every copy named in the manifest: ``ok`` when it is readable and its row
     count and checksum equal the manifest's."""
@@ -143,7 +147,9 @@ def verify_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
         try:
             copy = spark.read.schema(SCHEMAS[name]).parquet(f"{snapshot}/tables/{name}")
             count, checksum = _checksums(copy)
-        except Exception:
+        except Exception as error:
+            if not any(sign in str(error) for sign in UNREADABLE):
+                raise
             results.append((name, None, False))
             continue
         results.append((name, count, count == entry["row_count"] and checksum == entry["checksum"]))
@@ -172,20 +178,26 @@ def _coerce(c: str, dtype: T.DataType):
     return value, failed
 
 
+def coerced_columns(table: str) -> tuple[list[Column], Column]:
+    """The columns of ``table`` made from text columns of the same names, and the name of
+    the first one that cannot be coerced (null if all can)."""
+    values, failures = [], []
+    for field in SCHEMAS[table]:
+        value, failed = _coerce(field.name, field.dataType)
+        values.append(value.alias(field.name))
+        failures.append(F.when(failed, F.lit(field.name)))
+    return values, F.coalesce(*failures)
+
+
 def load_rows(text_rows: DataFrame, table: str = "loans") -> tuple[DataFrame, DataFrame]:
     """Coerce rows supplied as text to the types of ``table``, by column name.
 
     Returns ``(loaded, rejects)``: loaded rows typed as the table, and the rows that
     could not be coerced, with the first offending column as ``reason``.
     """
-    schema = SCHEMAS[table]
-    values, failures = [], []
-    for field in schema:
-        value, failed = _coerce(field.name, field.dataType)
-        values.append(value.alias(field.name))
-        failures.append(F.when(failed, F.lit(field.name)))
-    coerced = text_rows.select(*values, F.coalesce(*failures).alias("_failed"), F.to_json(F.struct(*text_rows.columns)).alias("_text"))
-    loaded = coerced.filter(F.col("_failed").isNull()).select(*schema.fieldNames())
+    values, failed = coerced_columns(table)
+    coerced = text_rows.select(*values, failed.alias("_failed"), F.to_json(F.struct(*text_rows.columns)).alias("_text"))
+    loaded = coerced.filter(F.col("_failed").isNull()).select(*SCHEMAS[table].fieldNames())
     rejects = coerced.filter(F.col("_failed").isNotNull()).select(
         F.col("_text").alias("row"), F.concat(F.lit("cannot coerce "), F.col("_failed")).alias("reason")
     )
@@ -202,5 +214,3 @@ def run_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_write_snapshot(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     return write_snapshot(spark, folder, snapshot or run_folder(spark, "snapshot"))
-
-

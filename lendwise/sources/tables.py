@@ -1,34 +1,66 @@
-"""Reading the lending tables.
+"""Reading and writing the lending tables.
 
 Each table is one Parquet dataset named after the table inside a folder. Readers use
 the declared schema from :mod:`lendwise.schema`, so column pruning and filter
 pushdown reach the Parquet scan and a drifting file fails loudly.
+
+Jobs write the tables they change into a folder of their own, under the same names. To
+start from what an earlier job left, give its folder first and the original one after it:
+each table is read from the first folder that has it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.schema import SCHEMAS
+from lendwise.sources.workspace import materialize
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str | Sequence[str], name: str) -> DataFrame:
+    """Read table ``name`` with its declared schema from ``folder``, or from the first of
+    several folders that has it."""
+    *newer, oldest = [folder] if isinstance(folder, str) else folder
+    reader = spark.read.schema(SCHEMAS[name])
+    for place in newer:
+        try:
+            return reader.parquet(table_path(place, name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return reader.parquet(table_path(oldest, name))
+
+
+def read_table_if_any(spark: SparkSession, folder: str | Sequence[str], name: str) -> DataFrame:
+    """As ``read_table``, but a table that no folder has yet is empty."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` where ``read_table`` finds table ``name``; return a reader of it."""
+    return materialize(df.select(*SCHEMAS[name].fieldNames()), table_path(folder, name))
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).loans``.
+    """Lazy access to the tables of a folder, or of several: ``Tables(spark, folder).loans``.
 
     Nothing is read until an attribute is used, and every use builds a fresh
     scan, so each query prunes the columns it needs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | Sequence[str]):
         self.spark = spark
         self.folder = folder
 

@@ -31,10 +31,10 @@ def test_maintenance_matches_sql(spark, request, folder, name):
     assert_same(CASES[name](spark, path), duck(path), reference_sql(name))
 
 
-def test_archive_law(spark, tiny):
+def test_archive_law(spark, tiny, tmp_path):
     t = Tables(spark, tiny)
     outcomes, after, exit_after = mt.archive_exited_members(
-        t.desk_requests, t.members, t.member_exit, t.loans, t.catalogue_item, t.fine_account, t.payment
+        t.desk_requests, t.members, t.member_exit, t.loans, t.catalogue_item, t.fine_account, t.payment, str(tmp_path)
     )
     archived = outcomes.filter(F.col("outcome") == "archived").select("member_id")
     assert after.count() + archived.count() == t.members.count()
@@ -144,8 +144,8 @@ def test_desk_run_answers_every_request_and_writes_its_tables(spark, odd, tmp_pa
         if r.request_kind == "update" and r.member_id is None:
             assert (outcomes[i].outcome, outcomes[i].reason) == ("rejected", "no member id")
 
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in ("members", "member_address", "member_exit", "catalogue_item")}
-    members = {r.member_id: r for r in written["members"].collect()}
+    written = Tables(spark, out)
+    members = {r.member_id: r for r in written.members.collect()}
     for i, r in outcomes.items():
         if r.request_kind == "register" and r.outcome == "accepted":
             assert members[r.member_id].user_name == requests[i].user_name
@@ -153,4 +153,4 @@ def test_desk_run_answers_every_request_and_writes_its_tables(spark, odd, tmp_pa
         if r.outcome == "archived":
             assert r.member_id not in members or r.request_kind != "exit"
     added = sum(r.request_kind == "register" and r.outcome == "accepted" for r in outcomes.values())
-    assert written["member_address"].count() == t.member_address.count() + added
+    assert written.member_address.count() == t.member_address.count() + added

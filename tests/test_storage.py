@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 from decimal import Decimal
 
@@ -49,6 +50,15 @@ def test_snapshot_verifies_and_detects_tampering(spark, tiny):
     assert result == {"item_type": True, "author": False, "payment": False, "loans": False}
 
 
+def test_snapshot_reports_a_damaged_file(spark, tiny, tmp_path):
+    snap = str(tmp_path / "snap")
+    st.write_snapshot(spark, tiny, snap, tables=["item_type", "author"])
+    for part in glob.glob(f"{snap}/tables/author/*.parquet") + glob.glob(f"{snap}/tables/author/.*.parquet.crc"):
+        with open(part, "wb") as file:
+            file.write(b"")  # a file cut off for the test
+    assert {r.table_name: r.ok for r in st.verify_snapshot(spark, snap).collect()} == {"item_type": True, "author": False}
+
+
 def test_checksum_sees_value_moved_into_null_neighbour(spark):
     from lendwise.functions.hashing import table_checksum
 
