@@ -12,9 +12,8 @@ value (partial aggregation, so a value held by a huge number of rows costs one
 partial count per task). Reference rules first reduce the child to its distinct
 non-null reference values (partial on the map side, so a hot value costs one row
 per task) and anti-join those with the parent keys. Only when some values are
-missing are the child rows holding them fetched, by a semi-join in which the
-checkpointed missing set is broadcast when its counted size allows. A clean
-reference never shuffles the child table.
+missing are the child rows holding them fetched, by a semi-join. A clean reference never
+shuffles the child table.
 """
 
 from __future__ import annotations
