@@ -20,8 +20,3 @@ def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
 def distinct_loans(loans: DataFrame) -> DataFrame:
     """One row per ``loan_id`` (repeated loan rows are exact copies)."""
     return one_per_key(loans, "loan_id")
-
-
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``seq`` of a change feed (replays repeat a row exactly)."""
-    return one_per_key(changes, "seq")

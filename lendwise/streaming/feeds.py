@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from lendwise.operators.dedup import distinct_changes
 from lendwise.operators.merge import latest_changes, merge_changes
 from lendwise.schema import SCHEMAS
 
@@ -49,6 +48,16 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
+def read_if_any(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet rows at ``path``; none if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], schema)
+
+
 class ChangeLog:
     """Winning changes per key of the feed ``table``, one folder per micro-batch."""
 
@@ -63,19 +72,14 @@ class ChangeLog:
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Write the batch's winning change per key; return what was written."""
-        winners = latest_changes(distinct_changes(batch), self.key, self.values)
+        winners = latest_changes(batch, self.key, self.values)
         path = batch_folder(self.root, batch_id)
         winners.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path).withColumn("batch", F.lit(batch_id).cast("long"))
 
     def entries(self, before_batch: int | None = None) -> DataFrame:
         """All logged winners (optionally only of earlier batches)."""
-        try:
-            logged = self.spark.read.schema(self.schema).parquet(self.root)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            logged = self.spark.createDataFrame([], self.schema)
+        logged = read_if_any(self.spark, self.root, self.schema)
         if before_batch is not None:
             logged = logged.filter(F.col("batch") < before_batch)
         return logged
@@ -90,3 +94,41 @@ class ChangeLog:
         if keys is not None:
             logged = logged.join(keys, self.key, "left_semi")
         return latest_changes(logged, self.key, self.values)
+
+
+class RunningSums:
+    """Sums per key that follow a stream, each micro-batch adding only its difference.
+
+    The first batch stores the whole sums and its difference, later ones their difference
+    alone. A replayed batch replaces its own folder, so nothing is added twice. ``root``
+    must name the parameters that the amounts depend on: under new ones, or after a batch
+    that was not stored here, the sums start again from the whole.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, amount_type: T.DataType):
+        self.spark = spark
+        self.root = root
+        self.key = key
+        self.schema = T.StructType().add(key, T.LongType()).add("amount", amount_type).add("since", T.LongType())
+
+    def update(self, batch_id: int, whole: Callable[[], DataFrame], gained: DataFrame, lost: DataFrame) -> DataFrame:
+        """Add ``gained`` and take off ``lost``; return ``key, amount`` of the keys in either.
+
+        All frames hold ``key, amount``. ``whole`` gives the sums before this batch, and is
+        only called where they are not stored.
+        """
+        before = read_if_any(self.spark, batch_folder(self.root, batch_id - 1), self.schema).first()
+        change = gained.unionByName(lost.withColumn("amount", -F.col("amount")))
+        added = change if before else change.unionByName(whole())
+        since = before["since"] if before else batch_id
+        amount_type = self.schema["amount"].dataType
+        sums = added.groupBy(self.key).agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(amount_type).alias("amount"))
+        path = batch_folder(self.root, batch_id)
+        sums.withColumn("since", F.lit(since).cast("long")).write.mode("overwrite").parquet(path)
+        stored = self.spark.read.schema(T.StructType([*self.schema, T.StructField("batch", T.LongType())])).parquet(self.root)
+        return (
+            stored.filter(F.col("batch").between(since, batch_id) & (F.col("since") == since))
+            .join(change.select(self.key).distinct(), self.key, "left_semi")
+            .groupBy(self.key)
+            .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(amount_type).alias("amount"))
+        )

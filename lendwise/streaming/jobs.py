@@ -4,9 +4,10 @@ Every job consumes its feed with the file source and ``foreachBatch``. A micro-b
 is first reduced to the winning change per key and logged (see
 :mod:`lendwise.streaming.feeds`); then the job refreshes what the batch touched:
 the touched rows themselves, and derived values of the members or items those rows
-belonged to before and after the batch. Derived values are recomputed from the
-merged state restricted to the touched members or items, never incremented, so a
-replayed, late or corrected change cannot be counted twice.
+belonged to before and after the batch. Sums per member or item move by the difference
+between the touched rows after and before the batch, so a member with a third of all
+loans costs no more than others. Differences are stored per batch, so a replayed, late or
+corrected change is not counted twice.
 
 No watermark is used: payment totals and loan fees have no time bound, and a
 watermark would silently drop late money. The final state of each job is the
@@ -16,18 +17,18 @@ feed for any split into micro-batches and after a stop and restart.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lendwise.functions.clock import DEFAULT_AS_OF
+from lendwise.functions.clock import DEFAULT_AS_OF, date_before, parse_as_of
 from lendwise.functions.money import DEFAULT_RATE, money, recalculated_fee
 from lendwise.operators.merge import merge_changes
 from lendwise.plans.ledger import account_values, fee_totals, payment_totals
-from lendwise.schema import LOAN_VALUE_COLUMNS, PAYMENT_VALUE_COLUMNS, SCHEMAS
+from lendwise.schema import LOAN_VALUE_COLUMNS, MONEY, PAYMENT_VALUE_COLUMNS, SCHEMAS
 from lendwise.sources.tables import Tables
 from lendwise.sources.workspace import run_folder
-from lendwise.streaming.feeds import ChangeLog, batch_folder, feed_stream, run_to_end
+from lendwise.streaming.feeds import ChangeLog, RunningSums, batch_folder, feed_stream, read_if_any, run_to_end
 
 LOAN_COLUMNS = SCHEMAS["loans"].fieldNames()
 PAYMENT_COLUMNS = SCHEMAS["payment"].fieldNames()
@@ -49,24 +50,27 @@ def state_of(base: DataFrame, log: ChangeLog, keys: DataFrame, before_batch: int
     )
 
 
-def rows_with(base: DataFrame, log: ChangeLog, column: str, values: DataFrame) -> DataFrame:
-    """Merged rows whose current ``column`` is one of ``values``.
+def _with_fee(loans: DataFrame, rate) -> DataFrame:
+    return loans.withColumn("overdue_fee", recalculated_fee(rate))
 
-    A row's current value comes from its winning logged change if it has one, else
-    from the stored row, so the candidates are the stored and logged rows holding
-    one of the values; their merged state is then filtered.
-    """
-    k = log.key
-    keys = (
-        base.join(values, column, "left_semi").select(k)
-        .unionByName(log.entries().join(values, column, "left_semi").select(k))
-        .distinct()
-    )
-    return state_of(base, log, keys).join(values, column, "left_semi")
 
+def _fee_amounts(loans: DataFrame, rate, as_of) -> DataFrame:
+    """``member_id, amount``: each loan's fee, 0 unless it ended before ``as_of``."""
+    fee = F.when(date_before("loan_end", as_of), recalculated_fee(rate)).otherwise(F.lit(0))
+    return loans.select("member_id", money(fee).alias("amount"))
+
+
+def _paid_amounts(payment: DataFrame) -> DataFrame:
+    return payment.select("member_id", F.col("amount_paid").alias("amount"))
 
-def _with_fee(loans: DataFrame, rate) -> DataFrame:
-    return loans.withColumn("overdue_fee", recalculated_fee(rate))
+
+def _open_amounts(loans: DataFrame) -> DataFrame:
+    """``item_id, amount``: 1 for each open loan, else 0."""
+    return loans.select("item_id", F.col("loan_end").isNull().cast("long").alias("amount"))
+
+
+def _fee_sums(spark: SparkSession, out: str, rate, as_of) -> RunningSums:
+    return RunningSums(spark, f"{out}/fee_sums/rate-{rate}-until-{parse_as_of(as_of):%Y%m%dT%H%M%S}", "member_id", MONEY)
 
 
 def _ids(*frames: DataFrame, column: str) -> DataFrame:
@@ -113,6 +117,7 @@ def stream_loan_changes(
     """
     base = loans
     log = loan_log(spark, f"{out}/log")
+    sums = _fee_sums(spark, out, rate, as_of)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = log.append(batch, batch_id).select("loan_id")
@@ -120,11 +125,13 @@ def stream_loan_changes(
         after = state_of(base, log, touched)
         _write(_with_fee(after, rate).select(*LOAN_COLUMNS), f"{out}/loans", batch_id)
         _write(_item_status(items, log, _ids(before, after, column="item_id")), f"{out}/item_status", batch_id)
-        members = _ids(before, after, column="member_id")
-        totals = fee_totals(_with_fee(rows_with(base, log, "member_id", members), rate), as_of)
-        refreshed = fine.join(members, "member_id", "left_semi").select("fine_id", "member_id").join(
-            totals, "member_id", "left"
-        ).select("fine_id", "member_id", money(F.coalesce("total_fine", F.lit(0))).alias("total_fine"))
+        totals = sums.update(
+            batch_id,
+            lambda: _fee_amounts(log.merged(base, before_batch=batch_id), rate, as_of),
+            gained=_fee_amounts(after, rate, as_of),
+            lost=_fee_amounts(before, rate, as_of),
+        )
+        refreshed = fine.join(totals, "member_id").select("fine_id", "member_id", F.col("amount").alias("total_fine"))
         _write(refreshed, f"{out}/fine_totals", batch_id)
 
     run_to_end(feed_stream(spark, feed, "loan_changes", max_files_per_trigger), handle, checkpoint or f"{out}/checkpoint")
@@ -147,15 +154,20 @@ def stream_payments(
     accounts of touched members (``fine_account/``). Returns every account.
     """
     log = payment_log(spark, f"{out}/log")
+    sums = RunningSums(spark, f"{out}/paid_sums", "member_id", MONEY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = log.append(batch, batch_id).select("payment_id")
         before = state_of(payment, log, touched, before_batch=batch_id)
         after = state_of(payment, log, touched)
         _write(after.select(*PAYMENT_COLUMNS), f"{out}/payment", batch_id)
-        members = _ids(before, after, column="member_id")
-        paid = payment_totals(rows_with(payment, log, "member_id", members))
-        accounts = account_values(fine.join(members, "member_id", "left_semi"), None, paid, stored_total=True)
+        paid = sums.update(
+            batch_id,
+            lambda: _paid_amounts(log.merged(payment, before_batch=batch_id)),
+            gained=_paid_amounts(after),
+            lost=_paid_amounts(before),
+        ).withColumnRenamed("amount", "amount_paid")
+        accounts = account_values(fine.join(paid, "member_id", "left_semi"), None, paid, stored_total=True)
         _write(accounts, f"{out}/fine_account", batch_id)
 
     run_to_end(feed_stream(spark, feed, "payment_changes", max_files_per_trigger), handle, checkpoint or f"{out}/checkpoint")
@@ -243,12 +255,7 @@ def stream_daily_checkouts(
         .applyInPandasWithState(day_deltas, DAY_DELTAS, DAY_STATE, "append", GroupStateTimeout.NoTimeout)
     )
     run_to_end(deltas, handle, checkpoint or f"{out}/checkpoint")
-    try:
-        daily = spark.read.schema(f"{daily_schema}, batch long").parquet(daily_root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], daily_schema)
+    daily = read_if_any(spark, daily_root, f"{daily_schema}, batch long")
     latest = daily.filter(F.col("batch") == daily.agg(F.max("batch")).scalar())
     return latest.select("loan_start", "new_loans")
 
@@ -271,16 +278,16 @@ def stream_item_availability(
     and written (``item_open/``). Returns every catalogue item."""
     base = loans
     log = loan_log(spark, f"{out}/log")
+    sums = RunningSums(spark, f"{out}/open_sums", "item_id", T.LongType())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = log.append(batch, batch_id).select("loan_id")
-        before = state_of(base, log, touched, before_batch=batch_id)
-        after = state_of(base, log, touched)
-        item_ids = _ids(before, after, column="item_id")
-        counts = _open_counts(rows_with(base, log, "item_id", item_ids))
-        refreshed = item_ids.join(counts, "item_id", "left").select(
-            "item_id", F.coalesce("open_loans", F.lit(0)).cast("long").alias("open_loans")
-        )
+        refreshed = sums.update(
+            batch_id,
+            lambda: _open_amounts(log.merged(base, before_batch=batch_id)),
+            gained=_open_amounts(state_of(base, log, touched)),
+            lost=_open_amounts(state_of(base, log, touched, before_batch=batch_id)),
+        ).withColumnRenamed("amount", "open_loans")
         _write(refreshed.withColumn("available", F.col("open_loans") == 0), f"{out}/item_open", batch_id)
 
     run_to_end(feed_stream(spark, feed, "loan_changes", max_files_per_trigger), handle, checkpoint or f"{out}/checkpoint")
@@ -322,6 +329,8 @@ def stream_member_balances(
     base_loans = loans
     loans_log = loan_log(spark, f"{out}/loan_log")
     pay_log = payment_log(spark, f"{out}/payment_log")
+    fee_sums = _fee_sums(spark, out, rate, as_of)
+    paid_sums = RunningSums(spark, f"{out}/paid_sums", "member_id", MONEY)
     loan_cols = SCHEMAS["loan_changes"].fieldNames()
     pay_cols = SCHEMAS["payment_changes"].fieldNames()
     loan_type = SCHEMAS["loan_changes"].simpleString()
@@ -336,16 +345,27 @@ def stream_member_balances(
     def handle(batch: DataFrame, batch_id: int) -> None:
         loan_touched = loans_log.append(batch.filter(F.col("feed") == "loan").select("loan.*"), batch_id).select("loan_id")
         pay_touched = pay_log.append(batch.filter(F.col("feed") == "payment").select("payment.*"), batch_id).select("payment_id")
-        members = _ids(
-            state_of(base_loans, loans_log, loan_touched, before_batch=batch_id),
-            state_of(base_loans, loans_log, loan_touched),
-            state_of(payment, pay_log, pay_touched, before_batch=batch_id),
-            state_of(payment, pay_log, pay_touched),
-            column="member_id",
+        fees_after = _fee_amounts(state_of(base_loans, loans_log, loan_touched), rate, as_of)
+        fees_before = _fee_amounts(state_of(base_loans, loans_log, loan_touched, before_batch=batch_id), rate, as_of)
+        paid_after = _paid_amounts(state_of(payment, pay_log, pay_touched))
+        paid_before = _paid_amounts(state_of(payment, pay_log, pay_touched, before_batch=batch_id))
+        # A member touched in one feed needs both sums, so each also takes the other's members, at no amount.
+        members = _ids(fees_after, fees_before, paid_after, paid_before, column="member_id").withColumn("amount", money(F.lit(0)))
+        fees = fee_sums.update(
+            batch_id,
+            lambda: _fee_amounts(loans_log.merged(base_loans, before_batch=batch_id), rate, as_of),
+            gained=fees_after.unionByName(members),
+            lost=fees_before,
+        )
+        paid = paid_sums.update(
+            batch_id,
+            lambda: _paid_amounts(pay_log.merged(payment, before_batch=batch_id)),
+            gained=paid_after.unionByName(members),
+            lost=paid_before,
         )
-        member_loans = _with_fee(rows_with(base_loans, loans_log, "member_id", members), rate)
-        member_pays = rows_with(payment, pay_log, "member_id", members)
-        _write(member_balances(member_loans, member_pays, as_of), f"{out}/balances", batch_id)
+        balances = fees.withColumnRenamed("amount", "total_fine").join(paid.withColumnRenamed("amount", "amount_paid"), "member_id")
+        balances = balances.withColumn("balance", money(F.col("total_fine") - F.col("amount_paid")))
+        _write(balances, f"{out}/balances", batch_id)
 
     run_to_end(loan_stream.unionByName(pay_stream), handle, checkpoint or f"{out}/checkpoint")
     return member_balances(_with_fee(loans_log.merged(base_loans), rate), pay_log.merged(payment), as_of)

@@ -8,11 +8,14 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendwise.plans import reference_sql
+from lendwise.plans.ledger import total_fines
 from lendwise.schema import SCHEMAS
 from lendwise.sources.tables import Tables, table_path
 from lendwise.streaming import jobs
+from lendwise.streaming.feeds import RunningSums
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -62,23 +65,40 @@ def test_loan_stream_any_split_and_restart(spark, tiny, replay, shuffle):
     _copy_into(parts[2:], feed_dir)
     result = jobs.stream_loan_changes(spark, t.loans, t.catalogue_item, t.fine_account, feed_dir, out, ck, max_files_per_trigger=1)
     assert_same(result, duck(tiny), reference_sql("stream_loan_changes"))
+    fees = _latest(spark, f"{out}/fine_totals", "fine_id", "total_fine")
+    final = {r.fine_id: r.total_fine for r in total_fines(t.fine_account, result).collect()}
+    assert fees and all(final[k] == v for k, v in fees.items())
     batches = sorted(os.listdir(f"{out}/loans"))
     assert len([b for b in batches if b.startswith("batch=")]) == 4
 
 
-def test_payment_stream_split_replayed(spark, tiny):
-    scratch = tempfile.mkdtemp(prefix="stream-test-")
-    parts = _split_feed(spark, tiny, "payment_changes", 3, f"{scratch}/parts", replay=True, shuffle=True)
-    feed_dir = f"{scratch}/feed"
+def _latest(spark, folder, key, value):
+    """Per key, the value that the last batch naming it wrote."""
+    rows = spark.read.parquet(folder).groupBy(key).agg(F.max(F.struct("batch", value)).alias("w"))
+    return {r[key]: r.w[value] for r in rows.collect()}
+
+
+def _stop_halfway(parts, feed_dir, run):
+    """The result of ``run`` after it took the first files, stopped, and went on with the others."""
     os.makedirs(feed_dir)
-    _copy_into(parts, feed_dir)
+    _copy_into(parts[:2], feed_dir)
+    run()
+    _copy_into(parts[2:], feed_dir)
+    return run()
+
+
+def test_payment_stream_resumes_after_stop_with_replays(spark, tiny):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    parts = _split_feed(spark, tiny, "payment_changes", 4, f"{scratch}/parts", replay=True, shuffle=True)
     t = Tables(spark, tiny)
-    result = jobs.stream_payments(spark, t.payment, t.fine_account, feed_dir, f"{scratch}/out", max_files_per_trigger=1)
+    feed, out, ck = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/checkpoint"
+    result = _stop_halfway(
+        parts, feed, lambda: jobs.stream_payments(spark, t.payment, t.fine_account, feed, out, ck, max_files_per_trigger=1)
+    )
     assert_same(result, duck(tiny), reference_sql("stream_payments"))
-    refreshed = spark.read.parquet(f"{scratch}/out/fine_account")
-    latest = refreshed.groupBy("fine_id").agg(F.max(F.struct("batch", "amount_paid")).alias("w")).select("fine_id", "w.amount_paid")
+    running = _latest(spark, f"{out}/fine_account", "fine_id", "amount_paid")
     final = {r.fine_id: r.amount_paid for r in result.collect()}
-    assert all(final[r.fine_id] == r.amount_paid for r in latest.collect())
+    assert running and all(final[k] == v for k, v in running.items())
 
 
 def test_daily_checkouts_split_matches_sql(spark, tiny):
@@ -105,31 +125,53 @@ def test_daily_checkouts_resume_after_stop_with_replays(spark, tiny):
     assert len([b for b in os.listdir(f"{out}/daily") if b.startswith("batch=")]) == 4
 
 
-def test_item_availability_running_table_agrees(spark, tiny):
+def test_item_availability_resumes_and_its_running_table_agrees(spark, tiny):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
-    parts = _split_feed(spark, tiny, "loan_changes", 3, f"{scratch}/parts", shuffle=True)
-    feed_dir = f"{scratch}/feed"
-    os.makedirs(feed_dir)
-    _copy_into(parts, feed_dir)
+    parts = _split_feed(spark, tiny, "loan_changes", 4, f"{scratch}/parts", shuffle=True)
     t = Tables(spark, tiny)
-    result = jobs.stream_item_availability(spark, t.loans, t.catalogue_item, feed_dir, f"{scratch}/out", max_files_per_trigger=1)
+    feed, out, ck = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/checkpoint"
+    result = _stop_halfway(
+        parts, feed, lambda: jobs.stream_item_availability(spark, t.loans, t.catalogue_item, feed, out, ck, max_files_per_trigger=1)
+    )
     assert_same(result, duck(tiny), reference_sql("stream_item_availability"))
-    running = spark.read.parquet(f"{scratch}/out/item_open")
-    latest = running.groupBy("item_id").agg(F.max(F.struct("batch", "open_loans")).alias("w")).select("item_id", "w.open_loans")
+    running = _latest(spark, f"{out}/item_open", "item_id", "open_loans")
     final = {r.item_id: r.open_loans for r in result.collect()}
-    assert all(final.get(r.item_id, r.open_loans) == r.open_loans for r in latest.collect())
+    assert running and all(final.get(k, v) == v for k, v in running.items())
 
 
-def test_member_balances_two_feeds_split(spark, tiny):
+def test_member_balances_resume_with_two_feeds(spark, tiny):
     scratch = tempfile.mkdtemp(prefix="stream-test-")
     loan_dir, pay_dir = f"{scratch}/loan_feed", f"{scratch}/pay_feed"
-    os.makedirs(loan_dir)
     os.makedirs(pay_dir)
-    _copy_into(_split_feed(spark, tiny, "loan_changes", 2, f"{scratch}/lp", shuffle=True), loan_dir)
-    _copy_into(_split_feed(spark, tiny, "payment_changes", 2, f"{scratch}/pp", replay=True), pay_dir)
+    payments = _split_feed(spark, tiny, "payment_changes", 2, f"{scratch}/pp", replay=True)
     t = Tables(spark, tiny)
-    result = jobs.stream_member_balances(spark, t.loans, t.payment, loan_dir, pay_dir, f"{scratch}/out", max_files_per_trigger=1)
+
+    def run():
+        _copy_into([payments.pop()], pay_dir)
+        return jobs.stream_member_balances(
+            spark, t.loans, t.payment, loan_dir, pay_dir, f"{scratch}/out", f"{scratch}/checkpoint", max_files_per_trigger=1
+        )
+
+    result = _stop_halfway(_split_feed(spark, tiny, "loan_changes", 3, f"{scratch}/lp", shuffle=True), loan_dir, run)
     assert_same(result, duck(tiny), reference_sql("stream_member_balances"))
+    running = _latest(spark, f"{scratch}/out/balances", "member_id", "balance")
+    final = {r.member_id: r.balance for r in result.collect()}
+    assert running and all(final.get(k, 0) == v for k, v in running.items())
+
+
+def test_running_sums_replace_a_replayed_batch_and_start_again_after_a_gap(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "k long, amount long")
+
+    def update(batch, whole, gained, lost):
+        return {r.k: r.amount for r in sums.update(batch, lambda: rows(*whole), rows(*gained), rows(*lost)).collect()}
+
+    sums = RunningSums(spark, str(tmp_path / "sums"), "k", T.LongType())
+    assert update(0, [(1, 10), (1, 5), (2, 7)], [(1, 3)], [(1, 5)]) == {1: 13}
+    assert update(1, [], [(2, 1), (3, 4)], []) == {2: 8, 3: 4}
+    assert update(1, [], [(2, 2)], []) == {2: 9}
+    assert update(5, [(2, 100)], [(2, 1)], []) == {2: 101}
+    assert update(6, [], [(2, 1)], [(None, 1)]) == {2: 102}
 
 
 @pytest.mark.parametrize("batches", [1, 2])
