@@ -6,14 +6,14 @@ constraints, so each rule is a job that returns its violations as rows
 as decimal text.
 
 Column rules (required values, widths, email shape, type names) look at one row at
-a time: all of a table's column rules run in a single scan, each row producing an
-array of the rules it breaks, which is exploded. Key rules group by the compared
-value (partial aggregation, so a value held by a huge number of rows costs one
-partial count per task). Reference rules first reduce the child to its distinct
-non-null reference values (partial on the map side, so a hot value costs one row
-per task) and anti-join those with the parent keys. Only when some values are
-missing are the child rows holding them fetched, by a semi-join. A clean reference never
-shuffles the child table.
+a time: all of a table's column rules run in a single scan. Rows that keep every rule
+are filtered out first; the others produce an array of the rules they break, which is
+exploded. Key rules group by rule and compared value, all tables in one shuffle (partial
+aggregation, so a value held by a huge number of rows costs one partial count per task).
+Reference rules first reduce the child to its distinct non-null reference values (partial
+on the map side, so a hot value costs one row per task) and anti-join those with the
+parent keys. Only when some values are missing are the child rows holding them fetched,
+by a semi-join. A clean reference never shuffles the child table.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from lendwise.schema import (
     BASE_TABLES,
     FOREIGN_KEYS,
     REQUIRED,
-    SCHEMAS,
     TEXT_WIDTHS,
     UNIQUE_TEXT,
     key_column,
@@ -47,76 +46,98 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def broken_rules(table: str, rules=COLUMN_RULES) -> list[Column]:
-    """Per row of ``table``: one ``struct(column_name, rule)`` for each rule it breaks
-    (null where it keeps the rule)."""
-    checks: list[Column] = []
-
-    def flag(condition: Column, column: str, rule: str) -> None:
-        checks.append(F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))))
-
+def _conditions(table: str, rules) -> list[tuple[Column, str, str]]:
+    """``(condition, column, rule)`` for each rule of ``table``; rows that meet the condition break it."""
+    found: list[tuple[Column, str, str]] = []
     if "not_null" in rules:
-        for c in REQUIRED.get(table, []):
-            flag(F.col(c).isNull(), c, "not_null")
+        found += [(F.col(c).isNull(), c, "not_null") for c in REQUIRED.get(table, [])]
     if "length" in rules:
-        for c in text_columns(table):
-            flag(too_long(c, TEXT_WIDTHS[c]), c, "length")
+        found += [(too_long(c, TEXT_WIDTHS[c]), c, "length") for c in text_columns(table)]
     if "pattern" in rules and table in EMAIL_TABLES:
-        flag(~email_shape_ok("email"), "email", "pattern")
+        found.append((~email_shape_ok("email"), "email", "pattern"))
     if "domain" in rules and table == "item_type":
         allowed = [v.lower() for v in ALLOWED_ITEM_TYPES]
-        flag(~folded("item_type").isin(*allowed), "item_type", "domain")
-    return checks
+        found.append((~folded("item_type").isin(*allowed), "item_type", "domain"))
+    return found
 
 
-def column_violations(df: DataFrame, table: str, rules=COLUMN_RULES) -> DataFrame | None:
-    """Violations of the column rules of one table, in one scan."""
-    checks = broken_rules(table, rules)
-    if not checks:
-        return None
-    return (
-        df.select(id_text(key_column(table)).alias("row_key"), F.explode(F.array_compact(F.array(*checks))).alias("v"))
-        .select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "row_key")
-        .distinct()
-    )
+def broken_rules(table: str, rules=COLUMN_RULES) -> list[Column]:
+    """Per row of ``table``: one ``struct(column_name, rule)`` for each rule it breaks
+    (null where it keeps the rule)."""
+    return [
+        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+        for broken, column, rule in _conditions(table, rules)
+    ]
 
 
-def _column_rule(tables: dict[str, DataFrame], rule: str) -> DataFrame:
-    frames = [v for t, df in tables.items() if (v := column_violations(df, t, (rule,))) is not None]
+def _table_violations(df: DataFrame, table: str, rules) -> DataFrame:
+    """Violations of the column rules of one table, in one scan; repeated rows repeat theirs."""
+    breaks_any = reduce(lambda a, b: a | b, [broken for broken, _, _ in _conditions(table, rules)])
+    return df.filter(breaks_any).select(
+        id_text(key_column(table)).alias("row_key"), F.explode(F.array_compact(F.array(*broken_rules(table, rules)))).alias("v")
+    ).select(F.lit(table).alias("table_name"), "v.rule", "v.column_name", "row_key")
+
+
+def column_violations(tables: dict[str, DataFrame], rules=COLUMN_RULES) -> DataFrame:
+    """Violations of the column rules of all ``tables``, each once."""
+    frames = [_table_violations(df, table, rules) for table, df in tables.items() if broken_rules(table, rules)]
     if not frames:
         spark = next(iter(tables.values())).sparkSession
         return spark.createDataFrame([], "table_name string, rule string, column_name string, row_key string")
-    return _union(frames)
+    return _union(frames).distinct()
 
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
-    return _column_rule(tables, "not_null")
+    return column_violations(tables, ("not_null",))
 
 
 def check_length(tables: dict[str, DataFrame]) -> DataFrame:
-    return _column_rule(tables, "length")
+    return column_violations(tables, ("length",))
 
 
 def check_patterns(tables: dict[str, DataFrame]) -> DataFrame:
-    return _column_rule({t: df for t, df in tables.items() if t in EMAIL_TABLES}, "pattern")
+    return column_violations(tables, ("pattern",))
 
 
 def check_domain(item_type: DataFrame) -> DataFrame:
-    return _column_rule({"item_type": item_type}, "domain")
-
-
-def _repeated(df: DataFrame, value: Column, table: str, rule: str, column: str) -> DataFrame:
+    return column_violations({"item_type": item_type}, ("domain",))
+
+
+def _repeated(checked: list[tuple[DataFrame, Column, str, str, str]]) -> DataFrame:
+    """Values held by several rows, for each (table, value, table name, rule, column name).
+    The values must have one type."""
+    rows = _union([df.select(F.lit(i).alias("check"), value.alias("value")) for i, (df, value, *_) in enumerate(checked)])
+    names = F.array(
+        *[
+            F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+            for _, _, table, rule, column in checked
+        ]
+    )
     return (
-        df.select(value.alias("row_key"))
-        .filter(F.col("row_key").isNotNull())
-        .groupBy("row_key")
+        rows.filter(F.col("value").isNotNull())
+        .groupBy("check", "value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("occurrences") > 1)
+        .select(F.get(names, F.col("check")).alias("names"), F.col("value").cast("string").alias("row_key"), "occurrences")
+        .select("names.*", "row_key", "occurrences")
+    )
+
+
+def _reused_ids(members: DataFrame, member_exit: DataFrame) -> DataFrame:
+    """Member ids that both a current and an archived member hold."""
+    rows = members.select("member_id", F.lit(False).alias("archived")).unionByName(
+        member_exit.select("member_id", F.lit(True).alias("archived"))
+    )
+    return (
+        rows.filter(F.col("member_id").isNotNull())
+        .groupBy("member_id")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.min("archived").alias("all_archived"), F.max("archived").alias("any_archived"))
+        .filter("any_archived AND NOT all_archived")
         .select(
-            F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            "row_key",
+            F.lit("member_exit").alias("table_name"),
+            F.lit("archived_id_reused").alias("rule"),
+            F.lit("member_id").alias("column_name"),
+            id_text("member_id").alias("row_key"),
             "occurrences",
         )
     )
@@ -125,25 +146,11 @@ def _repeated(df: DataFrame, value: Column, table: str, rule: str, column: str)
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Repeated primary keys, repeated unique text values, and current member ids
     that the archive reuses. Exact repeated rows count as separate rows."""
-    frames = []
-    for table, df in tables.items():
-        key = key_column(table)
-        frames.append(_repeated(df, id_text(key), table, "primary_key", key))
-    for table, column in UNIQUE_TEXT:
-        if table in tables:
-            frames.append(_repeated(tables[table], folded(column), table, "unique", column))
+    keys = [(df, F.col(key_column(t)).cast("long"), t, "primary_key", key_column(t)) for t, df in tables.items()]
+    texts = [(tables[t], folded(c), t, "unique", c) for t, c in UNIQUE_TEXT if t in tables]
+    frames = [_repeated(checked) for checked in (keys, texts) if checked]
     if "members" in tables and "member_exit" in tables:
-        current = tables["members"].filter(F.col("member_id").isNotNull()).groupBy("member_id").agg(F.count(F.lit(1)).alias("a"))
-        archived = tables["member_exit"].filter(F.col("member_id").isNotNull()).groupBy("member_id").agg(F.count(F.lit(1)).alias("b"))
-        frames.append(
-            current.join(archived, "member_id").select(
-                F.lit("member_exit").alias("table_name"),
-                F.lit("archived_id_reused").alias("rule"),
-                F.lit("member_id").alias("column_name"),
-                id_text("member_id").alias("row_key"),
-                (F.col("a") + F.col("b")).alias("occurrences"),
-            )
-        )
+        frames.append(_reused_ids(tables["members"], tables["member_exit"]))
     return _union(frames)
 
 
@@ -181,18 +188,17 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
                     "row_key",
                     "missing_id",
                 )
-                .distinct()
             )
     if not frames:
         return spark.createDataFrame(
             [], "table_name string, rule string, column_name string, row_key string, missing_id bigint"
         )
-    return _union(frames)
+    return _union(frames).distinct()
 
 
 def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation row of every rule, in the common four-column shape."""
-    column_rules = _union([v for t, df in tables.items() if (v := column_violations(df, t)) is not None])
+    column_rules = column_violations(tables)
     keys = check_unique(tables).select(*VIOLATION_COLUMNS)
     refs = check_foreign_keys(tables).select(*VIOLATION_COLUMNS)
     return _union([column_rules, keys, refs])

@@ -12,6 +12,10 @@ the threshold. The estimate starts from the Parquet bytes on disk, which are
 compressed, so the file compression factor scales it up to an in-memory bound that
 covers usual Parquet compression ratios. At run time, adaptive execution turns a
 join into a broadcast only from the measured size of the shuffled side.
+
+Recording the Python line of every column expression is off: for jobs with hundreds of
+expressions, such as the integrity report, it takes longer than the rest of planning.
+Turn ``spark.python.sql.dataFrameDebugging.enabled`` on to see those lines in errors.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ DEFAULT_CONF = {
     "spark.sql.sources.fileCompressionFactor": "4.0",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -64,7 +64,7 @@ def test_unique_text_ignores_case_trailing_blanks_and_nulls(spark):
 
 def test_not_null_and_length_in_one_scan(spark):
     members = _members(spark, [(1, None, "u1", None), (2, "N" * 51, "u2", None), (3, "Ok ", "u3", None)])
-    rows = {(r.rule, r.column_name, r.row_key) for r in q.column_violations(members, "members").collect()}
+    rows = {(r.rule, r.column_name, r.row_key) for r in q.column_violations({"members": members}).collect()}
     assert rows == {("not_null", "first_name", "1"), ("length", "first_name", "2")}
 
 
