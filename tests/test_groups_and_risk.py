@@ -101,6 +101,25 @@ def test_risk_model_beats_constant_rate_on_held_out_loans(spark, small):
     assert model_loss <= constant_loss + 1e-4
 
 
+def test_risk_model_learns_what_lateness_follows(spark):
+    """Made-up loans: those booked for a week come back late nine times in ten, others one in ten."""
+    week, rare = F.col("loan_id") % 2 == 0, F.floor(F.col("loan_id") / 2) % 10 == 0
+    loans = spark.range(2000).select(
+        F.col("id").alias("loan_id"), F.lit(1).cast("long").alias("member_id"), F.lit(1).cast("long").alias("item_id")
+    )
+    features = loans.select(
+        "*",
+        (week != rare).cast("double").alias("late"),
+        F.when(week, 7.0).otherwise(28.0).alias("booked_days"),
+        *[F.lit(0.0).alias(c) for c in risk.NUMERIC_FEATURES if c != "booked_days"],
+        F.lit("1").alias("item_type_key"),
+    )
+    model = risk.train(features.filter("loan_id < 1500"))
+    held_out = features.filter("loan_id >= 1500")
+    scored = risk.score(model, held_out).join(held_out.select("loan_id", "late"), "loan_id").collect()
+    assert _log_loss(scored, lambda r: r.late_probability) < 0.6 * _log_loss(scored, lambda r: 0.5)
+
+
 def test_risk_scores_every_open_loan(spark, tiny):
     out = risk.run_late_return_risk(spark, tiny)
     open_loans = Tables(spark, tiny).loans.filter(F.col("loan_end").isNull()).select("loan_id").distinct().count()
