@@ -11,7 +11,9 @@ A corpus of up to ``MAX_DOCS`` distinct sets is a single node and so compared wh
 Groups of close copies do not fall apart on the way down. A node that is still too large
 at the last level is cut into blocks that each also hold the node's anchors, a random
 sample of a block's size, so its members are linked through the anchors; the work stays
-in proportion to the node. Nodes emit each member's group, never pairs.
+in proportion to the node. Two members of different blocks that no chain through an anchor
+links are missed there, unless another tree finds them. Nodes emit each member's group,
+never pairs.
 
 Texts without words have an empty set and are linked with nothing, as are rows without an
 id. Rows with equal ids are taken as one document.
