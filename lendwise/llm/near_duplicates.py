@@ -4,16 +4,18 @@ A document's set holds its distinct word shingles (A to Z lower-cased). Document
 equal sets are collapsed first. The others walk down several independent trees: at each
 node all documents are split by one of their minwise tokens, chosen by the node, so that
 similar documents tend to stay together. A node small enough is compared exhaustively on
-the full sets. Two documents of similarity s share a node of depth d with probability
-s^d in each tree; eight trees of depth two find a pair at 0.85 with probability 0.99996.
-A corpus of up to ``MAX_DOCS`` distinct sets is a single node and so compared whole.
+the full sets. A corpus of up to ``MAX_DOCS`` distinct sets is a single node.
 
 Groups of close copies do not fall apart on the way down. A node that is still too large
 at the last level is cut into blocks that each also hold the node's anchors, a random
-sample of a block's size, so its members are linked through the anchors; the work stays
-in proportion to the node. Two members of different blocks that no chain through an anchor
-links are missed there, unless another tree finds them. Nodes emit each member's group,
-never pairs.
+sample of a block's size, so most of its members are linked through the anchors; the work
+stays in proportion to the node. Nodes emit each member's group, never pairs.
+
+The trees link most similar documents, not all. An exact join finds the rest: in any order
+of all shingles, two similar sets share one among the first of each. The order puts rare
+shingles first, so few other documents share them, also where most of a text is a template.
+Only documents that the trees left in different groups are compared there, so a large group
+of copies costs no more than its size. The groups are those of comparing every pair.
 
 Texts without words have an empty set and are linked with nothing, as are rows without an
 id. Rows with equal ids are taken as one document.
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.corpus import read_corpus
@@ -42,6 +44,13 @@ LAST_LEVEL = 6
 #: A node's limits: it is compared by one task at a time.
 MAX_DOCS = 2000
 MAX_CHARS = 16_000_000
+#: Shingles are counted in this many documents, or in ``SAMPLE_SHARE`` of them if that is more.
+SAMPLE_DOCS = 20_000
+SAMPLE_SHARE = 0.02
+#: So many of the most frequent shingles are known to be common.
+MAX_COMMON = 1 << 20
+#: So many candidates are compared with one document at a time.
+CANDIDATES = 64
 
 _ODD = np.random.default_rng(11).integers(1, 2**63, TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -124,17 +133,55 @@ def _compare_nodes(width: int, min_percent: int):
     return compare
 
 
-def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_chars, n_shingles, set_key, tokens`` per row; an empty set has no key."""
+def _common_shingles(docs: DataFrame, width: int, scratch: str) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of a sample, sorted, and in how many documents each stands."""
+    share = max(SAMPLE_SHARE, SAMPLE_DOCS / max(docs.count(), 1))
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("text")
+
+    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["text"]:
+                yield pd.DataFrame({"shingle": shingles(text, width).view(np.int64)})
+
+    counts = sample.mapInPandas(held, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    counts = materialize(counts, f"{scratch}/common")
+    least, known = 2, 0
+    for n, found in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        known += found
+        if known > MAX_COMMON:
+            least = n + 1
+            break
+    common = counts.filter(F.col("n") >= least).toArrow()
+    keys, held_by = common["shingle"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], held_by[order]
+
 
-    @F.pandas_udf("n_shingles long, set_key binary, tokens array<long>")
+def rarest(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray], min_percent: int) -> np.ndarray:
+    """The first shingles of a set, rare ones first: any similar set has one of them among its own first."""
+    keys, held_by = common
+    frequency = np.zeros(len(hashes), np.int64)
+    if len(keys):
+        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+        frequency = np.where(keys[at] == hashes, held_by[at], 0)
+    return hashes[np.lexsort((hashes, frequency))][: len(hashes) * (100 - min_percent) // 100 + 1]
+
+
+def _sketches(docs: DataFrame, width: int, min_percent: int, scratch: str) -> DataFrame:
+    """``doc_id, n_chars, n_shingles, set_key, tokens, rare`` per row; an empty set has no key."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width, scratch))
+
+    @F.pandas_udf("n_shingles long, set_key binary, tokens array<long>, rare array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             hashes = shingles(text, width)
-            full = len(hashes) > 0
-            rows.append((len(hashes), xxhash.xxh128_digest(hashes) if full else None, minwise_tokens(hashes) if full else None))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "tokens"])
+            if len(hashes):
+                rare = rarest(hashes, common.value, min_percent).view(np.int64)
+                rows.append((len(hashes), xxhash.xxh128_digest(hashes), minwise_tokens(hashes), rare))
+            else:
+                rows.append((0, None, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "tokens", "rare"])
 
     return docs.select("doc_id", F.length("text").alias("n_chars"), sketch("text").alias("s")).select("doc_id", "n_chars", "s.*")
 
@@ -148,11 +195,13 @@ def _node(tree: Column, level: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(level)), F.xxhash64(tree), step)
 
 
+def _load() -> Column:
+    return F.greatest(F.count(F.lit(1)) / MAX_DOCS, F.sum("n_chars") / MAX_CHARS)
+
+
 def _members(sets: DataFrame, scratch: str) -> DataFrame:
-    """``node, doc_id``: the members of all nodes to compare."""
-    load = F.greatest(F.count(F.lit(1)) / MAX_DOCS, F.sum("n_chars") / MAX_CHARS)
-    if sets.agg(load).first()[0] <= 1:
-        return sets.select(F.lit(0).cast("long").alias("node"), "doc_id")
+    """``node, doc_id``: the members of all nodes that the trees lead to."""
+    load = _load()
     walkers = sets.withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES)))))
     compared = []
     for level in range(FIRST_LEVEL, LAST_LEVEL + 1):
@@ -185,19 +234,56 @@ def _members(sets: DataFrame, scratch: str) -> DataFrame:
     return members
 
 
+def _candidates(sets: DataFrame, labels: DataFrame, min_percent: int, scratch: str) -> DataFrame:
+    """``node, doc_id``: nodes that hold every similar pair with different labels."""
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_linked"))
+    linked = labels.join(sizes, "label").select(F.col("node").alias("doc_id"), "label", "n_linked")
+    firsts = sets.select("doc_id", "n_shingles", "rare").join(linked, "doc_id", "left").select(
+        "doc_id",
+        F.col("n_shingles").cast("int").alias("size"),
+        F.coalesce("label", "doc_id").alias("label"),
+        F.coalesce("n_linked", F.lit(1)).alias("n_linked"),
+        F.posexplode("rare").alias("place", "shingle"),
+    )
+    # Of two documents with different labels, one is outside the shingle's largest group.
+    holders = Window.partitionBy("shingle")
+    shared = (
+        firsts.withColumn("largest", F.max(F.struct("n_linked", "label")).over(holders)["label"])
+        .withColumn("mixed", F.min("label").over(holders) != F.max("label").over(holders))
+        .filter("mixed")
+        .select("shingle", "doc_id", "label", (F.col("label") != F.col("largest")).alias("outside"), "size", (F.col("size") - F.col("place")).alias("left"))
+    )
+    shared = materialize(shared, f"{scratch}/shared")
+    a, b = shared.filter("outside").alias("a"), shared.alias("b")
+    # What two sets can share from their first common shingle on must be enough.
+    may_match = F.expr(f"{100 + min_percent}L * least(a.left, b.left) >= {min_percent}L * (a.size + b.size)")
+    once = ~F.col("b.outside") | (F.col("a.doc_id") < F.col("b.doc_id"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & once & may_match)
+    pairs = materialize(pairs.select(F.col("a.doc_id").alias("hub"), F.col("b.doc_id").alias("other")).distinct(), f"{scratch}/pairs")
+    blocks = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / CANDIDATES).alias("blocks"))
+    node = F.xxhash64("hub", F.pmod(F.xxhash64("other"), F.col("blocks")))
+    return pairs.join(blocks, "hub").select(node.alias("node"), F.explode(F.array("hub", "other")).alias("doc_id")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_shingles, component_id``, the smallest id that links lead to."""
     scratch = run_folder(docs.sparkSession, "near-duplicates")
-    sketches = materialize(_sketches(docs.select("doc_id", "text"), width), f"{scratch}/sketches")
+    sketches = materialize(_sketches(docs.select("doc_id", "text"), width, min_percent, scratch), f"{scratch}/sketches")
     known = sketches.filter(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull())
     classes = materialize(known.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), f"{scratch}/classes")
     sets = known.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    members = _members(sets.dropDuplicates(["doc_id"]), scratch)
-    texts = docs.select("doc_id", "text").join(members, "doc_id").select("node", "doc_id", "text")
-    links = texts.repartition("node").sortWithinPartitions("node").mapInPandas(
-        _compare_nodes(width, min_percent), "node long, key long"
-    )
-    labels = connected_labels(links, scratch)
+    sets = sets.dropDuplicates(["doc_id"])
+
+    def links(members: DataFrame) -> DataFrame:
+        texts = docs.select("doc_id", "text").join(members, "doc_id").select("node", "doc_id", "text")
+        return texts.repartition("node").sortWithinPartitions("node").mapInPandas(_compare_nodes(width, min_percent), "node long, key long")
+
+    if (sets.agg(_load()).first()[0] or 0) <= 1:
+        labels = connected_labels(links(sets.select(F.lit(0).cast("long").alias("node"), "doc_id")), scratch)
+    else:
+        labels = connected_labels(links(_members(sets, scratch)), f"{scratch}/trees")
+        missed = links(_candidates(sets, labels, min_percent, scratch))
+        labels = connected_labels(labels.select("node", F.col("label").alias("key")).unionByName(missed), scratch)
     return (
         sketches.select("doc_id", "n_shingles", "set_key")
         .join(classes, "set_key", "left")

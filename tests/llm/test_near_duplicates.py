@@ -63,8 +63,22 @@ def test_trees_find_what_comparing_every_pair_finds(spark, monkeypatch):
     rng = random.Random(2)
     texts = near_copies(rng, 300) + [t for _ in range(60) for t in near_copies(rng, 3)] + [prose(rng, 80) for _ in range(200)]
     rng.shuffle(texts)
-    found, expected = outcome(n.near_duplicate_groups(table(spark, texts))), brute(dict(enumerate(texts)), 5, 80)
-    assert sum(found[i] == expected[i] for i in expected) >= 0.99 * len(expected)
+    assert outcome(n.near_duplicate_groups(table(spark, texts))) == brute(dict(enumerate(texts)), 5, 80)
+
+
+def test_pairs_among_texts_of_one_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(n, "MAX_DOCS", 20)  # no tree splits so many texts of one template into nodes this small
+    rng = random.Random(6)
+    template, texts = prose(rng, 150), []
+    for i in range(300):
+        own = prose(rng, 50)
+        texts.append(f"{template} {own}")
+        if i % 3 == 0:
+            texts.append(f"{template} {own.rsplit(' ', 12)[0]} {prose(rng, 12)}")
+    rng.shuffle(texts)
+    expected = brute(dict(enumerate(texts)), 5, 80)
+    assert len({group for _, group in expected.values()}) == 300
+    assert outcome(n.near_duplicate_groups(table(spark, texts))) == expected
 
 
 def test_one_document_of_each_group_stays(spark):
