@@ -1,9 +1,10 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
 Each source's documents are shuffled into one stream of words and cut into blocks of equal
-length. The mix is a sequence of slots. Slot i stands at the point i * golden ratio mod 1,
-and the source whose share of [0, 1) holds that point fills the slot with its next block,
-beginning again after its last. So any stretch of the mix is close to the target weights.
+length, shorter ones for a small source. The mix is a sequence of slots. Slot i stands at
+the point i * golden ratio mod 1, and the source whose share of [0, 1) holds that point
+fills the slot with its next block, beginning again after its last. A source's share is its
+target divided by its block length. So any stretch of the mix is close to the target weights.
 
 Sources are weighted 5, 2, 1 in turn, in code point order. Together the targets are as
 large as the corpus, but none is above ``MAX_EPOCHS`` times its source; what is over goes to
@@ -24,8 +25,10 @@ from lendwise.sources.workspace import materialize, run_folder
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
-#: The mix has about this many slots, whatever the corpus; a source's error is a few slots.
+#: The large sources have about this many slots together.
 SLOTS = 1 << 20
+#: Every source has at least this many; its error is a few of them, whatever the corpus.
+MIN_SLOTS = 4096
 GOLDEN = 0.6180339887498949
 CELLS = 4096
 BUCKETS = 1024
@@ -51,15 +54,15 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return capped.select("source", "source_size", "weight", target.alias("target"))
 
 
-def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``slot, source``: which source fills each slot of the mix."""
+def schedule(streams: DataFrame) -> DataFrame:
+    """``slot, source``: which source fills each slot of the mix, from rows of ``source, slots``."""
     order = Window.orderBy(F.col("source").asc_nulls_last())
-    whole = F.sum("target").over(Window.partitionBy())
-    upper = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0)) / whole
-    shares = targets.filter("target > 0").select("source", upper.alias("upper")).withColumn("lower", F.coalesce(F.lag("upper").over(order), F.lit(0.0)))
+    slots = round(streams.agg(F.sum("slots")).first()[0] or 0)
+    upper = F.sum("slots").over(order.rowsBetween(Window.unboundedPreceding, 0)) / F.sum("slots").over(Window.partitionBy())
+    shares = streams.filter("slots > 0").select("source", upper.alias("upper")).withColumn("lower", F.coalesce(F.lag("upper").over(order), F.lit(0.0)))
     cells = F.sequence(F.floor(F.col("lower") * CELLS), F.floor(F.col("upper") * CELLS))
     shares = shares.withColumn("cell", F.explode(cells))
-    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), ((F.col("id") * GOLDEN) % 1).alias("point"))
+    points = streams.sparkSession.range(slots).select(F.col("id").alias("slot"), ((F.col("id") * GOLDEN) % 1).alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * CELLS))
     # The last share ends at 1 but for rounding.
     inside = (F.col("point") >= F.col("lower")) & ((F.col("point") < F.col("upper")) | (F.col("upper") > 1 - 1e-9))
@@ -95,11 +98,15 @@ def mix_documents(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         .drop("_source", "_bucket", "bucket", "bucket_start", "end")
     )
 
-    total = F.nullif(F.sum("source_size").over(Window.partitionBy()), F.lit(0))
-    n_blocks = F.greatest(F.lit(1), F.round(F.col("source_size") * slots / total)).cast("long")
-    streams = targets.select(F.col("source").alias("_source"), "source_size", "target", n_blocks.alias("n_blocks"))
+    total = F.sum("source_size").over(Window.partitionBy())
+    even = F.round(F.col("source_size") * slots / total)
+    n_blocks = F.when(F.col("target") > 0, F.greatest(even, F.ceil(MIN_SLOTS * F.col("source_size") / F.col("target")))).otherwise(1)
+    streams = materialize(targets.withColumn("n_blocks", n_blocks.cast("long")), f"{scratch}/streams")
+    turns = F.when(F.col("target") > 0, F.col("target") * F.col("n_blocks") / F.col("source_size")).otherwise(0.0)
+    scheduled = schedule(streams.select("source", turns.alias("slots")))
+    streams = streams.select(F.col("source").alias("_source"), "source_size", "target", "n_blocks")
     filled = (
-        schedule(targets, slots)
+        scheduled
         .withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1)
         .join(streams, same_source)
         .filter(F.col("turn") < MAX_EPOCHS * F.col("n_blocks"))
@@ -107,12 +114,12 @@ def mix_documents(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("times"))
     )
 
-    # Block b holds the words from floor(b * size / n) to floor((b + 1) * size / n).
+    # A word belongs to the block that its middle falls into, also where blocks are shorter than words.
     def first_word(block):
-        return F.floor(block.cast("decimal(38,0)") * F.col("source_size") / F.col("n_blocks")).cast("long")
+        return F.call_function("div", 2 * block.cast("decimal(20,0)") * F.col("source_size") + F.col("n_blocks") - 1, 2 * F.col("n_blocks"))
 
     def block_of(word):
-        return F.floor(((word + 1).cast("decimal(38,0)") * F.col("n_blocks") - 1) / F.col("source_size")).cast("long")
+        return F.call_function("div", (2 * word + 1).cast("decimal(20,0)") * F.col("n_blocks"), 2 * F.col("source_size"))
 
     placed = streamed.join(streams, same_source).drop("_source")
     pieces = placed.filter("size > 0").withColumn(

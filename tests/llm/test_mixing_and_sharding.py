@@ -59,6 +59,17 @@ def test_mix_of_odd_rows(spark):
     assert mixing.mix_documents(table(spark, [None, ""])).agg(F.sum("taken")).first()[0] == 0
 
 
+def test_sources_far_shorter_than_a_large_ones_block_reach_their_target(spark):
+    rng = random.Random(5)
+    words = {"large": 3000, "larger": 5000, "one": 1, "some": 7, "small": 40}
+    texts = [prose(rng, n) for s, n in words.items() for _ in range(20 if s.startswith("large") else 1)]
+    sources = [s for s in words for _ in range(20 if s.startswith("large") else 1)]
+    rows = mixing.mix_documents(table(spark, texts, sources), slots=64).collect()
+    for s in words:
+        found = [r for r in rows if r["source"] == s]
+        assert sum(r["taken"] for r in found) == pytest.approx(found[0]["target"], rel=0.005)
+
+
 def test_mixed_corpus_keeps_shares_in_whole_documents(spark):
     rng = random.Random(8)
     docs = table(spark, [prose(rng, 40) for _ in range(900)], [f"s{i % 3}" for i in range(900)])
