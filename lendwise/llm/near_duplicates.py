@@ -293,9 +293,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_perce
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that a similar document with a smaller id, or an equal row, stands for."""
+    """``docs`` without the rows that a similar document with a smaller id, or an equal row, stands for.
+
+    Of rows with equal ids the first by its columns stays.
+    """
     dropped = near_duplicate_groups(docs).filter(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    by_columns = Window.partitionBy("doc_id").orderBy(*docs.columns)
+    first = kept.join(repeated, "doc_id", "left_semi").withColumn("_row", F.row_number().over(by_columns)).filter("_row = 1")
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(first.select(*docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

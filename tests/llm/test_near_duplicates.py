@@ -90,6 +90,12 @@ def test_one_document_of_each_group_stays(spark):
     assert {r["doc_id"] for r in kept.collect()} == {3, 9, 1, 2}
 
 
+def test_one_of_repeated_rows_stays(spark):
+    text = prose(random.Random(7), 50)
+    docs = table(spark, [text, text, "another text", "no id", "no id"], ids=[4, 4, 5, None, None])
+    assert sorted(str(r["doc_id"]) for r in n.keep_one_of_each_group(docs).collect()) == ["4", "5", "None", "None"]
+
+
 def test_report_over_the_corpus(spark, small):
     texts = {r["doc_id"]: r["text"] for r in read_corpus(spark, small).collect()}
     rows = n.near_duplicate_report(spark, small).collect()
