@@ -33,6 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.llm.cells import comparison_cells
 from lendwise.llm.corpus import read_corpus
 from lendwise.operators.components import connected_labels
 from lendwise.sources.workspace import materialize, run_folder
@@ -203,17 +204,7 @@ def _members(prints: DataFrame, max_differences: int) -> DataFrame:
     placed = prints.select("bits", "first_id", F.posexplode(masks).alias("mask", "pattern")).select(
         "mask", F.col("pattern").bitwiseAND(F.col("bits")).alias("pattern"), gray_rank(F.col("bits")).alias("rank"), "first_id"
     )
-    large = placed.groupBy("mask", "pattern").count().filter(F.col("count") > NODE_SIZE)
-    blocks = F.ceil(2 * F.col("count") / NODE_SIZE)
-    own = F.pmod(F.xxhash64("rank"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return (
-        placed.join(large.select("mask", "pattern", blocks.alias("blocks")), ["mask", "pattern"], "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-        .select("mask", "pattern", "rank", "first_id", "blocks", own.alias("own"), other.alias("other"))
-        .withColumn("cell", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
-        .select("mask", "pattern", "cell", "rank", "first_id")
-    )
+    return comparison_cells(placed, ["mask", "pattern"], "rank", NODE_SIZE)
 
 
 def simhash_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_differences: int = MAX_DIFFERENCES) -> DataFrame:
