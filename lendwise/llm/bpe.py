@@ -5,7 +5,7 @@ clean-up and the split are run by the ``tokenizers`` library, the merges here: a
 tree over the ranks of adjacent pairs has the lowest rank at its root, and walking down to
 the left finds where it stands. A merge changes three leaves, so a word of n symbols takes
 n log n steps, however long it is. Many words are merged at once, each step taking one merge
-in every word. Words are remembered, up to a fixed number.
+in every word. Words are remembered, up to a fixed number of characters.
 
 The vocabulary is read once by the driver and sent to the tasks. Null texts encode as empty.
 """
@@ -18,19 +18,22 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from lendwise.llm.corpus import read_corpus
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_WORDS = 300_000
-TEXTS_AT_ONCE = 500
+REMEMBERED_CHARS = 2_000_000
+CHARS_AT_ONCE = 1_000_000
+#: Words are merged in blocks of so many characters, unless one is longer.
+MERGED_AT_ONCE = 1 << 17
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -61,6 +64,19 @@ class PairTree:
         return node - self.size, lowest
 
 
+def in_portions(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Lists of texts with ``CHARS_AT_ONCE`` characters together, or a little more."""
+    portion, chars = [], 0
+    for text in texts:
+        portion.append(text)
+        chars += len(text or "")
+        if chars >= CHARS_AT_ONCE:
+            yield portion
+            portion, chars = [], 0
+    if portion:
+        yield portion
+
+
 class BpeCodec:
     """Encodes and decodes as the tokenizer file says, without adding special tokens."""
 
@@ -86,29 +102,31 @@ class BpeCodec:
         self.order = np.argsort(pairs).astype(np.int32)
         self.pairs = pairs[self.order]
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: Token numbers of four bytes each, by text.
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), self.order[at], NO_MERGE)
 
-    def merge_words(self, words: list[str]) -> list[tuple[int, ...]]:
+    def merge_words(self, words: list[str]) -> list[bytes]:
         """The tokens of each word; words of similar length are merged together."""
         lengths = np.array([len(w) for w in words])
-        found: list[tuple[int, ...]] = [()] * len(words)
+        found = [b""] * len(words)
         sizes = np.array([max(2, 1 << (n - 1).bit_length()) for n in lengths.tolist()])
         for size in np.unique(sizes).tolist():
             group = np.flatnonzero(sizes == size)
-            step = max(1, (1 << 20) // size)
+            step = max(1, MERGED_AT_ONCE // size)
             for start in range(0, len(group), step):
                 chosen = group[start : start + step]
                 tokens = self._merge([words[i] for i in chosen], lengths[chosen], size)
                 held = tokens >= 0
-                ends = np.cumsum(held.sum(axis=1)).tolist()
-                flat = tokens[held].tolist()
+                ends = (4 * np.cumsum(held.sum(axis=1))).tolist()
+                flat = tokens[held].astype(np.int32).tobytes()
                 for i, begin, end in zip(chosen.tolist(), [0, *ends], ends):
-                    found[i] = tuple(flat[begin:end])
+                    found[i] = flat[begin:end]
         return found
 
     def _merge(self, words: list[str], lengths: np.ndarray, size: int) -> np.ndarray:
@@ -152,15 +170,17 @@ class BpeCodec:
             parts.append((chunk, [words.setdefault(w, len(words)) for w in split]))
         merged = self.merge_words(list(words))
         for chunk, places in parts:
-            self.known[chunk] = merged[places[0]] if len(places) == 1 else tuple(i for p in places for i in merged[p])
+            self.known[chunk] = merged[places[0]] if len(places) == 1 else b"".join([merged[p] for p in places])
+        self.known_chars += sum(map(len, chunks))
 
     def _encode_plain(self, texts: list[str]) -> list[list[int]]:
         """Blanks and line ends always separate words, so each text between them is encoded once."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.known_chars > REMEMBERED_CHARS:
             self.known.clear()
+            self.known_chars = 0
         self._learn(set().union(*split).difference(self.known))
-        return [list(chain.from_iterable(map(self.known.__getitem__, chunks))) for chunks in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32).tolist() for chunks in split]
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         parts = [self.at_special.split(t or "") if self.at_special else [t or ""] for t in texts]
@@ -172,8 +192,8 @@ class BpeCodec:
 
     def encode_each(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
         """As ``encode``, a few texts at a time."""
-        for some in batched(texts, TEXTS_AT_ONCE):
-            yield from self.encode(list(some))
+        for some in in_portions(texts):
+            yield from self.encode(some)
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.strings.__getitem__, ids))
@@ -190,17 +210,6 @@ def read_definition(path: str | None = None) -> str:
         return file.read()
 
 
-def encode(spark: SparkSession, text: str | Column, definition: str) -> Column:
-    """Token ids as an array of integers."""
-    sent = spark.sparkContext.broadcast(definition)
-
-    @F.pandas_udf("array<int>")
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(ids, np.int32) for ids in _codec(sent.value).encode_each(texts)])
-
-    return run(text)
-
-
 def decode(spark: SparkSession, ids: str | Column, definition: str) -> Column:
     """The text that token ids stand for; null for null."""
     sent = spark.sparkContext.broadcast(definition)
@@ -214,9 +223,23 @@ def decode(spark: SparkSession, ids: str | Column, definition: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``docs`` with ``ids``, the tokens of its text, and their number ``n_tokens``."""
-    ids = encode(docs.sparkSession, "text", read_definition(path))
-    return docs.withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
+    """``docs`` with ``ids``, the tokens of its text, and their number ``n_tokens``; both replace columns of these names."""
+    sent = docs.sparkSession.sparkContext.broadcast(read_definition(path))
+    kept = docs.drop("ids", "n_tokens")
+    schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(sent.value)
+        for batch in batches:
+            done = 0
+            # Texts leave the batch a few at a time, so that not all their tokens are held at once.
+            for texts in in_portions(text.as_py() for text in batch["text"]):
+                ids = codec.encode(texts)
+                coded = [pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64())]
+                yield pa.record_batch([*batch.slice(done, len(texts)).columns, *coded], schema.names)
+                done += len(texts)
+
+    return kept.mapInArrow(run, schema)
 
 
 def bpe_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

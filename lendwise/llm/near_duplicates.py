@@ -4,7 +4,7 @@ A document's set holds its distinct word shingles (A to Z lower-cased). Document
 equal sets are collapsed first. The others walk down several independent trees: at each
 node all documents are split by one of their minwise tokens, chosen by the node, so that
 similar documents tend to stay together. A node small enough is compared exhaustively on
-the full sets. A corpus of up to ``MAX_DOCS`` distinct sets is a single node.
+the full sets. Every tree has minwise tokens of its own, so what one misses, another may find.
 
 Groups of close copies do not fall apart on the way down. A node that is still too large
 at the last level is cut into blocks that each also hold the node's anchors, a random
@@ -17,6 +17,10 @@ shingles first, so few other documents share them, also where most of a text is
 Only documents that the trees left in different groups are compared there, so a large group
 of copies costs no more than its size. The groups are those of comparing every pair.
 
+Each set also has a parity bitmap: one bit per few shingles, turned over by each shingle that
+falls on it. Where two bitmaps differ, so do the sets, which bounds their similarity from
+above. Pairs that cannot be similar enough are dropped before any text moves.
+
 Texts without words have an empty set and are linked with nothing, as are rows without an
 id. Rows with equal ids are taken as one document.
 """
@@ -38,7 +42,8 @@ from lendwise.sources.workspace import materialize, run_folder
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 TREES = 8
-TOKENS = 32
+#: Minwise tokens of each tree.
+TOKENS = 8
 FIRST_LEVEL = 2
 LAST_LEVEL = 6
 #: A node's limits: it is compared by one task at a time.
@@ -52,7 +57,7 @@ MAX_COMMON = 1 << 20
 #: So many candidates are compared with one document at a time.
 CANDIDATES = 64
 
-_ODD = np.random.default_rng(11).integers(1, 2**63, TOKENS, dtype=np.uint64) | np.uint64(1)
+_ODD = np.random.default_rng(11).integers(1, 2**63, TREES * TOKENS, dtype=np.uint64) | np.uint64(1)
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -71,7 +76,27 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
 
 def minwise_tokens(hashes: np.ndarray) -> np.ndarray:
-    return np.array([(hashes * odd).min() for odd in _ODD]).view(np.int64)
+    return (np.array([(hashes * odd).min() for odd in _ODD]) >> np.uint64(20)).astype(np.uint32).view(np.int32)
+
+
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """Words of 64 bits, a power of two of them: bit h is on if an odd number of hashes fall on it."""
+    words = 1 << max(0, (len(hashes) // 32).bit_length())
+    odd = np.bincount((hashes >> np.uint64(8)).astype(np.int64) & (64 * words - 1), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
+def least_difference(a: str, b: str) -> Column:
+    """At least so many shingles are in only one of two sets, by their bitmaps.
+
+    The longer bitmap is folded to the length of the shorter one, which keeps the parities.
+    """
+    words = f"least(size({a}), size({b}))"
+
+    def folded(x: str) -> str:
+        return f"aggregate(sequence(i, size({x}) - 1, {words}), 0L, (s, j) -> s ^ {x}[j])"
+
+    return F.expr(f"aggregate(sequence(0, {words} - 1), 0, (n, i) -> n + bit_count({folded(a)} ^ {folded(b)}))")
 
 
 def similar_groups(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
@@ -168,29 +193,29 @@ def rarest(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray], min_percen
 
 
 def _sketches(docs: DataFrame, width: int, min_percent: int, scratch: str) -> DataFrame:
-    """``doc_id, n_chars, n_shingles, set_key, tokens, rare`` per row; an empty set has no key."""
+    """``doc_id, n_chars, n_shingles, set_key, tokens, rare, parity`` per row; an empty set has no key."""
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width, scratch))
 
-    @F.pandas_udf("n_shingles long, set_key binary, tokens array<long>, rare array<long>")
+    @F.pandas_udf("n_shingles long, set_key binary, tokens array<int>, rare array<long>, parity array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             hashes = shingles(text, width)
             if len(hashes):
                 rare = rarest(hashes, common.value, min_percent).view(np.int64)
-                rows.append((len(hashes), xxhash.xxh128_digest(hashes), minwise_tokens(hashes), rare))
+                rows.append((len(hashes), xxhash.xxh128_digest(hashes), minwise_tokens(hashes), rare, parity_bitmap(hashes)))
             else:
-                rows.append((0, None, None, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "tokens", "rare"])
+                rows.append((0, None, None, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "tokens", "rare", "parity"])
 
     return docs.select("doc_id", F.length("text").alias("n_chars"), sketch("text").alias("s")).select("doc_id", "n_chars", "s.*")
 
 
 def _node(tree: Column, level: int) -> Column:
-    """The node that a document reaches: each node picks the token that splits it."""
+    """The node that a document reaches: each node picks the tree's token that splits it."""
 
     def step(node: Column, _: Column) -> Column:
-        return F.xxhash64(node, F.element_at("tokens", (F.pmod(node, F.lit(TOKENS)) + 1).cast("int")))
+        return F.xxhash64(node, F.element_at("tokens", (tree * TOKENS + F.pmod(node, F.lit(TOKENS)) + 1).cast("int")))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(level)), F.xxhash64(tree), step)
 
@@ -246,12 +271,12 @@ def _candidates(sets: DataFrame, labels: DataFrame, min_percent: int, scratch: s
         F.posexplode("rare").alias("place", "shingle"),
     )
     # Of two documents with different labels, one is outside the shingle's largest group.
-    holders = Window.partitionBy("shingle")
-    shared = (
-        firsts.withColumn("largest", F.max(F.struct("n_linked", "label")).over(holders)["label"])
-        .withColumn("mixed", F.min("label").over(holders) != F.max("label").over(holders))
-        .filter("mixed")
-        .select("shingle", "doc_id", "label", (F.col("label") != F.col("largest")).alias("outside"), "size", (F.col("size") - F.col("place")).alias("left"))
+    firsts = materialize(firsts, f"{scratch}/firsts")
+    largest = F.max(F.struct("n_linked", "label"))["label"].alias("largest")
+    mixed = firsts.groupBy("shingle").agg(largest, (F.min("label") != F.max("label")).alias("mixed")).filter("mixed")
+    mixed = materialize(mixed.select("shingle", "largest"), f"{scratch}/mixed")
+    shared = firsts.join(mixed, "shingle").select(
+        "shingle", "doc_id", "label", (F.col("label") != F.col("largest")).alias("outside"), "size", (F.col("size") - F.col("place")).alias("left")
     )
     shared = materialize(shared, f"{scratch}/shared")
     a, b = shared.filter("outside").alias("a"), shared.alias("b")
@@ -259,7 +284,13 @@ def _candidates(sets: DataFrame, labels: DataFrame, min_percent: int, scratch: s
     may_match = F.expr(f"{100 + min_percent}L * least(a.left, b.left) >= {min_percent}L * (a.size + b.size)")
     once = ~F.col("b.outside") | (F.col("a.doc_id") < F.col("b.doc_id"))
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & once & may_match)
-    pairs = materialize(pairs.select(F.col("a.doc_id").alias("hub"), F.col("b.doc_id").alias("other")).distinct(), f"{scratch}/pairs")
+    pairs = materialize(pairs.select(F.col("a.doc_id").alias("hub"), F.col("b.doc_id").alias("other")).distinct(), f"{scratch}/found")
+    # Texts move only for pairs that may be similar enough by their bitmaps.
+    bitmaps = sets.select("doc_id", "n_shingles", "parity")
+    hubs, others = (bitmaps.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("parity").alias(f"{c}_parity")) for c in ("hub", "other"))
+    most = (100 - min_percent) * (F.col("hub_size") + F.col("other_size"))
+    pairs = pairs.join(hubs, "hub").join(others, "other").filter((100 + min_percent) * least_difference("hub_parity", "other_parity") <= most)
+    pairs = materialize(pairs.select("hub", "other"), f"{scratch}/pairs")
     blocks = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / CANDIDATES).alias("blocks"))
     node = F.xxhash64("hub", F.pmod(F.xxhash64("other"), F.col("blocks")))
     return pairs.join(blocks, "hub").select(node.alias("node"), F.explode(F.array("hub", "other")).alias("doc_id")).distinct()
@@ -278,12 +309,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_perce
         texts = docs.select("doc_id", "text").join(members, "doc_id").select("node", "doc_id", "text")
         return texts.repartition("node").sortWithinPartitions("node").mapInPandas(_compare_nodes(width, min_percent), "node long, key long")
 
-    if (sets.agg(_load()).first()[0] or 0) <= 1:
-        labels = connected_labels(links(sets.select(F.lit(0).cast("long").alias("node"), "doc_id")), scratch)
-    else:
-        labels = connected_labels(links(_members(sets, scratch)), f"{scratch}/trees")
-        missed = links(_candidates(sets, labels, min_percent, scratch))
-        labels = connected_labels(labels.select("node", F.col("label").alias("key")).unionByName(missed), scratch)
+    labels = connected_labels(links(_members(sets, scratch)), f"{scratch}/trees")
+    missed = links(_candidates(sets, labels, min_percent, scratch))
+    labels = connected_labels(labels.select("node", F.col("label").alias("key")).unionByName(missed), scratch)
     return (
         sketches.select("doc_id", "n_shingles", "set_key")
         .join(classes, "set_key", "left")
