@@ -7,7 +7,8 @@ the touched rows themselves, and derived values of the members or items those ro
 belonged to before and after the batch. Sums per member or item move by the difference
 between the touched rows after and before the batch, so a member with a third of all
 loans costs no more than others. Differences are stored per batch, so a replayed, late or
-corrected change is not counted twice.
+corrected change is not counted twice. Fees are summed per member and end date, so a later
+``as_of`` goes on with the stored sums.
 
 No watermark is used: payment totals and loan fees have no time bound, and a
 watermark would silently drop late money. The final state of each job is the
@@ -21,14 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwise.functions.clock import DEFAULT_AS_OF, date_before, parse_as_of
+from lendwise.functions.clock import DEFAULT_AS_OF, date_before
 from lendwise.functions.money import DEFAULT_RATE, money, recalculated_fee
-from lendwise.operators.merge import merge_changes
 from lendwise.plans.ledger import account_values, fee_totals, payment_totals
 from lendwise.schema import LOAN_VALUE_COLUMNS, MONEY, PAYMENT_VALUE_COLUMNS, SCHEMAS
 from lendwise.sources.tables import Tables
 from lendwise.sources.workspace import run_folder
-from lendwise.streaming.feeds import ChangeLog, RunningSums, batch_folder, feed_stream, read_if_any, run_to_end
+from lendwise.streaming.feeds import ChangeLog, RunningSums, batch_folder, feed_stream, run_to_end
 
 LOAN_COLUMNS = SCHEMAS["loans"].fieldNames()
 PAYMENT_COLUMNS = SCHEMAS["payment"].fieldNames()
@@ -42,22 +42,14 @@ def payment_log(spark: SparkSession, root: str) -> ChangeLog:
     return ChangeLog(spark, root, "payment_changes", "payment_id", PAYMENT_VALUE_COLUMNS)
 
 
-def state_of(base: DataFrame, log: ChangeLog, keys: DataFrame, before_batch: int | None = None) -> DataFrame:
-    """Merged rows (stored rows with logged changes applied) for ``keys`` only."""
-    k = log.key
-    return merge_changes(
-        base.join(keys, k, "left_semi"), log.entries(before_batch).join(keys, k, "left_semi"), k, log.values
-    )
-
-
 def _with_fee(loans: DataFrame, rate) -> DataFrame:
     return loans.withColumn("overdue_fee", recalculated_fee(rate))
 
 
-def _fee_amounts(loans: DataFrame, rate, as_of) -> DataFrame:
-    """``member_id, amount``: each loan's fee, 0 unless it ended before ``as_of``."""
-    fee = F.when(date_before("loan_end", as_of), recalculated_fee(rate)).otherwise(F.lit(0))
-    return loans.select("member_id", money(fee).alias("amount"))
+def _fee_amounts(loans: DataFrame, rate) -> DataFrame:
+    """``member_id, day, amount``: each loan's fee on the day it ended, 0 for open loans."""
+    fee = F.when(F.col("loan_end").isNotNull(), recalculated_fee(rate)).otherwise(F.lit(0))
+    return loans.select("member_id", F.col("loan_end").alias("day"), money(fee).alias("amount"))
 
 
 def _paid_amounts(payment: DataFrame) -> DataFrame:
@@ -69,8 +61,8 @@ def _open_amounts(loans: DataFrame) -> DataFrame:
     return loans.select("item_id", F.col("loan_end").isNull().cast("long").alias("amount"))
 
 
-def _fee_sums(spark: SparkSession, out: str, rate, as_of) -> RunningSums:
-    return RunningSums(spark, f"{out}/fee_sums/rate-{rate}-until-{parse_as_of(as_of):%Y%m%dT%H%M%S}", "member_id", MONEY)
+def _fee_sums(spark: SparkSession, out: str, rate) -> RunningSums:
+    return RunningSums(spark, f"{out}/fee_sums/rate-{rate}", "member_id", MONEY, by_day=True)
 
 
 def _ids(*frames: DataFrame, column: str) -> DataFrame:
@@ -84,11 +76,13 @@ def _write(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
-def _item_status(items: DataFrame, log: ChangeLog, touched: DataFrame) -> DataFrame:
+def _item_status(items: DataFrame, log: ChangeLog, touched: DataFrame, batch_id: int) -> DataFrame:
     """Current status of the ``touched`` items: available if a loan of theirs was returned
     and not reopened since, else as stored. All logged changes count, however they were batched."""
-    loans = log.entries().join(touched, "item_id", "left_semi").select("loan_id").distinct()
-    returned = log.winners(loans).filter((F.col("op") == "update") & F.col("loan_end").isNotNull())
+    logged = log.entries(batch_id)
+    loans = logged.join(touched, "item_id", "left_semi").select("loan_id").distinct()
+    latest = log.winners(logged.join(loans, "loan_id", "left_semi"))
+    returned = latest.filter((F.col("op") == "update") & F.col("loan_end").isNotNull())
     released = returned.select("item_id", F.lit("Available").alias("released")).distinct()
     return items.join(touched, "item_id", "left_semi").join(released, "item_id", "left").select(
         "item_id", F.coalesce("released", "current_status").alias("current_status")
@@ -117,19 +111,19 @@ def stream_loan_changes(
     """
     base = loans
     log = loan_log(spark, f"{out}/log")
-    sums = _fee_sums(spark, out, rate, as_of)
+    sums = _fee_sums(spark, out, rate)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(batch, batch_id).select("loan_id")
-        before = state_of(base, log, touched, before_batch=batch_id)
-        after = state_of(base, log, touched)
+        log.append(batch, batch_id)
+        before, after = log.states(base, batch_id)
         _write(_with_fee(after, rate).select(*LOAN_COLUMNS), f"{out}/loans", batch_id)
-        _write(_item_status(items, log, _ids(before, after, column="item_id")), f"{out}/item_status", batch_id)
+        _write(_item_status(items, log, _ids(before, after, column="item_id"), batch_id), f"{out}/item_status", batch_id)
         totals = sums.update(
             batch_id,
-            lambda: _fee_amounts(log.merged(base, before_batch=batch_id), rate, as_of),
-            gained=_fee_amounts(after, rate, as_of),
-            lost=_fee_amounts(before, rate, as_of),
+            lambda: _fee_amounts(log.merged(base, before_batch=batch_id), rate),
+            gained=_fee_amounts(after, rate),
+            lost=_fee_amounts(before, rate),
+            counted=date_before("day", as_of),
         )
         refreshed = fine.join(totals, "member_id").select("fine_id", "member_id", F.col("amount").alias("total_fine"))
         _write(refreshed, f"{out}/fine_totals", batch_id)
@@ -157,9 +151,8 @@ def stream_payments(
     sums = RunningSums(spark, f"{out}/paid_sums", "member_id", MONEY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(batch, batch_id).select("payment_id")
-        before = state_of(payment, log, touched, before_batch=batch_id)
-        after = state_of(payment, log, touched)
+        log.append(batch, batch_id)
+        before, after = log.states(payment, batch_id)
         _write(after.select(*PAYMENT_COLUMNS), f"{out}/payment", batch_id)
         paid = sums.update(
             batch_id,
@@ -174,10 +167,9 @@ def stream_payments(
     return account_values(fine, None, payment_totals(log.merged(payment)), stored_total=True)
 
 
-# Per loan id, the state kept between micro-batches: the highest seq seen, the
-# loan_start of that row, and whether any row inserted the loan.
-DAY_STATE = "seq long, loan_start date, is_insert boolean"
-DAY_DELTAS = "loan_start date, delta long"
+def _new_loans(log: ChangeLog, changes: DataFrame) -> DataFrame:
+    """``loan_start, amount``: 1 for each loan that any of the changes inserted."""
+    return log.winners(changes).filter("inserted").select("loan_start", F.lit(1).cast("long").alias("amount"))
 
 
 def stream_daily_checkouts(
@@ -185,79 +177,27 @@ def stream_daily_checkouts(
 ) -> DataFrame:
     """Running count of new loans per start day from the loan feed.
 
-    New loans are loan ids with at least one insert; a loan's day is the start of
-    its highest-seq row. Each loan's winning row lives in the streaming state store
-    (keyed by loan id, checkpointed with the query), and a micro-batch emits only
-    +1/-1 changes for the days whose count moves. Each batch then adds its changes
-    to the previous batch's per-day table and writes the result as ``daily/`` for
-    its batch id. A replayed batch recomputes the same table from the same state,
-    so nothing is counted twice. Per-batch work grows with the batch and the
-    number of days, not with the whole feed. Returns the current count of every
-    day with new loans.
+    New loans are loan ids with at least one insert; a loan's day is the start of its
+    highest-seq row. A batch may bring new loans or move earlier ones to another day. It looks
+    up what was logged of its own loans only, adds the difference to the days' counts, and
+    writes the days that it touched (``daily/``). Returns the count of every day with new loans.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined inside the job so it is shipped to the Python workers by value and
-    # needs nothing from this package on the executors, only pandas.
-    def day_deltas(key, batches, state):
-        """Fold one loan's new rows into its state; yield the change of its day count.
-
-        A loan counts once, on the start day of its highest-seq row, as soon as any of
-        its rows is an insert. When the counted day (or whether it counts) changes, the
-        old day loses one and the new day gains one. Replays (equal seq) change nothing.
-        """
-        import pandas as pd
-
-        seq, day, inserted = state.get if state.exists else (None, None, False)
-        old_day, old_counted = day, bool(inserted)
-        for rows in batches:
-            seqs = rows["seq"].to_numpy()
-            if len(seqs) == 0:
-                continue
-            top = int(seqs.argmax())
-            if seq is None or int(seqs[top]) > seq:
-                seq, day = int(seqs[top]), rows["loan_start"].iat[top]
-            inserted = bool(inserted) or bool((rows["op"].to_numpy() == "insert").any())
-        state.update((seq, day, inserted))
-        out = []
-        if old_counted and (not inserted or day != old_day):
-            out.append((old_day, -1))
-        if inserted and (not old_counted or day != old_day):
-            out.append((day, 1))
-        if out:
-            yield pd.DataFrame(out, columns=["loan_start", "delta"])
-
-    daily_root = f"{out}/daily"
-    daily_schema = "loan_start date, new_loans bigint"
-
-    def previous_daily(batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return spark.createDataFrame([], daily_schema)
-        return spark.read.schema(daily_schema).parquet(batch_folder(daily_root, batch_id - 1))
-
-    def handle(deltas: DataFrame, batch_id: int) -> None:
-        before = previous_daily(batch_id).select(F.col("loan_start").alias("day_before"), "new_loans")
-        moved = deltas.groupBy(F.col("loan_start").alias("day_moved")).agg(F.sum("delta").alias("delta"))
-        current = (
-            before.join(moved, F.col("day_before").eqNullSafe(F.col("day_moved")), "full")
-            .select(
-                F.coalesce("day_before", "day_moved").alias("loan_start"),
-                (F.coalesce("new_loans", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast("long").alias("new_loans"),
-            )
-            .filter(F.col("new_loans") > 0)
+    log = ChangeLog(spark, f"{out}/log", "loan_changes", "loan_id", ["loan_start"])
+    sums = RunningSums(spark, f"{out}/day_sums", "loan_start", T.LongType(), T.DateType())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch, batch_id)
+        before, after = log.touched(batch_id)
+        counts = sums.update(
+            batch_id,
+            lambda: _new_loans(log, log.batches.before(batch_id)),
+            gained=_new_loans(log, after),
+            lost=_new_loans(log, before),
         )
-        current.write.mode("overwrite").parquet(batch_folder(daily_root, batch_id))
+        _write(counts.withColumnRenamed("amount", "new_loans"), f"{out}/daily", batch_id)
 
-    deltas = (
-        feed_stream(spark, feed, "loan_changes", max_files_per_trigger)
-        .select("loan_id", "seq", "op", "loan_start")
-        .groupBy("loan_id")
-        .applyInPandasWithState(day_deltas, DAY_DELTAS, DAY_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    run_to_end(deltas, handle, checkpoint or f"{out}/checkpoint")
-    daily = read_if_any(spark, daily_root, f"{daily_schema}, batch long")
-    latest = daily.filter(F.col("batch") == daily.agg(F.max("batch")).scalar())
-    return latest.select("loan_start", "new_loans")
+    run_to_end(feed_stream(spark, feed, "loan_changes", max_files_per_trigger), handle, checkpoint or f"{out}/checkpoint")
+    return _new_loans(log, log.entries()).groupBy("loan_start").agg(F.sum("amount").alias("new_loans"))
 
 
 def _open_counts(loans: DataFrame) -> DataFrame:
@@ -281,12 +221,13 @@ def stream_item_availability(
     sums = RunningSums(spark, f"{out}/open_sums", "item_id", T.LongType())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(batch, batch_id).select("loan_id")
+        log.append(batch, batch_id)
+        before, after = log.states(base, batch_id)
         refreshed = sums.update(
             batch_id,
             lambda: _open_amounts(log.merged(base, before_batch=batch_id)),
-            gained=_open_amounts(state_of(base, log, touched)),
-            lost=_open_amounts(state_of(base, log, touched, before_batch=batch_id)),
+            gained=_open_amounts(after),
+            lost=_open_amounts(before),
         ).withColumnRenamed("amount", "open_loans")
         _write(refreshed.withColumn("available", F.col("open_loans") == 0), f"{out}/item_open", batch_id)
 
@@ -329,7 +270,7 @@ def stream_member_balances(
     base_loans = loans
     loans_log = loan_log(spark, f"{out}/loan_log")
     pay_log = payment_log(spark, f"{out}/payment_log")
-    fee_sums = _fee_sums(spark, out, rate, as_of)
+    fee_sums = _fee_sums(spark, out, rate)
     paid_sums = RunningSums(spark, f"{out}/paid_sums", "member_id", MONEY)
     loan_cols = SCHEMAS["loan_changes"].fieldNames()
     pay_cols = SCHEMAS["payment_changes"].fieldNames()
@@ -343,19 +284,18 @@ def stream_member_balances(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loan_touched = loans_log.append(batch.filter(F.col("feed") == "loan").select("loan.*"), batch_id).select("loan_id")
-        pay_touched = pay_log.append(batch.filter(F.col("feed") == "payment").select("payment.*"), batch_id).select("payment_id")
-        fees_after = _fee_amounts(state_of(base_loans, loans_log, loan_touched), rate, as_of)
-        fees_before = _fee_amounts(state_of(base_loans, loans_log, loan_touched, before_batch=batch_id), rate, as_of)
-        paid_after = _paid_amounts(state_of(payment, pay_log, pay_touched))
-        paid_before = _paid_amounts(state_of(payment, pay_log, pay_touched, before_batch=batch_id))
+        loans_log.append(batch.filter(F.col("feed") == "loan").select("loan.*"), batch_id)
+        pay_log.append(batch.filter(F.col("feed") == "payment").select("payment.*"), batch_id)
+        fees_before, fees_after = (_fee_amounts(loans, rate) for loans in loans_log.states(base_loans, batch_id))
+        paid_before, paid_after = map(_paid_amounts, pay_log.states(payment, batch_id))
         # A member touched in one feed needs both sums, so each also takes the other's members, at no amount.
         members = _ids(fees_after, fees_before, paid_after, paid_before, column="member_id").withColumn("amount", money(F.lit(0)))
         fees = fee_sums.update(
             batch_id,
-            lambda: _fee_amounts(loans_log.merged(base_loans, before_batch=batch_id), rate, as_of),
-            gained=fees_after.unionByName(members),
+            lambda: _fee_amounts(loans_log.merged(base_loans, before_batch=batch_id), rate),
+            gained=fees_after.unionByName(members, allowMissingColumns=True),
             lost=fees_before,
+            counted=date_before("day", as_of),
         )
         paid = paid_sums.update(
             batch_id,

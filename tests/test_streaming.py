@@ -15,7 +15,7 @@ from lendwise.plans.ledger import total_fines
 from lendwise.schema import SCHEMAS
 from lendwise.sources.tables import Tables, table_path
 from lendwise.streaming import jobs
-from lendwise.streaming.feeds import RunningSums
+from lendwise.streaming.feeds import ChangeLog, FoldedBatches, RunningSums
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -193,3 +193,51 @@ def test_item_status_does_not_depend_on_the_batches(spark, tiny, tmp_path, batch
         jobs.stream_loan_changes(spark, t.loans, t.catalogue_item, t.fine_account, feed, out, checkpoint)
     statuses = spark.read.parquet(f"{out}/item_status").orderBy(F.col("batch").desc()).collect()
     assert len(statuses) == batches and statuses[0].current_status == "Loan"
+
+
+def test_batches_are_folded_into_few_folders_and_folding_again_changes_nothing(spark, tmp_path):
+    for batch in range(1, 300):
+        spans = FoldedBatches.spans(batch)
+        assert [b for first, end in spans for b in range(first, end)] == list(range(batch))
+        assert len(spans) == batch.bit_count()
+
+    log = ChangeLog(spark, str(tmp_path / "log"), "loan_changes", "loan_id", ["loan_start"])
+
+    def add(batch):
+        # Made-up changes: every batch moves loan 0 and inserts a loan of its own.
+        rows = [(0, 2 * batch, "update", None), (batch + 1, 2 * batch + 1, "insert", None)]
+        log.append(spark.createDataFrame(rows, "loan_id long, seq long, op string, loan_start date"), batch)
+
+    def held(batch):
+        return {(r.loan_id, r.seq, r.inserted) for r in log.winners(log.batches.before(batch)).collect()}
+
+    for batch in range(9):
+        add(batch)
+    expected = {(0, 14, False)} | {(b + 1, 2 * b + 1, True) for b in range(8)}
+    assert held(8) == expected
+    assert len(log.batches.before(8).inputFiles()) <= 8 and log.batches.before(8).count() == len(expected)
+    add(8)  # the batch is run again after a stop, so what lies before it is folded again
+    assert held(8) == expected
+    assert {r.loan_id: r.seq for r in log.winners(log.entries(8)).collect()} == {0: 16} | {b + 1: 2 * b + 1 for b in range(9)}
+
+
+def test_a_later_date_goes_on_with_the_stored_fee_sums(spark, tiny, tmp_path, monkeypatch):
+    parts = _split_feed(spark, tiny, "loan_changes", 2, str(tmp_path / "parts"), shuffle=True)
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    os.makedirs(feed)
+    t = Tables(spark, tiny)
+    _copy_into(parts[:1], feed)
+    jobs.stream_loan_changes(spark, t.loans, t.catalogue_item, t.fine_account, feed, out, as_of="2026-06-01")
+    _copy_into(parts[1:], feed)
+    # Only a first batch needs the sums over all loans.
+    monkeypatch.setattr(ChangeLog, "merged", lambda self, base, before_batch=None: _fail() if before_batch is not None else base)
+    jobs.stream_loan_changes(spark, t.loans, t.catalogue_item, t.fine_account, feed, out, as_of="2027-01-05")
+    monkeypatch.undo()
+    result = jobs.stream_loan_changes(spark, t.loans, t.catalogue_item, t.fine_account, feed, out)
+    final = {r.fine_id: r.total_fine for r in total_fines(t.fine_account, result, as_of="2027-01-05").collect()}
+    last = spark.read.parquet(f"{out}/fine_totals").filter("batch = 1").collect()
+    assert last and all(final[r.fine_id] == r.total_fine for r in last)
+
+
+def _fail():
+    raise AssertionError("summed all loans again")
