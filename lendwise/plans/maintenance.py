@@ -21,14 +21,17 @@ one another, and each round's survivors are written out to cut the lineage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.functions.clock import DEFAULT_AS_OF, as_of_date
 from lendwise.functions.hashing import new_salt, password_hash
 from lendwise.functions.text import email_shape_ok, folded, too_long
+from lendwise.operators.components import connected_labels
 from lendwise.operators.dedup import one_per_key
 from lendwise.operators.ids import assign_ids, max_id
 from lendwise.schema import SCHEMAS
@@ -175,33 +178,39 @@ def _static_reason(taken_users: DataFrame, taken_emails: DataFrame, reqs: DataFr
     return flagged.withColumn("reason", F.coalesce(*checks))
 
 
+def _decide_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows ``group, request_id, keys`` in this order → whether each request is accepted."""
+    group, taken = None, set()
+    for rows in batches:
+        accepted = []
+        for of_group, keys in zip(rows["group"], rows["keys"]):
+            if of_group != group:
+                group, taken = of_group, set()
+            accepted.append(taken.isdisjoint(keys))
+            if accepted[-1]:
+                taken.update(keys)
+        yield pd.DataFrame({"request_id": rows["request_id"], "accepted": accepted})
+
+
 def accept_in_order(keys: DataFrame, scratch: str) -> DataFrame:
     """Greedy acceptance along ``request_id``: a request is accepted unless an earlier
     accepted request shares one of its keys (one row per request_id and key). Returns
-    request_id, accepted."""
-    edges = materialize(keys.select("request_id", "key"), f"{scratch}/edges")
-    undecided = edges.select("request_id").distinct()
-    decided: list[DataFrame] = []
-    round_no = 0
-    while undecided.limit(1).count() > 0:
-        live = edges.join(undecided, "request_id", "left_semi")
-        first = live.groupBy("key").agg(F.min("request_id").alias("first_id"))
-        earliest = (
-            live.join(first, "key")
-            .groupBy("request_id")
-            .agg(F.min((F.col("first_id") == F.col("request_id")).cast("int")).alias("ok"))
-        )
-        accepted = earliest.filter(F.col("ok") == 1).select("request_id")
-        taken = live.join(accepted, "request_id", "left_semi").select("key").distinct()
-        rejected = live.join(taken, "key", "left_semi").select("request_id").distinct().join(accepted, "request_id", "left_anti")
-        outcome = accepted.withColumn("accepted", F.lit(True)).unionByName(rejected.withColumn("accepted", F.lit(False)))
-        outcome = materialize(outcome, f"{scratch}/round-{round_no}/decided")
-        decided.append(outcome)
-        undecided = materialize(undecided.join(outcome, "request_id", "left_anti"), f"{scratch}/round-{round_no}/undecided")
-        round_no += 1
-    if not decided:
-        return keys.sparkSession.createDataFrame([], "request_id bigint, accepted boolean")
-    return _union(decided)
+    request_id, accepted.
+
+    Requests that share keys, directly or through others, form a group, and each group is
+    decided in one pass in the order of its requests. A task only remembers the keys taken in
+    the group it reads, not its requests. Requests that share no key are accepted at once.
+    """
+    edges = materialize(keys.select("request_id", "key").distinct(), f"{scratch}/edges")
+    shared = edges.groupBy("key").count().filter("count > 1").select("key")
+    shared = materialize(edges.join(shared, "key", "left_semi"), f"{scratch}/shared")
+    groups = connected_labels(shared.select(F.col("request_id").alias("node"), "key"), f"{scratch}/groups")
+    requests = shared.groupBy("request_id").agg(F.collect_set("key").alias("keys"))
+    requests = requests.join(groups.select(F.col("node").alias("request_id"), F.col("label").alias("group")), "request_id")
+    in_order = requests.select("group", "request_id", "keys").repartition("group").sortWithinPartitions("group", "request_id")
+    decided = materialize(in_order.mapInPandas(_decide_groups, "request_id long, accepted boolean"), f"{scratch}/decided")
+    alone = edges.select("request_id").distinct().join(decided, "request_id", "left_anti")
+    return decided.unionByName(alone.withColumn("accepted", F.lit(True)))
 
 
 def register_members(desk_requests, members, member_exit, addresses, scratch: str):

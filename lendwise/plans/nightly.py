@@ -31,24 +31,32 @@ def table_difference(before: DataFrame, after: DataFrame, table: str) -> DataFra
     """One row: how many rows of ``table`` were added, changed and removed.
 
     Only the key and a 64-bit hash of each row are shuffled. Exact repeats count as one row.
+    An archive may hold several rows of one key: of those that differ, as many count as changed
+    as there are on both sides, and the others as added or removed.
     """
     key = key_column(table)
 
-    def hashed(df: DataFrame, side: str) -> DataFrame:
+    def hashed(df: DataFrame, is_new: bool) -> DataFrame:
         df = df.select(*SCHEMAS[table].fieldNames())
-        return df.select(F.col(key), row_hashes(df)[0].alias(side))
-
-    rows = hashed(before, "old").unionByName(hashed(after, "new"), allowMissingColumns=True)
-    pairs = rows.groupBy(key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    was, is_now = F.col("old").isNotNull(), F.col("new").isNotNull()
-    return pairs.agg(
-        F.lit(table).alias("table_name"),
-        F.count("old").alias("rows_before"),
-        F.count(F.when(~was, F.lit(1))).alias("rows_added"),
-        F.count(F.when(F.col("old") != F.col("new"), F.lit(1))).alias("rows_changed"),
-        F.count(F.when(~is_now, F.lit(1))).alias("rows_removed"),
-        F.count("new").alias("rows_after"),
+        return df.select(F.col(key), row_hashes(df)[0].alias("row"), F.lit(not is_new).alias("was"), F.lit(is_new).alias("is_now"))
+
+    rows = hashed(before, False).unionByName(hashed(after, True)).repartition(key)
+    distinct = rows.groupBy(key, "row").agg(F.max("was").alias("was"), F.max("is_now").alias("is_now"))
+    counts = distinct.groupBy(key).agg(
+        F.count_if("was").alias("old"),
+        F.count_if("is_now").alias("new"),
+        F.count_if(F.col("was") & ~F.col("is_now")).alias("gone"),
+        F.count_if(F.col("is_now") & ~F.col("was")).alias("come"),
     )
+    changed = F.least("gone", "come")
+    totals = {
+        "rows_before": F.col("old"),
+        "rows_added": F.col("come") - changed,
+        "rows_changed": changed,
+        "rows_removed": F.col("gone") - changed,
+        "rows_after": F.col("new"),
+    }
+    return counts.agg(F.lit(table).alias("table_name"), *(F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in totals.items()))
 
 
 def run_nightly(

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from lendwise.functions.hashing import table_checksum
 from lendwise.plans.quality import broken_rules
-from lendwise.schema import ALL_TABLES, BASE_TABLES, MONEY, SCHEMAS, SUBJECT_DATABASE
-from lendwise.sources.tables import read_table
+from lendwise.schema import ALL_TABLES, BASE_TABLES, MONEY, SCHEMAS
+from lendwise.sources.tables import catalog_name, read_table, save_in_catalog
 from lendwise.sources.workspace import checkpoint_root, materialize, run_folder
 
 SUBJECT_DATABASES = ("members", "items", "loans", "transactions")
@@ -36,10 +36,6 @@ def ensure_databases(spark: SparkSession, names=SUBJECT_DATABASES) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}.db'")
 
 
-def catalog_name(table: str) -> str:
-    return f"{SUBJECT_DATABASE[table]}.{table}"
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -66,7 +62,7 @@ def load_lending_tables(spark: SparkSession, folder: str, out: str | None = None
     for table in BASE_TABLES:
         staged = materialize(screen_table(read_table(spark, folder, table), table), f"{out}/staged/{table}")
         rejected = F.size("_broken") > 0
-        staged.filter(~rejected).drop("_copies", "_broken").write.mode("overwrite").saveAsTable(catalog_name(table))
+        save_in_catalog(staged.filter(~rejected).drop("_copies", "_broken"), table)
         cols = [c for c in staged.columns if not c.startswith("_")]
         quarantined.append(
             staged.filter(rejected).select(

@@ -154,3 +154,16 @@ def test_desk_run_answers_every_request_and_writes_its_tables(spark, odd, tmp_pa
             assert r.member_id not in members or r.request_kind != "exit"
     added = sum(r.request_kind == "register" and r.outcome == "accepted" for r in outcomes.values())
     assert written.member_address.count() == t.member_address.count() + added
+
+
+def test_a_long_chain_of_requests_takes_few_jobs_more_than_a_short_one(spark, tmp_path):
+    """Made-up requests: each shares a user name with the one before and an email with the next."""
+
+    def decide(n):
+        keys = spark.createDataFrame([(i, f"key {i + side}") for i in range(n) for side in (0, 1)], "request_id long, key string")
+        spark.sparkContext.setJobGroup(f"chain-{n}", "")
+        accepted = {r.request_id: r.accepted for r in mt.accept_in_order(keys, str(tmp_path / str(n))).collect()}
+        assert accepted == {i: i % 2 == 0 for i in range(n)}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chain-{n}"))
+
+    assert decide(1000) < 3 * decide(10)

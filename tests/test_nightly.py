@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.plans import ledger, maintenance, nightly
@@ -59,3 +62,21 @@ def test_item_archive_grows_from_run_to_run(spark, tiny, tmp_path):
         folder = [out, *folder]
         assert {r.item_id for r in Tables(spark, out).lost_removed.collect()} == archived
     assert len(archived) == 2
+
+
+def test_rows_of_one_key_are_counted_one_by_one(spark, tiny):
+    row = Tables(spark, tiny).member_exit.limit(1)
+
+    def exits(*names):
+        """Made-up archive rows of one member id."""
+        return [row.withColumn("first_name", F.lit(name)) for name in names]
+
+    def counts(before, after):
+        empty = spark.createDataFrame([], SCHEMAS["member_exit"])
+        tables = [empty.unionByName(reduce(DataFrame.unionByName, rows)) if rows else empty for rows in (before, after)]
+        return tuple(nightly.table_difference(*tables, "member_exit").first())[1:]
+
+    assert counts(exits("A"), exits("A", "B")) == (1, 1, 0, 0, 2)
+    assert counts(exits("A", "A", "B"), exits("A", "C", "D")) == (2, 1, 1, 0, 3)
+    assert counts(exits("A", "B"), exits("B")) == (2, 0, 0, 1, 1)
+    assert counts([], []) == (0, 0, 0, 0, 0)
