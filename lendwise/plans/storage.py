@@ -1,6 +1,5 @@
 """Typed storage: loading the base tables into catalog databases grouped by subject,
-round-tripping every table through the catalog, snapshots with a manifest, and
-loading loan rows supplied as text.
+round-tripping every table through the catalog, and loading loan rows supplied as text.
 
 Comparisons of a written table with its source use an order-independent digest of
 the multiset of rows (:func:`lendwise.functions.hashing.table_checksum`): one scan
@@ -109,49 +108,6 @@ def table_roundtrip(spark: SparkSession, folder: str, tables=ALL_TABLES) -> Data
     return spark.createDataFrame(results, schema)
 
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("checksum", T.StringType()),
-    ]
-)
-
-
-def write_snapshot(spark: SparkSession, folder: str, snapshot: str, tables=ALL_TABLES) -> DataFrame:
-    """Copy every table to ``snapshot/tables/<name>`` and write a manifest of row counts
-    and checksums, taken from the source at write time, to ``snapshot/manifest``."""
-    manifest = []
-    for table in tables:
-        source = read_table(spark, folder, table)
-        source.write.mode("overwrite").parquet(f"{snapshot}/tables/{table}")
-        manifest.append(table_checksum(source).select(F.lit(table).alias("table_name"), "row_count", "checksum"))
-    return materialize(_union(manifest), f"{snapshot}/manifest")
-
-
-# Spark's error conditions for a missing or damaged file; other errors say nothing about the copy.
-UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
-
-
-def verify_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Re-read every copy named in the manifest: ``ok`` when it is readable and its row
-    count and checksum equal the manifest's."""
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{snapshot}/manifest").collect()
-    results = []
-    for entry in manifest:
-        name = entry["table_name"]
-        try:
-            copy = spark.read.schema(SCHEMAS[name]).parquet(f"{snapshot}/tables/{name}")
-            count, checksum = _checksums(copy)
-        except Exception as error:
-            if not any(sign in str(error) for sign in UNREADABLE):
-                raise
-            results.append((name, None, False))
-            continue
-        results.append((name, count, count == entry["row_count"] and checksum == entry["checksum"]))
-    return spark.createDataFrame(results, "table_name string, row_count bigint, ok boolean")
-
-
 # Year, month and day; a cast alone would also take a bare year or ignore what follows the day.
 DATE_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}$"
 LOAN_TEXT_COLUMNS = ["loan_id", "member_id", "item_id", "loan_start", "loan_due", "loan_end", "overdue_fee"]
@@ -206,7 +162,3 @@ def run_load_lending_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return table_roundtrip(spark, folder)
-
-
-def run_write_snapshot(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
-    return write_snapshot(spark, folder, snapshot or run_folder(spark, "snapshot"))

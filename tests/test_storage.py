@@ -1,14 +1,11 @@
-"""Typed loading, catalog round trips, snapshots and text-row loading."""
+"""Typed loading, catalog round trips and text-row loading."""
 
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lendwise.plans import reference_sql
 from lendwise.plans import storage as st
@@ -31,34 +28,6 @@ def test_roundtrip_matches_sql(spark, request, folder):
     assert_same(st.run_table_roundtrip(spark, path), duck(path), reference_sql("table_roundtrip"))
 
 
-def test_snapshot_verifies_and_detects_tampering(spark, tiny):
-    snap = tempfile.mkdtemp(prefix="snapshot-test-")
-    st.write_snapshot(spark, tiny, snap, tables=["item_type", "author", "payment", "loans"])
-    assert all(r.ok for r in st.verify_snapshot(spark, snap).collect())
-
-    def rewrite(name, change):
-        copy = spark.read.parquet(f"{snap}/tables/{name}")
-        changed = change(copy)
-        target = tempfile.mkdtemp(prefix="tampered-")
-        changed.write.mode("overwrite").parquet(target)
-        spark.read.parquet(target).write.mode("overwrite").parquet(f"{snap}/tables/{name}")
-
-    rewrite("author", lambda df: df.withColumn("author_last_name", F.when(F.col("author_id") == 1, F.lit("Changed")).otherwise(F.col("author_last_name"))))
-    rewrite("payment", lambda df: df.filter(F.col("payment_id") != 1))
-    rewrite("loans", lambda df: df.unionByName(df.limit(1)))
-    result = {r.table_name: r.ok for r in st.verify_snapshot(spark, snap).collect()}
-    assert result == {"item_type": True, "author": False, "payment": False, "loans": False}
-
-
-def test_snapshot_reports_a_damaged_file(spark, tiny, tmp_path):
-    snap = str(tmp_path / "snap")
-    st.write_snapshot(spark, tiny, snap, tables=["item_type", "author"])
-    for part in glob.glob(f"{snap}/tables/author/*.parquet") + glob.glob(f"{snap}/tables/author/.*.parquet.crc"):
-        with open(part, "wb") as file:
-            file.write(b"")  # a file cut off for the test
-    assert {r.table_name: r.ok for r in st.verify_snapshot(spark, snap).collect()} == {"item_type": True, "author": False}
-
-
 def test_checksum_sees_value_moved_into_null_neighbour(spark):
     from lendwise.functions.hashing import table_checksum
 
