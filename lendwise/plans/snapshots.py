@@ -73,8 +73,13 @@ def _ranged(spark: SparkSession, folder, table: str, range_keys: int) -> DataFra
     return rows.withColumn("key_range", _range_of(rows.columns[0], range_keys))
 
 
+def _new_part() -> str:
+    """A name for the rows that one run writes. It starts with a letter, so that no reader takes it for a number."""
+    return f"copy-{uuid.uuid4().hex}"
+
+
 def _write_part(ranged: DataFrame, snapshot: str, table: str, part: str) -> None:
-    """Add rows to the copy of ``table``. Every range is dealt to one task, so it is one file."""
+    """Add rows to the copy of ``table``. Callers deal every range to one task, so it is one file."""
     ranged.withColumn("part", F.lit(part)).write.mode("append").partitionBy("part", "key_range").parquet(f"{snapshot}/tables/{table}")
 
 
@@ -121,7 +126,7 @@ def write_snapshot(spark: SparkSession, folder, snapshot: str, tables=ALL_TABLES
     written files, so a copy that differs from its source is noticed here. Returns one row per
     table: row_count and checksum of the source.
     """
-    part, totals, digests = uuid.uuid4().hex, [], []
+    part, totals, digests = _new_part(), [], []
     for table in tables:
         key = SCHEMAS[table].fieldNames()[0]
         low, high = read_table(spark, folder, table).agg(F.min(key), F.max(key)).first()
@@ -197,7 +202,7 @@ def repair_snapshot(spark: SparkSession, folder, snapshot: str) -> DataFrame:
     table's, row_count of the mended copy, and ``ok`` if that copy equals the table. Each mended
     range is listed with its keys in ``snapshot/damage``. A sound copy is only read.
     """
-    work, part = run_folder(spark, "repair_snapshot"), uuid.uuid4().hex
+    work, part = run_folder(spark, "repair_snapshot"), _new_part()
     manifest = materialize(read_manifest(spark, snapshot), f"{work}/manifest")
     widths = {row["table_name"]: row["range_keys"] for row in manifest.filter(F.col("key_range").isNull()).collect()}
     version = manifest.agg(F.max("version")).first()[0] + 1
