@@ -2,8 +2,8 @@
 
 Every template is a run of words. Its rarest words in the corpus, by inverse document
 frequency, are indexed with their positions. A document's words that are in the index each
-propose where a template would have to begin; starts that enough of the rare words agree
-on, by weight, are candidates. A candidate counts if the template's key phrase stands at
+propose where a template would have to begin; starts at which enough of its rare words stand
+in their places, by weight, are candidates. A candidate counts if the template's key phrase stands at
 its place word for word. A document without index words costs one array comparison.
 
 Words are runs of ASCII letters and digits or of other non-ASCII characters, A to Z
@@ -110,26 +110,25 @@ def licence_places(words: Column, templates: tuple[Template, ...], weights: dict
     )
     rare_words = F.array(*(F.lit(w) for w in sorted({p[0] for p in postings})))
     phrases = F.array(*needed)
+    longest = F.lit(max(len(t.text.split()) for t in templates)).cast("long")
 
     placed = F.transform(words, lambda w, i: F.struct(i.alias("i"), w.alias("w")))
     placed = F.filter(placed, lambda x: F.array_contains(rare_words, x["w"]))
 
-    def proposals(x: Column) -> Column:
-        return F.transform(
-            F.filter(index, lambda p: p["word"] == x["w"]),
-            lambda p: F.struct(p["template"].alias("template"), (x["i"] - p["at"]).alias("start"), p["share"].alias("share")),
+    def starts(x: Column) -> Column:
+        """Where templates that hold the word would begin, each as one number together with the template's."""
+        return F.transform(F.filter(index, lambda p: p["word"] == x["w"]), lambda p: (x["i"] - p["at"] + longest) * len(templates) + p["template"])
+
+    def place(code: Column) -> Column:
+        """The template and its start, and the weight of the rare words that stand where they should."""
+        template = F.pmod(code, F.lit(len(templates))).cast("int")
+        start = (F.floor(code / len(templates)) - longest).cast("int")
+        agreed = F.aggregate(
+            F.filter(index, lambda p: p["template"] == template),
+            F.lit(0.0),
+            lambda score, p: score + F.when(F.get(words, start + p["at"]) == p["word"], p["share"]).otherwise(0.0),
         )
-
-    proposed = F.array_sort(F.flatten(F.transform(placed, proposals)))
-    nothing = F.array().cast("array<struct<template:int,start:int,score:double>>")
-
-    def gather(groups: Column, p: Column) -> Column:
-        """Add a proposal to the last group if it names the same place, else open a new one."""
-        last = F.try_element_at(groups, F.lit(-1))
-        same = F.coalesce((last["template"] == p["template"]) & (last["start"] == p["start"]), F.lit(False))
-        score = p["share"] + F.when(same, last["score"]).otherwise(0.0)
-        entry = F.array(F.struct(p["template"].alias("template"), p["start"].alias("start"), score.alias("score")))
-        return F.concat(F.when(same, F.slice(groups, 1, F.size(groups) - 1)).otherwise(groups), entry)
+        return F.struct(template.alias("template"), start.alias("start"), agreed.alias("score"))
 
     def stands(c: Column) -> Column:
         need = F.element_at(phrases, c["template"] + 1)
@@ -138,7 +137,9 @@ def licence_places(words: Column, templates: tuple[Template, ...], weights: dict
             F.array_join(F.slice(words, F.greatest(begin, F.lit(0)) + 1, need["length"]), " ") == need["phrase"]
         )
 
-    places = F.filter(F.aggregate(proposed, nothing, gather), stands)
+    proposed = F.array_sort(F.array_distinct(F.flatten(F.transform(placed, starts))))
+    nothing = F.array().cast("array<struct<template:int,start:int,score:double>>")
+    places = F.filter(F.transform(proposed, place), stands)
     return F.when(F.arrays_overlap(words, rare_words), places).otherwise(nothing)
 
 

@@ -37,7 +37,7 @@ def outcome(rows) -> dict:
 
 
 def test_names_and_notices_in_small_rows(spark, tmp_path):
-    texts = TEXTS + odd_texts()
+    texts = TEXTS + odd_texts() + ["license " * 20_000 + "mit license"]
     table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows = lic.licence_report(spark, str(tmp_path)).collect()
     assert outcome(rows) == {i: recount(t) for i, t in enumerate(texts)}
