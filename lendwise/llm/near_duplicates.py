@@ -56,6 +56,8 @@ SAMPLE_SHARE = 0.02
 MAX_COMMON = 1 << 20
 #: So many candidates are compared with one document at a time.
 CANDIDATES = 64
+#: Words of 64 bits in the filter that keeps rows from being shuffled in vain; it never has more rows.
+FILTER_WORDS = 1 << 20
 
 _ODD = np.random.default_rng(11).integers(1, 2**63, TREES * TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -220,6 +222,21 @@ def _node(tree: Column, level: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(level)), F.xxhash64(tree), step)
 
 
+def _probably_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``listed``; a join that follows drops the rest.
+
+    Each listed key turns on one bit of a table of fixed size, which is sent to every task.
+    """
+
+    def word(x: Column) -> Column:
+        return F.pmod(x, F.lit(FILTER_WORDS)).cast("int")
+
+    bit = F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
+    marks = listed.groupBy(word(F.xxhash64(key)).alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    found = rows.join(F.broadcast(marks), word(F.xxhash64(key)) == F.col("_word"))
+    return found.filter(F.call_function("getbit", "_bits", bit) == 1).select(*rows.columns)
+
+
 def _load() -> Column:
     return F.greatest(F.count(F.lit(1)) / MAX_DOCS, F.sum("n_chars") / MAX_CHARS)
 
@@ -275,7 +292,7 @@ def _candidates(sets: DataFrame, labels: DataFrame, min_percent: int, scratch: s
     largest = F.max(F.struct("n_linked", "label"))["label"].alias("largest")
     mixed = firsts.groupBy("shingle").agg(largest, (F.min("label") != F.max("label")).alias("mixed")).filter("mixed")
     mixed = materialize(mixed.select("shingle", "largest"), f"{scratch}/mixed")
-    shared = firsts.join(mixed, "shingle").select(
+    shared = _probably_listed(firsts, "shingle", mixed).join(mixed, "shingle").select(
         "shingle", "doc_id", "label", (F.col("label") != F.col("largest")).alias("outside"), "size", (F.col("size") - F.col("place")).alias("left")
     )
     shared = materialize(shared, f"{scratch}/shared")
@@ -305,12 +322,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_perce
     sets = known.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = sets.dropDuplicates(["doc_id"])
 
-    def links(members: DataFrame) -> DataFrame:
-        texts = docs.select("doc_id", "text").join(members, "doc_id").select("node", "doc_id", "text")
+    def links(members: DataFrame, name: str) -> DataFrame:
+        members = materialize(members, f"{scratch}/{name}")
+        texts = _probably_listed(docs.select("doc_id", "text"), "doc_id", members)
+        texts = texts.join(members, "doc_id").select("node", "doc_id", "text")
         return texts.repartition("node").sortWithinPartitions("node").mapInPandas(_compare_nodes(width, min_percent), "node long, key long")
 
-    labels = connected_labels(links(_members(sets, scratch)), f"{scratch}/trees")
-    missed = links(_candidates(sets, labels, min_percent, scratch))
+    labels = connected_labels(links(_members(sets, scratch), "tree-members"), f"{scratch}/trees")
+    missed = links(_candidates(sets, labels, min_percent, scratch), "candidates")
     labels = connected_labels(labels.select("node", F.col("label").alias("key")).unionByName(missed), scratch)
     return (
         sketches.select("doc_id", "n_shingles", "set_key")
