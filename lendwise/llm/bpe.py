@@ -5,7 +5,7 @@ clean-up and the split are run by the ``tokenizers`` library, the merges here: a
 tree over the ranks of adjacent pairs has the lowest rank at its root, and walking down to
 the left finds where it stands. A merge changes three leaves, so a word of n symbols takes
 n log n steps, however long it is. Many words are merged at once, each step taking one merge
-in every word. Words are remembered, up to a fixed number of characters.
+in every word; very long words are merged alone. Words are remembered, up to a fixed number of characters.
 
 The vocabulary is read once by the driver and sent to the tasks. Null texts encode as empty.
 """
@@ -34,7 +34,9 @@ REMEMBERED_CHARS = 2_000_000
 CHARS_AT_ONCE = 1_000_000
 #: Words are merged in blocks of so many characters, unless one is longer.
 MERGED_AT_ONCE = 1 << 17
-NO_MERGE = np.iinfo(np.int32).max
+#: Longer words are merged one by one, since few share a step.
+LONG_WORD = 1024
+NO_MERGE = int(np.iinfo(np.int32).max)
 
 
 class PairTree:
@@ -118,6 +120,10 @@ class BpeCodec:
         sizes = np.array([max(2, 1 << (n - 1).bit_length()) for n in lengths.tolist()])
         for size in np.unique(sizes).tolist():
             group = np.flatnonzero(sizes == size)
+            if size > LONG_WORD:
+                for i in group.tolist():
+                    found[i] = self._merge_long(words[i], size)
+                continue
             step = max(1, MERGED_AT_ONCE // size)
             for start in range(0, len(group), step):
                 chosen = group[start : start + step]
@@ -156,6 +162,53 @@ class BpeCodec:
                 inner, first = rows[some], first[some]
                 tree.set(inner, first, self._ranks(tokens[inner, first], tokens[inner, at[some]]))
 
+    def _merge_long(self, word: str, size: int) -> bytes:
+        """As ``_merge`` for a single word, on plain lists."""
+        codes = np.frombuffer(word.encode("utf-32-le"), np.uint32)
+        n = len(codes)
+        symbols = np.append(self.inner[codes[:-1]], self.last[codes[-1]])
+        ranks = np.full((1, size), NO_MERGE, np.int32)
+        ranks[0, : n - 1] = self._ranks(symbols[:-1], symbols[1:])
+        low, tokens = PairTree(ranks).low[0].tolist(), symbols.tolist()
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        known: dict[tuple[int, int], int] = {}
+
+        def put(place: int, rank: int) -> None:
+            node = place + size
+            low[node] = rank
+            while node > 1:
+                lowest = min(low[node], low[node ^ 1])
+                node >>= 1
+                if low[node] == lowest:
+                    return
+                low[node] = lowest
+
+        def update(place: int) -> None:
+            following = after[place]
+            if following == n:
+                return put(place, NO_MERGE)
+            pair = tokens[place], tokens[following]
+            if pair not in known:
+                known[pair] = int(self._ranks(np.array(pair[:1]), np.array(pair[1:]))[0])
+            put(place, known[pair])
+
+        while low[1] < NO_MERGE:
+            rank, node = low[1], 1
+            while node < size:
+                node = 2 * node + (low[2 * node] != rank)
+            at = node - size
+            gone = after[at]
+            tokens[at], tokens[gone] = int(self.merged[rank]), -1
+            after[at] = after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            put(gone, NO_MERGE)
+            update(at)
+            if before[at] >= 0:
+                update(before[at])
+        merged = np.array(tokens, np.int32)
+        return merged[merged >= 0].tobytes()
+
     def _learn(self, chunks: set[str]) -> None:
         """Remember the tokens of texts without blanks."""
         words: dict[str, int] = {}

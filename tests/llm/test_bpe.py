@@ -24,6 +24,15 @@ def test_codec_equals_the_library():
         assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_of_a_hundred_thousand_characters():
+    definition = bpe.read_definition()
+    codec, library = bpe.BpeCodec(definition), Tokenizer.from_str(definition)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("etaoinshrdlu", k=100_000)), "ab" * 50_000, "a" * 1025, "é日" + "the" * 700]
+    for text, ids in zip(texts, codec.encode(texts)):
+        assert ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_keeps_other_columns(spark):
     docs = table(spark, odd_texts()).withColumn("extra", F.lit(1))
     coded = bpe.encode_documents(docs)
