@@ -6,15 +6,17 @@ the loan was due before it started, start month and weekday, item type, publicat
 year, the borrower's age at the start); the model is Spark ML's distributed
 logistic regression, whose gradient passes are tree aggregations over the
 partitions. The feature table is written once, so training passes and scoring read
-a stable copy.
+a stable copy. Scoring applies the fitted weights with built-in expressions, so no model
+object has to be sent to the tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +61,21 @@ def risk_pipeline() -> Pipeline:
 
 def train(features: DataFrame) -> PipelineModel:
     """Fit the pipeline on returned loans."""
-    return risk_pipeline().fit(features.filter(F.col("late").isNotNull()))
+    returned = features.filter(F.col("late").isNotNull())
+    return risk_pipeline().fit(returned)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Probability of a late return for each row of ``features``."""
-    scored = model.transform(features)
-    return scored.select(
-        "loan_id", "member_id", "item_id", vector_to_array("probability")[1].alias("late_probability")
-    )
+    indexer, *_, regression = model.stages
+    weights = [float(w) for w in regression.coefficients.toArray()]
+    numeric, by_type = weights[: len(NUMERIC_FEATURES)], weights[len(NUMERIC_FEATURES) :]
+    # The weight after those of the known item types is for all others.
+    known = F.create_map(*[F.lit(x) for pair in zip(indexer.labels, by_type) for x in pair])
+    terms = [F.col(name) * F.lit(weight) for name, weight in zip(NUMERIC_FEATURES, numeric)]
+    terms.append(F.coalesce(known[F.col("item_type_key")], F.lit(by_type[len(indexer.labels)])))
+    margin = reduce(lambda a, b: a + b, terms, F.lit(float(regression.intercept)))
+    return features.select("loan_id", "member_id", "item_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("late_probability"))
 
 
 def late_return_risk(loans: DataFrame, members: DataFrame, items: DataFrame, scratch: str) -> DataFrame:

@@ -165,3 +165,18 @@ def test_components_of_long_chain_and_random_graphs(spark, tmp_path):
     df = spark.createDataFrame(edges + edges[:5], "node bigint, key string")
     got = {r.node: r.label for r in connected_labels(df, str(tmp_path / "cc")).collect()}
     assert got == expected
+
+
+def test_risk_scores_are_the_models_and_need_no_model_in_the_tasks(spark, tiny):
+    """Also for an item type that training never saw."""
+    from pyspark.ml.functions import vector_to_array
+
+    t = Tables(spark, tiny)
+    features = risk.loan_features(t.loans, t.members, t.catalogue_item)
+    model = risk.train(features.filter("item_type_key != '1'"))
+    scores = risk.score(model, features)
+    assert "UDF" not in scores._jdf.queryExecution().executedPlan().toString()
+    by_model = model.transform(features).select("loan_id", vector_to_array("probability")[1].alias("expected"))
+    rows = scores.join(by_model, "loan_id").collect()
+    assert len(rows) == features.count()
+    assert all(abs(r.late_probability - r.expected) < 1e-9 for r in rows)
