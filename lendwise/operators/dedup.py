@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lendwise.operators.dealing import deal, tasks_for
+
 
 def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     keys = [key] if isinstance(key, str) else list(key)
@@ -19,4 +21,4 @@ def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 def distinct_loans(loans: DataFrame) -> DataFrame:
     """One row per ``loan_id`` (repeated loan rows are exact copies)."""
-    return one_per_key(loans, "loan_id")
+    return one_per_key(deal(loans, "loan_id", tasks_for(loans)), "loan_id")

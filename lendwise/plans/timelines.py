@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.clock import DEFAULT_AS_OF, as_of_date
+from lendwise.operators.dealing import FEW_TASKS, deal, tasks_for
 from lendwise.operators.dedup import distinct_loans, one_per_key
 from lendwise.schema import LOAN_VALUE_COLUMNS
 from lendwise.sources.tables import Tables
@@ -28,7 +29,9 @@ def loan_versions(loans: DataFrame, loan_changes: DataFrame) -> DataFrame:
         "loan_id", F.lit(None).cast("long").alias("seq"), *LOAN_VALUE_COLUMNS, F.lit(None).cast("timestamp").alias("recorded_from")
     )
     changed = loan_changes.select("loan_id", "seq", *LOAN_VALUE_COLUMNS, F.col("ingested_at").alias("recorded_from"))
-    states = one_per_key(stored.unionByName(changed).repartition("loan_id"), ["loan_id", "seq"])
+    recorded, tasks = stored.unionByName(changed), tasks_for(loans, loan_changes)
+    dealt = deal(recorded, "loan_id", tasks) if tasks > FEW_TASKS else recorded.repartition("loan_id")
+    states = one_per_key(dealt, ["loan_id", "seq"])
     order = Window.partitionBy("loan_id").orderBy(F.col("seq").asc_nulls_first())
     return states.select(
         "loan_id",
