@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.clock import date_before
 from lendwise.functions.money import DEFAULT_RATE, money, recalculated_fee, sum_money
+from lendwise.operators.dealing import deal, tasks_for
 from lendwise.operators.merge import latest_changes
 from lendwise.plans.changes import merge_loan_changes, merge_payment_changes
 from lendwise.plans.ledger import account_values, fee_totals, payment_totals
@@ -21,10 +22,10 @@ def _altered(feed: DataFrame, faulty: Column, corrected: DataFrame, key: str, va
     Only keys that a faulty change names can differ, and all of these have a latest change.
     """
     keys = feed.filter(faulty).select(key).distinct()
-    before = latest_changes(feed.join(keys, key, "left_semi"), key, values)
+    before = latest_changes(feed.join(keys, key, "left_semi"), key, values, tasks_for(feed))
     if fee is not None:
         before = before.withColumn("overdue_fee", fee)
-    after = corrected.join(keys, key, "left_semi")
+    after = deal(corrected, key, tasks_for(corrected)).join(keys, key, "left_semi")
     both = before.select(key, F.struct(*values).alias("before")).join(after.select(key, F.struct(*values).alias("after")), key, "left")
     return both.filter(~F.col("before").eqNullSafe(F.col("after")))
 

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
 from lendwise.operators import dealing
 from lendwise.operators.dedup import distinct_loans
+from lendwise.plans.back_out import run_back_out_changes
 from lendwise.plans.changes import merge_loan_changes
+from lendwise.plans.ledger import run_incremental_fine_refresh
 from lendwise.plans.timelines import loan_versions
 from lendwise.sources.tables import Tables
+from lendwise.streaming.jobs import run_stream_item_availability, run_stream_member_balances
 from tests.oracle import spark_rows
 
+MODULE_THAT_DEALS = {
+    run_back_out_changes: "lendwise.plans.back_out",
+    run_incremental_fine_refresh: "lendwise.plans.ledger",
+    run_stream_item_availability: "lendwise.streaming.feeds",
+    run_stream_member_balances: "lendwise.streaming.feeds",
+}
+
 
 @pytest.mark.parametrize("job", ["distinct_loans", "merge_loan_changes", "loan_versions"])
 def test_tasks_follow_the_rows_and_results_stay(spark, tiny, monkeypatch, job):
@@ -27,3 +39,19 @@ def test_tasks_follow_the_rows_and_results_stay(spark, tiny, monkeypatch, job):
     rows_of_a_task = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert rows_of_a_task < 300
     assert sorted(spark_rows(dealt), key=repr) == expected
+
+
+@pytest.mark.parametrize("run", list(MODULE_THAT_DEALS))
+def test_jobs_give_the_same_rows_when_their_tables_are_dealt_out(spark, tiny, monkeypatch, run):
+    expected = sorted(spark_rows(run(spark, tiny)), key=repr)
+    dealt = []
+
+    def recorded(df, *args, deal=dealing.deal):
+        out = deal(df, *args)
+        dealt.append(out is not df)
+        return out
+
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(sys.modules[MODULE_THAT_DEALS[run]], "deal", recorded)
+    assert sorted(spark_rows(run(spark, tiny)), key=repr) == expected
+    assert any(dealt)
