@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from lendwise.operators.dealing import deal, tasks_for
 from lendwise.operators.merge import latest_changes, merge_changes
 from lendwise.schema import SCHEMAS
 
@@ -124,7 +125,8 @@ class ChangeLog:
     def winners(self, changes: DataFrame) -> DataFrame:
         """The latest of several logged changes per key."""
         latest = F.max(F.struct("seq", "op", *self.values)).alias("w")
-        return changes.groupBy(self.key).agg(latest, F.max("inserted").alias("inserted")).select(self.key, "w.*", "inserted")
+        dealt = deal(changes.select(self.key, "seq", "op", *self.values, "inserted"), self.key, tasks_for(changes))
+        return dealt.groupBy(self.key).agg(latest, F.max("inserted").alias("inserted")).select(self.key, "w.*", "inserted")
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Write the batch's winning change per key; return what was written."""
@@ -153,12 +155,14 @@ class ChangeLog:
     def states(self, base: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The merged rows of the keys in a batch, before and after it."""
         stored = self._of_batch(base, self.batches.batch(batch_id))
-        before, after = (merge_changes(stored, changes, self.key, self.values) for changes in self.touched(batch_id))
+        tasks = tasks_for(self.batches.before(batch_id), self.batches.batch(batch_id))
+        before, after = (merge_changes(stored, changes, self.key, self.values, tasks) for changes in self.touched(batch_id))
         return before, after
 
     def _of_batch(self, rows: DataFrame, new: DataFrame) -> DataFrame:
         low, high = new.agg(F.min(self.key), F.max(self.key)).first()
-        return rows.filter(F.col(self.key).between(F.lit(low), F.lit(high))).join(new.select(self.key), self.key, "left_semi")
+        near, tasks = rows.filter(F.col(self.key).between(F.lit(low), F.lit(high))), tasks_for(rows)
+        return deal(near, self.key, tasks).join(new.select(self.key), self.key, "left_semi")
 
 
 class RunningSums:
