@@ -20,6 +20,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.operators.dealing import deal, tasks_for
 from lendwise.operators.dedup import distinct_loans
 from lendwise.sources.tables import Tables
 from lendwise.sources.workspace import materialize, run_folder
@@ -62,7 +63,7 @@ def risk_pipeline() -> Pipeline:
 def train(features: DataFrame) -> PipelineModel:
     """Fit the pipeline on returned loans."""
     returned = features.filter(F.col("late").isNotNull())
-    return risk_pipeline().fit(returned)
+    return risk_pipeline().fit(deal(returned, "loan_id", tasks_for(returned)))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
