@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.clock import DEFAULT_AS_OF, date_before
 from lendwise.functions.money import DEFAULT_RATE, money, recalculated_fee, sum_money
+from lendwise.operators.dealing import deal, tasks_for
 from lendwise.operators.dedup import distinct_loans
 from lendwise.operators.ids import assign_ids, max_id
 from lendwise.operators.merge import latest_changes
@@ -137,20 +138,20 @@ def debtors_ranked(ledger: DataFrame, k: int = 100) -> DataFrame:
 
 def touched_members(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Member ids before and after each winning change of a feed (distinct)."""
-    winners = latest_changes(changes, key, ["member_id"])
+    tasks = tasks_for(base, changes)
+    winners = latest_changes(changes, key, ["member_id"], tasks)
     after = winners.select("member_id")
-    before = base.select(key, "member_id").join(winners.select(key), key, "left_semi").select("member_id")
+    before = deal(base.select(key, "member_id"), key, tasks).join(winners.select(key), key, "left_semi").select("member_id")
     return after.unionByName(before).filter(F.col("member_id").isNotNull()).distinct()
 
 
 def refresh_accounts(fine, merged_loans, merged_payment, touched, as_of=DEFAULT_AS_OF, rate=DEFAULT_RATE) -> DataFrame:
     """Accounts of ``touched`` members get fresh ledger values; others keep theirs.
-    ``merged_loans`` must hold one row per loan id."""
-    loans_t = merged_loans.join(touched, "member_id", "left_semi")
-    pay_t = merged_payment.join(touched, "member_id", "left_semi")
+    ``merged_loans`` must hold one row per loan id. Loans and payments are summed up before they
+    meet the accounts, so only one row per member and task is shuffled."""
     fine_t = fine.join(touched, "member_id", "left_semi")
-    priced = loans_t.withColumn("overdue_fee", recalculated_fee(rate))
-    fresh = ledger_from_priced(priced, pay_t, fine_t, as_of).select(
+    priced = merged_loans.withColumn("overdue_fee", recalculated_fee(rate))
+    fresh = ledger_from_priced(priced, merged_payment, fine_t, as_of).select(
         "fine_id",
         F.col("total_fine").alias("new_total"),
         F.col("amount_paid").alias("new_paid"),
