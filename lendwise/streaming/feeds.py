@@ -212,4 +212,6 @@ class RunningSums:
         new = self.batches.write(sums.withColumn("since", F.lit(since).cast("long")), batch_id)
         stored = self.batches.before(batch_id).filter(F.col("since") == since).unionByName(new)
         amount = F.col("amount") if counted is None else F.when(counted, F.col("amount"))
-        return stored.join(change.select(self.key).distinct(), self.key, "left_semi").groupBy(self.key).agg(self._total(amount))
+        # Summed up first, so that one row per key and task is shuffled, not one per day.
+        totals = stored.groupBy(self.key).agg(self._total(amount))
+        return totals.join(change.select(self.key).distinct(), self.key, "left_semi")
