@@ -34,3 +34,9 @@ def deal(df: DataFrame, key: str | list[str], tasks: int) -> DataFrame:
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [key] if isinstance(key, str) else key
     return df.repartition(max(tasks, usual), *keys)
+
+
+def gather(df: DataFrame, key: str | list[str], tasks: int) -> DataFrame:
+    """As ``deal``, but the rows of a key come together in one task however few the rows are."""
+    keys = [key] if isinstance(key, str) else key
+    return deal(df, keys, tasks) if tasks > FEW_TASKS else df.repartition(*keys)

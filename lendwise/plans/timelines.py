@@ -4,20 +4,27 @@ of items out on each day, and which author a member borrows next.
 An institutional member or a popular item may hold a large share of all loans, so no
 job here sorts all loans of one member or item in one task. Windows cover the loans of
 one member or item on one day; what must look across days works on one summary row per
-day, or on blocks of days.
+day, or per pair of days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import heapq
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.clock import DEFAULT_AS_OF, as_of_date
-from lendwise.operators.dealing import FEW_TASKS, deal, tasks_for
+from lendwise.operators.dealing import gather, tasks_for
 from lendwise.operators.dedup import distinct_loans, one_per_key
 from lendwise.schema import LOAN_VALUE_COLUMNS
 from lendwise.sources.tables import Tables
 
+#: The day number on which a loan without an end date comes back.
+NEVER = 2**31 - 1
+
 
 def loan_versions(loans: DataFrame, loan_changes: DataFrame) -> DataFrame:
     """Every recorded state of every loan, with the span in which it was the latest known.
@@ -30,8 +37,7 @@ def loan_versions(loans: DataFrame, loan_changes: DataFrame) -> DataFrame:
     )
     changed = loan_changes.select("loan_id", "seq", *LOAN_VALUE_COLUMNS, F.col("ingested_at").alias("recorded_from"))
     recorded, tasks = stored.unionByName(changed), tasks_for(loans, loan_changes)
-    dealt = deal(recorded, "loan_id", tasks) if tasks > FEW_TASKS else recorded.repartition("loan_id")
-    states = one_per_key(dealt, ["loan_id", "seq"])
+    states = one_per_key(gather(recorded, "loan_id", tasks), ["loan_id", "seq"])
     order = Window.partitionBy("loan_id").orderBy(F.col("seq").asc_nulls_first())
     return states.select(
         "loan_id",
@@ -44,64 +50,71 @@ def loan_versions(loans: DataFrame, loan_changes: DataFrame) -> DataFrame:
     )
 
 
-def _covering_blocks(first: Column, end: Column, levels: int) -> Column:
-    """The fewest aligned blocks of 1, 2, 4, ... days that make up the days from ``first``
-    up to, not including, ``end``. A block is named by one number, see ``_blocks_of_day``."""
-    blocks = []
-    for k in range(levels):
-        low, high = F.shiftright(first + F.lit((1 << k) - 1), k), F.shiftright(end, k)
-        name = F.lit(1 << (levels - k))
-        blocks.append(F.when((low < high) & (low % 2 == 1), name + low))
-        blocks.append(F.when((low < high) & (high % 2 == 1), name + high - 1))
-    return F.array_compact(F.array(*blocks))
+def _still_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each item and day: the earlier loans still out on that day, and which of them began last.
 
-
-def _blocks_of_day(day: Column, levels: int) -> Column:
-    """The block of every length that holds ``day``."""
-    return F.array(*[F.lit(1 << (levels - k)) + F.shiftright(day, k) for k in range(levels)])
+    Takes rows ``item_id, day, until, loans, last_id`` sorted by item, day and last id, each for
+    the loans that went out on ``day`` and came back on ``until``. Days without such earlier loans
+    give no row.
+    """
+    item = day = None
+    returns, latest, out = [], [], 0  # a heap of (until, loans), and a stack of (until, last_id)
+    for batch in batches:
+        found = []
+        for row_item, row_day, until, loans, last_id in zip(*(batch[c].tolist() for c in ("item_id", "day", "until", "loans", "last_id"))):
+            if row_item != item:
+                item, day = row_item, None
+                returns, latest, out = [], [], 0
+            if row_day != day:
+                day = row_day
+                while returns and returns[0][0] <= day:
+                    out -= heapq.heappop(returns)[1]
+                while latest and latest[-1][0] <= day:
+                    latest.pop()
+                if out:
+                    found.append((item, day, out, latest[-1][1]))
+            if until > day:
+                heapq.heappush(returns, (until, loans))
+                latest.append((until, last_id))
+                out += loans
+        yield pd.DataFrame(found, columns=["item_id", "day", "earlier", "latest_id"])
 
 
 def overlapping_loans(loans: DataFrame) -> DataFrame:
     """Loans that began while their item was still out on an earlier loan.
 
-    Each loan's days out are cut into few aligned blocks of days, and the loans in a block
-    are summed up per item: how many, and which began last. A loan then looks up the
-    blocks that hold its first day, one per block length. So a popular item costs many
-    small groups instead of one large one. Loans of the same day are compared in a
-    window of their own, since there the smaller loan id came first.
+    The loans of an item that began and ended on the same days are first summed up in one row.
+    An item's rows are then gone through by day, so a popular item costs at most one row per pair
+    of days, however many loans it has. Loans of the same day are compared in a window of
+    their own, since there the smaller loan id came first.
+
+    Repeated rows are equal in every column, so they meet where an item's loans of a day do.
     """
-    loans = distinct_loans(loans.select("loan_id", "item_id", "member_id", "loan_start", "loan_end"))
-    span = loans.agg(F.min(F.unix_date("loan_start")).alias("first"), F.max(F.unix_date("loan_start")).alias("last")).first()
-    first, last = span["first"] or 0, span["last"] or 0
-    levels = (last - first + 1).bit_length()
-    day = F.unix_date("loan_start") - F.lit(first)
+    tasks, of_day = tasks_for(loans), ["item_id", "loan_start"]
+    columns = ["loan_id", "item_id", "member_id", "loan_start"]
+    loans = one_per_key(gather(loans.select(*columns, "loan_end"), of_day, tasks), [*of_day, "loan_id"])
     stays_out = F.col("loan_end").isNull() | (F.col("loan_end") > F.col("loan_start"))
-    began = F.struct("loan_start", "loan_id")
-
-    out_until = F.least(F.coalesce(F.unix_date("loan_end"), F.lit(last + 1)), F.lit(last + 1)) - F.lit(first)
-    per_block = (
-        loans.filter(stays_out)
-        .select("item_id", began.alias("began"), F.explode(_covering_blocks(day + 1, out_until, levels)).alias("block"))
-        .groupBy("item_id", "block")
-        .agg(F.count(F.lit(1)).alias("others"), F.max("began").alias("latest"))
+
+    until = F.when(stays_out, F.coalesce(F.unix_date("loan_end"), F.lit(NEVER))).otherwise(F.unix_date("loan_start"))
+    spans = (
+        loans.filter(F.col("item_id").isNotNull() & F.col("loan_start").isNotNull())
+        .groupBy(*of_day, until.alias("until"))
+        .agg(F.count(F.lit(1)).alias("loans"), F.max("loan_id").alias("last_id"))
+        .select("item_id", F.unix_date("loan_start").alias("day"), "until", "loans", "last_id")
     )
-    columns = ["loan_id", "item_id", "member_id", "loan_start"]
-    from_earlier_days = (
-        loans.select(*columns, F.explode(_blocks_of_day(day, levels)).alias("block"))
-        .join(per_block, ["item_id", "block"])
-        .select(*columns, "others", "latest")
+    by_item = gather(spans, "item_id", tasks).sortWithinPartitions("item_id", "day", "last_id")
+    earlier = by_item.mapInPandas(_still_out, "item_id long, day int, earlier long, latest_id long").select(
+        "item_id", F.date_from_unix_date("day").alias("loan_start"), "earlier", "latest_id"
     )
-    same_day = Window.partitionBy("item_id", "loan_start").orderBy("loan_id").rowsBetween(Window.unboundedPreceding, -1)
-    from_same_day = loans.select(
-        *columns,
-        F.count(F.when(stays_out, F.lit(1))).over(same_day).alias("others"),
-        F.max(F.when(stays_out, began)).over(same_day).alias("latest"),
-    ).filter(F.col("others") > 0)
+    same_day = Window.partitionBy(*of_day).orderBy("loan_id").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        from_earlier_days.unionByName(from_same_day)
-        .groupBy(*columns)
-        .agg(F.sum("others").alias("still_out"), F.max("latest").alias("latest"))
-        .select(*columns, "still_out", F.col("latest.loan_id").alias("previous_loan_id"))
+        loans.join(earlier, of_day, "left")
+        .select(
+            *columns,
+            (F.coalesce("earlier", F.lit(0)) + F.count(F.when(stays_out, F.lit(1))).over(same_day)).alias("still_out"),
+            F.coalesce(F.max(F.when(stays_out, F.col("loan_id"))).over(same_day), "latest_id").alias("previous_loan_id"),
+        )
+        .filter("still_out > 0")
     )
 
 

@@ -52,6 +52,11 @@ def test_overlaps_of_one_busy_item(spark):
     assert {r.loan_id: (r.still_out, r.previous_loan_id) for r in found} == expected
 
 
+def test_overlaps_are_found_without_multiplying_loans(spark, tiny):
+    plan = timelines.run_overlapping_loans(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+
+
 def test_no_loans_give_no_rows(spark):
     loans, payment = (spark.createDataFrame([], SCHEMAS[t]) for t in ("loans", "payment"))
     items, types = (spark.createDataFrame([], SCHEMAS[t]) for t in ("catalogue_item", "item_type"))
