@@ -19,6 +19,9 @@ def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def distinct_loans(loans: DataFrame) -> DataFrame:
-    """One row per ``loan_id`` (repeated loan rows are exact copies)."""
-    return one_per_key(deal(loans, "loan_id", tasks_for(loans)), "loan_id")
+def distinct_loans(loans: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per ``loan_id`` (repeated loan rows are exact copies).
+
+    ``tasks`` is for callers who know how many the rows are worth; without it they are counted.
+    """
+    return one_per_key(deal(loans, "loan_id", tasks or tasks_for(loans)), "loan_id")

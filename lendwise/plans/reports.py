@@ -7,7 +7,7 @@ after its filters so that pushed-down predicates shrink the shuffle.
 
 Joins carry no hints: the catalogue, members and authors grow with the library,
 so Spark picks broadcast only when the measured side is under the broadcast
-threshold, and adaptive execution splits partitions of hot members and items.
+threshold. Reports that list every loan deal large tables out by the key of each join.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from lendwise.functions.clock import DEFAULT_AS_OF, as_of_date, date_within
 from lendwise.functions.money import DEFAULT_RATE, money, rate_literal, recalculated_fee
 from lendwise.functions.text import folded, folded_literal, starts_with_pattern
+from lendwise.operators.dealing import deal, tasks_for
 from lendwise.operators.dedup import distinct_loans
 from lendwise.sources.tables import Tables
 
@@ -55,33 +56,42 @@ def item_details(items: DataFrame, authors: DataFrame, item_types: DataFrame) ->
     )
 
 
-def _loan_history(loans, members, items, authors, item_types) -> DataFrame:
-    # The loans are joined to each lookup table directly, never to a pre-joined
-    # catalogue: a join's estimated size is the product of its inputs, so a
-    # pre-joined lookup side would look larger than the loans and the loans would
-    # be broadcast. This way each lookup table is broadcast only when its own
-    # size is under the threshold, and the loans stream through.
-    return (
-        loans.join(
-            items.select("item_id", "title", "author_id", "type_id", "published_year", "isbn", "date_added"),
-            "item_id",
-        )
-        .join(item_types.select("type_id", "item_type"), "type_id")
+def _looked_up(loans: DataFrame, tasks: int, **lookups: DataFrame) -> DataFrame:
+    """Loans joined to each lookup table on the column it is given for (inner matches only).
+
+    Large tables are shuffled for each join, so the table that adds least to a row comes first.
+    Each time the loans are dealt out to ``tasks`` tasks, so that a task's share stays the same
+    as the library grows; only a member or item with more loans than that makes a larger one.
+    """
+    for key, lookup in lookups.items():
+        loans = deal(loans, key, tasks).join(lookup, key)
+    return loans
+
+
+def _loan_history(loans, members, items, authors, item_types, tasks) -> DataFrame:
+    # Items get their author and type before they meet the loans: there are far fewer of them.
+    found = items.select("item_id", "title", "author_id", "type_id", "published_year", "isbn", "date_added")
+    details = (
+        found.join(item_types.select("type_id", "item_type"), "type_id")
         .join(authors.select("author_id", "author_first_name", "author_last_name"), "author_id")
-        .join(members.select("member_id", "first_name", "last_name"), "member_id")
-        .select(*LOAN_HISTORY_COLUMNS)
+        .drop("type_id", "author_id")
     )
+    loans = loans.select("loan_id", "member_id", "item_id", "loan_start", "loan_due", "overdue_fee")
+    borrowers = members.select("member_id", "first_name", "last_name")
+    return _looked_up(loans, tasks, member_id=borrowers, item_id=details).select(*LOAN_HISTORY_COLUMNS)
 
 
 def loan_history(loans, members, items, authors, item_types) -> DataFrame:
     """Every loan with borrower names, item, author and type, and the stored fee."""
-    return _loan_history(distinct_loans(loans), members, items, authors, item_types)
+    tasks = tasks_for(loans)
+    return _loan_history(distinct_loans(loans, tasks), members, items, authors, item_types, tasks)
 
 
 def loan_history_with_fees(loans, members, items, authors, item_types, rate=DEFAULT_RATE) -> DataFrame:
     """Who borrowed what, and what the late fee is under the fee rule."""
-    priced = distinct_loans(loans).withColumn("overdue_fee", recalculated_fee(rate))
-    return _loan_history(priced, members, items, authors, item_types)
+    tasks = tasks_for(loans)
+    priced = distinct_loans(loans, tasks).withColumn("overdue_fee", recalculated_fee(rate))
+    return _loan_history(priced, members, items, authors, item_types, tasks)
 
 
 def title_search(items, item_types, authors, prefix: str | None = "The") -> DataFrame:

@@ -12,6 +12,7 @@ from lendwise.operators.dedup import distinct_loans
 from lendwise.plans.back_out import run_back_out_changes
 from lendwise.plans.changes import merge_loan_changes
 from lendwise.plans.ledger import run_incremental_fine_refresh
+from lendwise.plans.reports import run_loan_history, run_loan_history_with_fees
 from lendwise.plans.timelines import loan_versions
 from lendwise.sources.tables import Tables
 from lendwise.streaming.jobs import run_stream_item_availability, run_stream_member_balances
@@ -41,6 +42,22 @@ def test_tasks_follow_the_rows_and_results_stay(spark, tiny, monkeypatch, job):
     assert sorted(spark_rows(dealt), key=repr) == expected
 
 
+@pytest.mark.parametrize("run", [run_loan_history_with_fees])
+def test_lists_of_all_loans_deal_their_joins_out(spark, tiny, monkeypatch, run):
+    expected = sorted(spark_rows(run(spark, tiny)), key=repr)
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    listed = run(spark, tiny)
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert all(f"RepartitionByExpression [{key}#" in plan for key in ("loan_id", "member_id", "item_id"))
+    assert sorted(spark_rows(listed), key=repr) == expected
+
+
+def test_authors_meet_the_items_before_the_loans_do(spark, tiny):
+    lines = run_loan_history(spark, tiny)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [key for line in lines if "Join Inner" in line for key in ("item_id", "author_id") if key in line]
+    assert joins == ["item_id", "author_id"]
+
+
 @pytest.mark.parametrize("run", list(MODULE_THAT_DEALS))
 def test_jobs_give_the_same_rows_when_their_tables_are_dealt_out(spark, tiny, monkeypatch, run):
     expected = sorted(spark_rows(run(spark, tiny)), key=repr)
