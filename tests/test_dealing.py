@@ -42,7 +42,7 @@ def test_tasks_follow_the_rows_and_results_stay(spark, tiny, monkeypatch, job):
     assert sorted(spark_rows(dealt), key=repr) == expected
 
 
-@pytest.mark.parametrize("run", [run_loan_history_with_fees])
+@pytest.mark.parametrize("run", [run_loan_history, run_loan_history_with_fees])
 def test_lists_of_all_loans_deal_their_joins_out(spark, tiny, monkeypatch, run):
     expected = sorted(spark_rows(run(spark, tiny)), key=repr)
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
