@@ -200,25 +200,24 @@ def loan_with_item(loans, items, loan_id: int = 11) -> DataFrame:
 
 def loan_fee_report(loans, members, items, rate=DEFAULT_RATE) -> DataFrame:
     """Every loan with its recalculated fee, its borrower's contact details and its item."""
-    priced = distinct_loans(loans).withColumn("overdue_fee", recalculated_fee(rate))
-    return (
-        priced.join(items.select("item_id", "title", "current_status"), "item_id")
-        .join(members.select("member_id", "first_name", "last_name", "email", "telephone"), "member_id")
-        .select(
-            "loan_id",
-            "member_id",
-            "item_id",
-            "loan_start",
-            "loan_due",
-            "loan_end",
-            "overdue_fee",
-            "first_name",
-            "last_name",
-            "email",
-            "telephone",
-            "title",
-            "current_status",
-        )
+    tasks = tasks_for(loans)
+    priced = distinct_loans(loans, tasks).withColumn("overdue_fee", recalculated_fee(rate))
+    borrowers = members.select("member_id", "first_name", "last_name", "email", "telephone")
+    found = items.select("item_id", "title", "current_status")
+    return _looked_up(priced, tasks, item_id=found, member_id=borrowers).select(
+        "loan_id",
+        "member_id",
+        "item_id",
+        "loan_start",
+        "loan_due",
+        "loan_end",
+        "overdue_fee",
+        "first_name",
+        "last_name",
+        "email",
+        "telephone",
+        "title",
+        "current_status",
     )
 
 

@@ -12,7 +12,7 @@ from lendwise.operators.dedup import distinct_loans
 from lendwise.plans.back_out import run_back_out_changes
 from lendwise.plans.changes import merge_loan_changes
 from lendwise.plans.ledger import run_incremental_fine_refresh
-from lendwise.plans.reports import run_loan_history, run_loan_history_with_fees
+from lendwise.plans.reports import run_loan_fee_report, run_loan_history, run_loan_history_with_fees
 from lendwise.plans.timelines import loan_versions
 from lendwise.sources.tables import Tables
 from lendwise.streaming.jobs import run_stream_item_availability, run_stream_member_balances
@@ -42,7 +42,7 @@ def test_tasks_follow_the_rows_and_results_stay(spark, tiny, monkeypatch, job):
     assert sorted(spark_rows(dealt), key=repr) == expected
 
 
-@pytest.mark.parametrize("run", [run_loan_history, run_loan_history_with_fees])
+@pytest.mark.parametrize("run", [run_loan_history, run_loan_history_with_fees, run_loan_fee_report])
 def test_lists_of_all_loans_deal_their_joins_out(spark, tiny, monkeypatch, run):
     expected = sorted(spark_rows(run(spark, tiny)), key=repr)
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
