@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.hashing import row_hashes
 from lendwise.functions.money import DEFAULT_RATE, with_recalculated_fee
+from lendwise.operators.dealing import gather, tasks_for
 from lendwise.operators.dedup import one_per_key
 from lendwise.operators.ids import assign_ids, max_id
 from lendwise.plans import ledger, maintenance
@@ -40,7 +41,7 @@ def table_difference(before: DataFrame, after: DataFrame, table: str) -> DataFra
         df = df.select(*SCHEMAS[table].fieldNames())
         return df.select(F.col(key), row_hashes(df)[0].alias("row"), F.lit(not is_new).alias("was"), F.lit(is_new).alias("is_now"))
 
-    rows = hashed(before, False).unionByName(hashed(after, True)).repartition(key)
+    rows = gather(hashed(before, False).unionByName(hashed(after, True)), key, tasks_for(before, after))
     distinct = rows.groupBy(key, "row").agg(F.max("was").alias("was"), F.max("is_now").alias("is_now"))
     counts = distinct.groupBy(key).agg(
         F.count_if("was").alias("old"),

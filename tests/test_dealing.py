@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 
 import pytest
@@ -12,6 +13,7 @@ from lendwise.operators.dedup import distinct_loans
 from lendwise.plans.back_out import run_back_out_changes
 from lendwise.plans.changes import merge_loan_changes
 from lendwise.plans.ledger import run_incremental_fine_refresh
+from lendwise.plans.nightly import table_difference
 from lendwise.plans.reports import run_loan_fee_report, run_loan_history, run_loan_history_with_fees
 from lendwise.plans.timelines import loan_versions
 from lendwise.sources.tables import Tables
@@ -72,3 +74,15 @@ def test_jobs_give_the_same_rows_when_their_tables_are_dealt_out(spark, tiny, mo
     monkeypatch.setattr(sys.modules[MODULE_THAT_DEALS[run]], "deal", recorded)
     assert sorted(spark_rows(run(spark, tiny)), key=repr) == expected
     assert any(dealt)
+
+
+def test_comparing_large_tables_deals_their_rows_out(spark, tiny, monkeypatch):
+    t = Tables(spark, tiny)
+    merged = merge_loan_changes(t.loans, t.loan_changes)
+    expected = table_difference(t.loans, merged, "loans").collect()
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 400)
+    compared = table_difference(t.loans, merged, "loans")
+    tasks = dealing.tasks_for(t.loans, merged)
+    assert tasks > 8
+    assert f"hashpartitioning(loan_id, {tasks})" in re.sub(r"#\d+L?", "", compared._jdf.queryExecution().executedPlan().toString())
+    assert compared.collect() == expected
