@@ -196,17 +196,24 @@ class RunningSums:
         return rows.groupBy(*self.grouping, "since").agg(self._total(F.col("amount")))
 
     def update(
-        self, batch_id: int, whole: Callable[[], DataFrame], gained: DataFrame, lost: DataFrame, counted: Column | None = None
+        self,
+        batch_id: int,
+        whole: Callable[[], DataFrame],
+        gained: DataFrame,
+        lost: DataFrame,
+        counted: Column | None = None,
+        tasks: int = 1,
     ) -> DataFrame:
         """Add ``gained`` and take off ``lost``; return ``key, amount`` of the keys in either.
 
         All frames hold ``key, amount``, and ``day`` if sums are kept by day. ``whole`` gives
         the sums before this batch, and is only called where they are not stored. ``counted``
-        says which days the returned amounts include.
+        says which days the returned amounts include. ``tasks`` is how many the rows of ``whole``
+        are worth.
         """
         before = self.batches.batch(batch_id - 1).first() if batch_id else None
         change = gained.unionByName(lost.withColumn("amount", -F.col("amount")))
-        added = change if before else change.unionByName(whole())
+        added = change if before else deal(change.unionByName(whole()), self.grouping, tasks)
         since = before["since"] if before else batch_id
         sums = added.groupBy(*self.grouping).agg(self._total(F.col("amount")))
         new = self.batches.write(sums.withColumn("since", F.lit(since).cast("long")), batch_id)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from lendwise.functions.clock import DEFAULT_AS_OF, date_before
 from lendwise.functions.money import DEFAULT_RATE, money, recalculated_fee
+from lendwise.operators.dealing import tasks_for
 from lendwise.plans.ledger import account_values, fee_totals, payment_totals
 from lendwise.schema import LOAN_VALUE_COLUMNS, MONEY, PAYMENT_VALUE_COLUMNS, SCHEMAS
 from lendwise.sources.tables import Tables
@@ -124,6 +125,7 @@ def stream_loan_changes(
             gained=_fee_amounts(after, rate),
             lost=_fee_amounts(before, rate),
             counted=date_before("day", as_of),
+            tasks=tasks_for(base),
         )
         refreshed = fine.join(totals, "member_id").select("fine_id", "member_id", F.col("amount").alias("total_fine"))
         _write(refreshed, f"{out}/fine_totals", batch_id)
