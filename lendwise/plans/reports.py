@@ -22,7 +22,7 @@ from lendwise.functions.clock import DEFAULT_AS_OF, as_of_date, date_within
 from lendwise.functions.money import DEFAULT_RATE, money, rate_literal, recalculated_fee
 from lendwise.functions.text import folded, folded_literal, starts_with_pattern
 from lendwise.operators.dealing import deal, tasks_for
-from lendwise.operators.dedup import distinct_loans
+from lendwise.operators.dedup import distinct_loans, one_per_key
 from lendwise.sources.tables import Tables
 
 LOAN_HISTORY_COLUMNS = [
@@ -57,18 +57,22 @@ def item_details(items: DataFrame, authors: DataFrame, item_types: DataFrame) ->
 
 
 def _looked_up(loans: DataFrame, tasks: int, **lookups: DataFrame) -> DataFrame:
-    """Loans joined to each lookup table on the column it is given for (inner matches only).
+    """Loans, each once, joined to each lookup table on the column it is given for (inner matches only).
 
     Large tables are shuffled for each join, so the table that adds least to a row comes first.
     Each time the loans are dealt out to ``tasks`` tasks, so that a task's share stays the same
     as the library grows; only a member or item with more loans than that makes a larger one.
+    Repeats of a loan are exact copies, so they meet where the first join needs them and are
+    dropped there, without a shuffle of their own.
     """
+    first = next(iter(lookups))
+    loans = one_per_key(deal(loans, first, tasks), ["loan_id", first]).join(lookups.pop(first), first)
     for key, lookup in lookups.items():
         loans = deal(loans, key, tasks).join(lookup, key)
     return loans
 
 
-def _loan_history(loans, members, items, authors, item_types, tasks) -> DataFrame:
+def _loan_history(loans, members, items, authors, item_types) -> DataFrame:
     # Items get their author and type before they meet the loans: there are far fewer of them.
     found = items.select("item_id", "title", "author_id", "type_id", "published_year", "isbn", "date_added")
     details = (
@@ -76,6 +80,7 @@ def _loan_history(loans, members, items, authors, item_types, tasks) -> DataFram
         .join(authors.select("author_id", "author_first_name", "author_last_name"), "author_id")
         .drop("type_id", "author_id")
     )
+    tasks = tasks_for(loans)
     loans = loans.select("loan_id", "member_id", "item_id", "loan_start", "loan_due", "overdue_fee")
     borrowers = members.select("member_id", "first_name", "last_name")
     return _looked_up(loans, tasks, member_id=borrowers, item_id=details).select(*LOAN_HISTORY_COLUMNS)
@@ -83,15 +88,13 @@ def _loan_history(loans, members, items, authors, item_types, tasks) -> DataFram
 
 def loan_history(loans, members, items, authors, item_types) -> DataFrame:
     """Every loan with borrower names, item, author and type, and the stored fee."""
-    tasks = tasks_for(loans)
-    return _loan_history(distinct_loans(loans, tasks), members, items, authors, item_types, tasks)
+    return _loan_history(loans, members, items, authors, item_types)
 
 
 def loan_history_with_fees(loans, members, items, authors, item_types, rate=DEFAULT_RATE) -> DataFrame:
     """Who borrowed what, and what the late fee is under the fee rule."""
-    tasks = tasks_for(loans)
-    priced = distinct_loans(loans, tasks).withColumn("overdue_fee", recalculated_fee(rate))
-    return _loan_history(priced, members, items, authors, item_types, tasks)
+    priced = loans.withColumn("overdue_fee", recalculated_fee(rate))
+    return _loan_history(priced, members, items, authors, item_types)
 
 
 def title_search(items, item_types, authors, prefix: str | None = "The") -> DataFrame:
@@ -200,11 +203,10 @@ def loan_with_item(loans, items, loan_id: int = 11) -> DataFrame:
 
 def loan_fee_report(loans, members, items, rate=DEFAULT_RATE) -> DataFrame:
     """Every loan with its recalculated fee, its borrower's contact details and its item."""
-    tasks = tasks_for(loans)
-    priced = distinct_loans(loans, tasks).withColumn("overdue_fee", recalculated_fee(rate))
+    priced = loans.withColumn("overdue_fee", recalculated_fee(rate))
     borrowers = members.select("member_id", "first_name", "last_name", "email", "telephone")
     found = items.select("item_id", "title", "current_status")
-    return _looked_up(priced, tasks, item_id=found, member_id=borrowers).select(
+    return _looked_up(priced, tasks_for(loans), item_id=found, member_id=borrowers).select(
         "loan_id",
         "member_id",
         "item_id",

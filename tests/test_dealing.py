@@ -50,7 +50,8 @@ def test_lists_of_all_loans_deal_their_joins_out(spark, tiny, monkeypatch, run):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
     listed = run(spark, tiny)
     plan = listed._jdf.queryExecution().optimizedPlan().toString()
-    assert all(f"RepartitionByExpression [{key}#" in plan for key in ("loan_id", "member_id", "item_id"))
+    # Repeated loans are dropped where the first join has gathered them, not after a shuffle by loan.
+    assert sorted(re.findall(r"RepartitionByExpression \[(\w+)#", plan)) == ["item_id", "member_id"]
     assert sorted(spark_rows(listed), key=repr) == expected
 
 
