@@ -13,6 +13,8 @@ snapshot as it was.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -29,6 +31,8 @@ from lendwise.sources.workspace import materialize, run_folder
 RANGE_KEYS = 100_000
 #: Most ranges a table is cut into when it is first written.
 MAX_RANGES = 10_000
+#: So many tables are written at the same time, so that small ones do not leave the cluster idle.
+TABLES_AT_ONCE = 4
 
 SUM = "decimal(38,0)"
 DIGEST = ["row_count", "sum1", "sum2"]
@@ -49,17 +53,36 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def for_each_table(work: Callable[[str], object], tables: Iterable[str]) -> list:
+    """The results of ``work`` for every table, in the order of ``tables``."""
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        return list(pool.map(work, tables))
+
+
 def _range_of(key: str, range_keys: int) -> Column:
     """The number of the key's range; rows without a key go to range 0."""
     return F.coalesce(F.floor(F.col(key) / F.lit(range_keys)).cast("long"), F.lit(0).cast("long"))
 
 
+def _exact_sum(numbers: Column) -> Column:
+    """The sum of 64-bit numbers as a decimal, 0 for no rows.
+
+    Their upper, middle and lower bits are summed up as plain integers, which takes far less time
+    than adding decimals row by row and holds for 2^41 rows.
+    """
+    mask = F.lit((1 << 22) - 1).cast("long")
+    parts = [F.shiftright(numbers, 44), F.shiftright(numbers, 22).bitwiseAND(mask), numbers.bitwiseAND(mask)]
+    upper, middle, lower = (F.coalesce(F.sum(part), F.lit(0)).cast("decimal(19,0)") for part in parts)
+    unit = F.lit(1 << 22).cast("decimal(7,0)")
+    return ((upper * unit + middle) * unit + lower).cast(SUM)
+
+
 def _digest_columns(table: str, df: DataFrame) -> list[Column]:
     first, second = row_hashes(df.select(*SCHEMAS[table].fieldNames()))
     return [
         F.count(F.lit(1)).alias("row_count"),
-        F.coalesce(F.sum(first.cast(SUM)), F.lit(0)).cast(SUM).alias("sum1"),
-        F.coalesce(F.sum(second.cast(SUM)), F.lit(0)).cast(SUM).alias("sum2"),
+        _exact_sum(first).alias("sum1"),
+        _exact_sum(second).alias("sum2"),
     ]
 
 
@@ -126,16 +149,19 @@ def write_snapshot(spark: SparkSession, folder, snapshot: str, tables=ALL_TABLES
     written files, so a copy that differs from its source is noticed here. Returns one row per
     table: row_count and checksum of the source.
     """
-    part, totals, digests = _new_part(), [], []
-    for table in tables:
+    part = _new_part()
+
+    def copied(table: str) -> tuple[tuple, DataFrame]:
         key = SCHEMAS[table].fieldNames()[0]
         low, high = read_table(spark, folder, table).agg(F.min(key), F.max(key)).first()
         width = max(range_keys, ((high or 0) - (low or 0)) // MAX_RANGES + 1)
         ranged = _ranged(spark, folder, table, width).repartition("key_range")
         seen = Observation()
         _write_part(ranged.observe(seen, *_digest_columns(table, ranged)), snapshot, table, part)
-        totals.append((table, width, *(seen.get.get(name, 0) for name in DIGEST)))
-        digests.append(_range_digests(table, _read_parts(spark, snapshot, table)).withColumn("range_keys", F.lit(width)))
+        total = (table, width, *(seen.get.get(name, 0) for name in DIGEST))
+        return total, _range_digests(table, _read_parts(spark, snapshot, table)).withColumn("range_keys", F.lit(width))
+
+    totals, digests = zip(*for_each_table(copied, tables))
     source = spark.createDataFrame(
         [(table, width, count, str(sum1), str(sum2)) for table, width, count, sum1, sum2 in totals],
         "table_name string, range_keys bigint, row_count bigint, sum1 string, sum2 string",
@@ -229,18 +255,19 @@ def repair_snapshot(spark: SparkSession, folder, snapshot: str) -> DataFrame:
             F.lit(True).alias("ok"),
         )
 
-    differences, mended = [], []
+    differences = []
     for table in damaged_tables:
         ranges = damaged.filter(F.col("table_name") == table).select("key_range")
         wanted = live[table].join(ranges, "key_range", "left_semi")
         differences.append(_row_differences(table, wanted, copy[table].join(ranges, "key_range", "left_semi")))
     report = materialize(_union(differences), f"{work}/differences")
-    for table in damaged_tables:
+
+    def mended(table: str) -> DataFrame:
         ranges = damaged.filter(F.col("table_name") == table).select("key_range")
         _write_part(live[table].join(ranges, "key_range", "left_semi").repartition("key_range"), snapshot, table, part)
-        mended.append(_range_digests(table, _read_parts(spark, snapshot, table).filter(F.col("part") == part)))
+        return _range_digests(table, _read_parts(spark, snapshot, table).filter(F.col("part") == part))
 
-    reread = _prefixed(_union(mended), "new")
+    reread = _prefixed(_union(for_each_table(mended, damaged_tables)), "new")
     checked = materialize(
         damaged.join(reread, ["table_name", "key_range"], "left").join(report, ["table_name", "key_range"], "left").fillna(0),
         f"{work}/mended",

@@ -39,6 +39,16 @@ def test_snapshot_reports_a_damaged_file(spark, tiny, tmp_path):
     assert {r.table_name: r.ok for r in sn.verify_snapshot(spark, snap).collect()} == {"item_type": True, "author": False}
 
 
+def test_checksums_are_exact_sums_without_adding_decimals_row_by_row(spark):
+    numbers = [2**63 - 1] * 5 + [-(2**63)] * 2 + [-1, 0, 1, 2**44, -(2**22) - 7]
+    df = spark.createDataFrame([(n,) for n in numbers], "n long")
+    summed = df.agg(sn._exact_sum(F.col("n")).alias("s"))
+    assert summed.first().s == sum(numbers)
+    assert df.filter("n = 5").agg(sn._exact_sum(F.col("n"))).first()[0] == 0
+    digests = sn._range_digests("item_type", spark.createDataFrame([(1, "Book", 0)], "type_id long, item_type string, key_range long"))
+    assert "sum(cast(" not in digests._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _files(snap):
     return {str(path): path.stat().st_mtime_ns for path in Path(snap).rglob("*.parquet")}
 
