@@ -14,8 +14,10 @@ stays in proportion to the node. Nodes emit each member's group, never pairs.
 The trees link most similar documents, not all. An exact join finds the rest: in any order
 of all shingles, two similar sets share one among the first of each. The order puts rare
 shingles first, so few other documents share them, also where most of a text is a template.
-Only documents that the trees left in different groups are compared there, so a large group
-of copies costs no more than its size. The groups are those of comparing every pair.
+Similar sets of like size share several of these, so most texts that only have a few words
+in common are no candidates. Only documents that the trees left in different groups are compared
+there, so a large group of copies costs no more than its size. The groups are those of
+comparing every pair.
 
 Each set also has a parity bitmap: one bit per few shingles, turned over by each shingle that
 falls on it. Where two bitmaps differ, so do the sets, which bounds their similarity from
@@ -56,6 +58,8 @@ SAMPLE_SHARE = 0.02
 MAX_COMMON = 1 << 20
 #: So many candidates are compared with one document at a time.
 CANDIDATES = 64
+#: So many of their first shingles two candidates must share, or fewer where their sizes ask for less.
+SHARED_FIRSTS = 3
 #: Words of 64 bits in the filter that keeps rows from being shuffled in vain; it never has more rows.
 FILTER_WORDS = 1 << 20
 
@@ -222,8 +226,8 @@ def _node(tree: Column, level: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(level)), F.xxhash64(tree), step)
 
 
-def _probably_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``key`` is not in ``listed``; a join that follows drops the rest.
+def _with_guess(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """``rows`` with a flag ``_listed``, on if their ``key`` is in ``listed`` and seldom otherwise.
 
     Each listed key turns on one bit of a table of fixed size, which is sent to every task.
     """
@@ -233,8 +237,30 @@ def _probably_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
 
     bit = F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
     marks = listed.groupBy(word(F.xxhash64(key)).alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
-    found = rows.join(F.broadcast(marks), word(F.xxhash64(key)) == F.col("_word"))
-    return found.filter(F.call_function("getbit", "_bits", bit) == 1).select(*rows.columns)
+    found = rows.join(F.broadcast(marks), word(F.xxhash64(key)) == F.col("_word"), "left")
+    return found.select(*rows.columns, F.coalesce(F.call_function("getbit", "_bits", bit) == 1, F.lit(False)).alias("_listed"))
+
+
+def _probably_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``listed``; a join that follows drops the rest."""
+    return _with_guess(rows, key, listed).filter("_listed").drop("_listed")
+
+
+def _left_join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``few``; rows that surely have no match are not shuffled."""
+    guessed = _with_guess(rows, key, few)
+    joined = guessed.filter("_listed").join(few, key, "left")
+    return guessed.filter("NOT _listed").unionByName(joined, allowMissingColumns=True).drop("_listed")
+
+
+def _one_per_set(known: DataFrame, classes: DataFrame, scratch: str) -> DataFrame:
+    """The rows of ``known`` whose ids stand for their sets, one per id. Only copies and repeated ids are shuffled."""
+    firsts = classes.select(F.col("first_id").alias("doc_id"), F.lit(True).alias("is_first")).distinct()
+    rows = known.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).join(firsts, "doc_id", "left")
+    doubtful = materialize(rows.filter("n > 1 OR is_first IS NULL").select("doc_id"), f"{scratch}/doubtful")
+    guessed = _with_guess(known, "doc_id", doubtful)
+    checked = guessed.filter("_listed").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return guessed.filter("NOT _listed").unionByName(checked).drop("_listed")
 
 
 def _load() -> Column:
@@ -260,7 +286,8 @@ def _members(sets: DataFrame, scratch: str) -> DataFrame:
         large = nodes.filter("load > 1").select("node", F.ceil(2 * F.col("load")).alias("blocks"))
         if large.isEmpty():
             break
-        walkers = placed.join(large, "node")
+        # Few nodes are large, so they are sent to the documents and no tokens are shuffled.
+        walkers = placed.join(F.broadcast(large), "node")
     else:
         block = F.pmod(F.xxhash64("node", "doc_id"), F.col("blocks"))
         is_anchor = F.pmod(F.xxhash64("doc_id", "node"), F.col("blocks")) == 0
@@ -280,7 +307,7 @@ def _candidates(sets: DataFrame, labels: DataFrame, min_percent: int, scratch: s
     """``node, doc_id``: nodes that hold every similar pair with different labels."""
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_linked"))
     linked = labels.join(sizes, "label").select(F.col("node").alias("doc_id"), "label", "n_linked")
-    firsts = sets.select("doc_id", "n_shingles", "rare").join(linked, "doc_id", "left").select(
+    firsts = _left_join_few(sets.select("doc_id", "n_shingles", "rare"), linked, "doc_id").select(
         "doc_id",
         F.col("n_shingles").cast("int").alias("size"),
         F.coalesce("label", "doc_id").alias("label"),
@@ -297,14 +324,31 @@ def _candidates(sets: DataFrame, labels: DataFrame, min_percent: int, scratch: s
     )
     shared = materialize(shared, f"{scratch}/shared")
     a, b = shared.filter("outside").alias("a"), shared.alias("b")
-    # What two sets can share from their first common shingle on must be enough.
-    may_match = F.expr(f"{100 + min_percent}L * least(a.left, b.left) >= {min_percent}L * (a.size + b.size)")
     once = ~F.col("b.outside") | (F.col("a.doc_id") < F.col("b.doc_id"))
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & once & may_match)
-    pairs = materialize(pairs.select(F.col("a.doc_id").alias("hub"), F.col("b.doc_id").alias("other")).distinct(), f"{scratch}/found")
+    # Similar sets share ``needed`` shingles or more, so from the first common one on both must have as many left.
+    # Of those with almost as many left they share several, unless the list of a set's first shingles ends before.
+    needed = f"({min_percent}L * (a.size + b.size) + {99 + min_percent}) div {100 + min_percent}"
+    unlisted = ", ".join(f"{x}.size - {x}.size * {100 - min_percent}L div 100 - 1" for x in "ab")
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & once).select(
+        F.least("a.doc_id", "b.doc_id").alias("low"),
+        F.greatest("a.doc_id", "b.doc_id").alias("high"),
+        F.col("a.doc_id").alias("hub"),
+        F.expr(f"least(a.left, b.left) - {needed}").alias("spare"),
+        F.expr(f"least({SHARED_FIRSTS}, {needed} - greatest({unlisted}))").alias("least_shared"),
+        F.expr(f"least(a.size, b.size) >= {needed}").alias("sizes_fit"),
+    )
+    pairs = (
+        met.filter(f"sizes_fit AND spare > -{SHARED_FIRSTS}")
+        .groupBy("low", "high", "least_shared")
+        .agg(F.min("hub").alias("hub"), F.count(F.lit(1)).alias("shared"), F.max("spare").alias("spare"))
+        .filter("spare >= 0 AND shared >= least_shared")
+        .select("hub", F.when(F.col("hub") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"))
+    )
+    pairs = materialize(pairs, f"{scratch}/found")
     # Texts move only for pairs that may be similar enough by their bitmaps.
     bitmaps = sets.select("doc_id", "n_shingles", "parity")
     hubs, others = (bitmaps.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"{c}_size"), F.col("parity").alias(f"{c}_parity")) for c in ("hub", "other"))
+    hubs, others = _probably_listed(hubs, "hub", pairs), _probably_listed(others, "other", pairs)
     most = (100 - min_percent) * (F.col("hub_size") + F.col("other_size"))
     pairs = pairs.join(hubs, "hub").join(others, "other").filter((100 + min_percent) * least_difference("hub_parity", "other_parity") <= most)
     pairs = materialize(pairs.select("hub", "other"), f"{scratch}/pairs")
@@ -319,8 +363,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_perce
     sketches = materialize(_sketches(docs.select("doc_id", "text"), width, min_percent, scratch), f"{scratch}/sketches")
     known = sketches.filter(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull())
     classes = materialize(known.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), f"{scratch}/classes")
-    sets = known.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = sets.dropDuplicates(["doc_id"])
+    sets = _one_per_set(known, classes, scratch)
 
     def links(members: DataFrame, name: str) -> DataFrame:
         members = materialize(members, f"{scratch}/{name}")

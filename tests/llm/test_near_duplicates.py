@@ -81,6 +81,47 @@ def test_pairs_among_texts_of_one_template_are_found(spark, monkeypatch):
     assert outcome(n.near_duplicate_groups(table(spark, texts))) == expected
 
 
+def stored_tables(monkeypatch) -> dict:
+    """Fills with the name of each stored table, its rows and its plan."""
+    tables, store = {}, n.materialize
+
+    def note(df, path):
+        plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        stored = store(df, path)
+        tables[path.rsplit("/", 1)[-1]] = (stored, plan)
+        return stored
+
+    monkeypatch.setattr(n, "materialize", note)
+    return tables
+
+
+def test_only_copies_are_shuffled_with_their_sketches(spark, monkeypatch):
+    monkeypatch.setattr(n, "MAX_DOCS", 20)  # large nodes, so that documents walk on
+    tables = stored_tables(monkeypatch)
+    rng = random.Random(8)
+    texts = near_copies(rng, 60) + [prose(rng, 80) for _ in range(60)]
+    texts += texts[50:70]
+    assert outcome(n.near_duplicate_groups(table(spark, texts))) == brute(dict(enumerate(texts)), 5, 80)
+    stored, plan = tables["nodes-3"]
+    assert stored.count()
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", plan)
+    assert exchanges
+    assert not [keys for columns, keys in exchanges if "tokens" in columns and "node" in keys]
+    copies = {i for i, text in enumerate(texts) if text in texts[:i]}
+    assert {r["doc_id"] for r in tables["doubtful"][0].collect()} == copies
+
+
+def test_long_texts_with_a_few_words_in_common_are_no_candidates(spark, monkeypatch):
+    tables = stored_tables(monkeypatch)
+    rng = random.Random(9)
+    monkeypatch.setattr(n, "SAMPLE_DOCS", 0)  # no shingle is known to be common, so all come in the order of their hashes
+    common = min((prose(rng, 5) for _ in range(99)), key=lambda words: n.shingles(words, 5)[0])
+    texts = [f"{prose(rng, 200)} {common} {prose(rng, 200)}" for _ in range(40)]
+    assert outcome(n.near_duplicate_groups(table(spark, texts))) == brute(dict(enumerate(texts)), 5, 80)
+    assert tables["shared"][0].count()
+    assert not tables["found"][0].count()
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(4)
     copy, other = prose(rng, 100), prose(rng, 100)
